@@ -1,20 +1,26 @@
 """Flatten parsed records into catalog columns.
 
-Each ``*_columns`` function maps the parsed ``rec`` struct (see
-``vulnspark.operators.parse``) to a few output columns.  ``flatten_records``
-composes them into the catalog row in one projection over one parse, so a
-record is parsed once however many columns are derived from it.  All logic is
-built-in array and string expressions; there is no Python UDF.
+``prepare`` parses each document once and exposes its parts as columns
+(``_meta``, ``_cna``, ``_adps``, ``_cisa``).  Each ``add_*`` step derives a few
+catalog columns from those parts; expensive intermediates (the best CVSS
+block of a container, the SSVC key-value pairs) get a projection of their
+own, so they are computed once per record however often later expressions
+read them.  ``flatten_documents`` chains every step into the catalog row.
+
+The expressions are Spark SQL higher-order functions (``transform``,
+``filter``, ``array_distinct`` …) written as SQL text: no Python UDF runs, and
+building a plan costs one call into the JVM per expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from vulnspark.functions.text import clean, iso_date
-from vulnspark.operators.parse import CONTAINER, parse_record
+from vulnspark.operators.parse import CONTAINER, parse_record_sql
 
 REC = "rec"
 
@@ -34,7 +40,7 @@ PROGRAMME_SHORT_NAME = "CVE"
 SOURCE_CNA = "cna"
 SOURCE_CISA = "cisa-adp"
 
-CWE_PATTERN = r"^CWE-[0-9]+$"
+CWE_PATTERN = "^CWE-[0-9]+$"
 
 # SSVC option keys (after trimming and lower-casing) and their columns.
 SSVC_KEYS = (
@@ -43,205 +49,214 @@ SSVC_KEYS = (
     ("technical impact", "ssvc_technical_impact"),
 )
 
-# Leading or trailing whitespace of an SSVC option key.
-_EDGE_WHITESPACE = r"^(?U)[\s\x1c-\x1f]+|(?U)[\s\x1c-\x1f]+$"
-
-
-def _empty(element: DataType) -> Column:
-    return F.array().cast(ArrayType(element))
-
+# A whitespace run (Unicode whitespace plus U+001C..U+001F) as a SQL literal,
+# and the same class anchored at either end of a text.
+_WS_RUN = r"'(?U)[\\s\\x1c-\\x1f]+'"
+_WS_EDGES = r"'^(?U)[\\s\\x1c-\\x1f]+|(?U)[\\s\\x1c-\\x1f]+$'"
 
-def _arr(col: Column, element: DataType) -> Column:
-    """The array, or an empty one of the same type when NULL."""
-    return F.coalesce(col, _empty(element))
 
+def _element_of(field: str) -> DataType:
+    """Element type of an array field of a container."""
+    return CONTAINER[field].dataType.elementType
 
-def _element(dtype: DataType) -> DataType:
-    return dtype.elementType
 
+_METRIC = _element_of("metrics")
+_OPTION = _METRIC["other"].dataType["content"].dataType["options"].dataType.elementType
+_PROBLEM_TYPE = _element_of("problemTypes")
+_CWE_DESC = _PROBLEM_TYPE["descriptions"].dataType.elementType
+_AFFECTED = _element_of("affected")
+_APPLICABILITY = _element_of("cpeApplicability")
+_NODE = _APPLICABILITY["nodes"].dataType.elementType
+_MATCH = _NODE["cpeMatch"].dataType.elementType
+_DESCRIPTION = _element_of("descriptions")
 
-def _field_type(struct_type, name: str) -> DataType:
-    return struct_type[name].dataType
 
+def _or_empty(expr: str, element: DataType) -> str:
+    """The array ``expr``, or an empty array of the same type when NULL."""
+    return f"coalesce({expr}, cast(array() AS {ArrayType(element).simpleString()}))"
 
-_STR = StringType()
-_ADP_LIST = ArrayType(CONTAINER)
 
+def _collapse(expr: str) -> str:
+    return f"trim(regexp_replace({expr}, {_WS_RUN}, ' '))"
 
-def _meta(rec: Column) -> Column:
-    return rec["cveMetadata"]
 
+def _clean(expr: str) -> str:
+    """Whitespace runs collapsed to one space, trimmed; empty becomes NULL."""
+    return f"nullif({_collapse(expr)}, '')"
 
-def _cna(rec: Column) -> Column:
-    return rec["containers"]["cna"]
 
+def _iso_date(expr: str) -> str:
+    """The date of ISO text: cleaned, cut at the first ``T``, read as YYYY-MM-DD."""
+    day = f"substring_index({_collapse(expr)}, 'T', 1)"
+    return (f"CASE WHEN {day} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
+            f"THEN try_to_date({day}, 'yyyy-MM-dd') END")
 
-def _adps(rec: Column) -> Column:
-    return _arr(rec["containers"]["adp"], CONTAINER)
 
+def _with(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
-def _cisa(rec: Column) -> Column:
-    """The first ADP container whose short name is exactly CISA's."""
-    return F.get(F.filter(_adps(rec), lambda a: a["providerMetadata"]["shortName"] == CISA_SHORT_NAME), 0)
 
+def prepare(documents: DataFrame) -> DataFrame:
+    """Parse ``body`` once and expose the record's parts as columns.
 
-def with_parsed(documents: DataFrame) -> DataFrame:
-    """Add the parsed ``rec`` struct of each document's ``body``."""
-    return documents.withColumn(REC, parse_record(F.col("body")))
+    Keeps every input column except ``body`` and adds ``_meta``, ``_cna``,
+    ``_adps`` (never NULL) and ``_cisa`` (the first ADP named ``CISA-ADP``).
+    """
+    keep = [c for c in documents.columns if c != "body"]
+    parsed = documents.withColumn(REC, F.expr(parse_record_sql("body")))
+    parts = parsed.select(*keep, F.expr(f"{REC}.cveMetadata").alias("_meta"),
+                          F.expr(f"{REC}.containers.cna").alias("_cna"),
+                          F.expr(_or_empty(f"{REC}.containers.adp", CONTAINER)).alias("_adps"))
+    return _with(parts, {"_cisa": f"get(filter(_adps, a -> a.providerMetadata.shortName = "
+                                  f"'{CISA_SHORT_NAME}'), 0)"})
 
 
 # --- identity -------------------------------------------------------------
 
-def identity_columns(rec: Column) -> list[Column]:
-    return [clean(_meta(rec)["assignerShortName"]).alias("assigner_short_name"),
-            clean(_cna(rec)["title"]).alias("title")]
+def add_identity(df: DataFrame) -> DataFrame:
+    return _with(df, {"assigner_short_name": _clean("_meta.assignerShortName"),
+                      "title": _clean("_cna.title")})
 
 
 # --- dates ----------------------------------------------------------------
 
-def date_columns(rec: Column) -> list[Column]:
+def add_dates(df: DataFrame) -> DataFrame:
     """Publication date and the latest real provider date.
 
     Provider dates come from the CNA and every ADP except the CVE programme
     container, whose date marks a bulk migration rather than a change.  The
     record's own update date is used only when no provider date exists.
     """
-    published = iso_date(_meta(rec)["datePublished"])
-    cna_date = iso_date(_cna(rec)["providerMetadata"]["dateUpdated"])
-    adp_dates = F.transform(
-        F.filter(_adps(rec), lambda a: ~a["providerMetadata"]["shortName"].eqNullSafe(PROGRAMME_SHORT_NAME)),
-        lambda a: iso_date(a["providerMetadata"]["dateUpdated"]))
-    latest = F.greatest(cna_date, F.array_max(adp_dates))
-    updated = F.coalesce(latest, iso_date(_meta(rec)["dateUpdated"]))
-    return [published.alias("date_published"),
-            F.when(updated == published, F.lit(None).cast("date")).otherwise(updated)
-            .alias("date_updated")]
+    adp_dates = (f"transform(filter(_adps, a -> NOT (a.providerMetadata.shortName <=> "
+                 f"'{PROGRAMME_SHORT_NAME}')), a -> {_iso_date('a.providerMetadata.dateUpdated')})")
+    latest = f"greatest({_iso_date('_cna.providerMetadata.dateUpdated')}, array_max({adp_dates}))"
+    staged = _with(df, {"date_published": _iso_date("_meta.datePublished"),
+                        "_updated": f"coalesce({latest}, {_iso_date('_meta.dateUpdated')})"})
+    return (_with(staged, {"date_updated": "CASE WHEN _updated = date_published THEN NULL "
+                                           "ELSE _updated END"})
+            .drop("_updated"))
 
 
 # --- description ----------------------------------------------------------
 
-def description_columns(rec: Column) -> list[Column]:
+def add_description(df: DataFrame) -> DataFrame:
     """The CNA's English descriptions, cleaned and joined with one space."""
-    descs = _arr(_cna(rec)["descriptions"], _element(_field_type(CONTAINER, "descriptions")))
-    english = F.filter(descs, lambda d: F.lower(d["lang"]).startswith("en"))
-    values = F.filter(F.transform(english, lambda d: clean(d["value"])), lambda v: v.isNotNull())
-    return [F.nullif(F.array_join(values, " "), F.lit("")).alias("description_en")]
+    english = f"filter({_or_empty('_cna.descriptions', _DESCRIPTION)}, d -> startswith(lower(d.lang), 'en'))"
+    values = f"filter(transform({english}, d -> {_clean('d.value')}), v -> v IS NOT NULL)"
+    return _with(df, {"description_en": f"nullif(array_join({values}, ' '), '')"})
 
 
 # --- severity -------------------------------------------------------------
 
-def _best_block(container: Column) -> Column:
+def _best_block(container: str) -> str:
     """The container's best CVSS block: highest version, then first in order."""
-    metric_type = _element(_field_type(CONTAINER, "metrics"))
-    metrics = _arr(container["metrics"], metric_type)
-    candidates = F.flatten(F.transform(metrics, lambda m, i: F.array(*[
-        F.struct(F.lit(rank).alias("rank"), (-i).alias("neg_pos"),
-                 F.lit(version).alias("key_version"), m[key].alias("block"))
-        for key, version, rank in CVSS_BLOCKS])))
-    scored = F.filter(candidates, lambda c: c["block"]["baseScore"].isNotNull())
-    return F.array_max(scored)
-
-
-def _cvss_payload(best: Column, source: str) -> Column:
-    block = best["block"]
-    raw_version = F.when(block["version"].isNull() | (block["version"] == ""), best["key_version"]) \
-        .otherwise(block["version"])
-    return F.struct(clean(raw_version).alias("version"),
-                    block["baseScore"].alias("score_text"),
-                    clean(block["vectorString"]).alias("vector"),
-                    F.lit(source).alias("source"))
-
-
-def cvss_columns(rec: Column) -> list[Column]:
+    blocks = ", ".join(
+        f"named_struct('rank', {rank}, 'neg_pos', -i, 'key_version', '{version}', 'block', m.{key})"
+        for key, version, rank in CVSS_BLOCKS)
+    candidates = f"flatten(transform({_or_empty(container + '.metrics', _METRIC)}, (m, i) -> array({blocks})))"
+    return f"array_max(filter({candidates}, c -> c.block.baseScore IS NOT NULL))"
+
+
+def add_cvss(df: DataFrame) -> DataFrame:
     """One score per record: any CNA score before CISA's; other ADPs never count."""
-    cna_best = _best_block(_cna(rec))
-    cisa_best = _best_block(_cisa(rec))
-    chosen = (F.when(cna_best.isNotNull(), _cvss_payload(cna_best, SOURCE_CNA))
-              .when(cisa_best.isNotNull(), _cvss_payload(cisa_best, SOURCE_CISA)))
-    return [chosen["version"].alias("cvss_version"),
-            chosen["score_text"].try_cast("double").alias("cvss_base_score"),
-            chosen["score_text"].alias("cvss_score_text"),
-            chosen["vector"].alias("cvss_vector"),
-            chosen["source"].alias("cvss_source")]
+    staged = _with(df, {"_cna_best": _best_block("_cna"), "_cisa_best": _best_block("_cisa")})
+    chosen = _with(staged, {
+        "_best": "coalesce(_cna_best, _cisa_best)",
+        "cvss_source": f"CASE WHEN _cna_best IS NOT NULL THEN '{SOURCE_CNA}' "
+                       f"WHEN _cisa_best IS NOT NULL THEN '{SOURCE_CISA}' END",
+    }).drop("_cna_best", "_cisa_best")
+    version = ("CASE WHEN _best.block.version IS NULL OR _best.block.version = '' "
+               "THEN _best.key_version ELSE _best.block.version END")
+    return _with(chosen, {
+        "cvss_version": _clean(version),
+        "cvss_base_score": "try_cast(_best.block.baseScore AS double)",
+        "cvss_score_text": "_best.block.baseScore",
+        "cvss_vector": _clean("_best.block.vectorString"),
+    }).drop("_best")
 
 
 # --- weaknesses -----------------------------------------------------------
 
-def _cwes_in(container: Column) -> Column:
-    pt_type = _element(_field_type(CONTAINER, "problemTypes"))
-    desc_type = _element(pt_type["descriptions"].dataType)
-    return F.flatten(F.transform(
-        _arr(container["problemTypes"], pt_type),
-        lambda pt: F.transform(_arr(pt["descriptions"], desc_type), lambda d: clean(d["cweId"]))))
+def _cwes_in(container: str) -> str:
+    descriptions = _or_empty("pt.descriptions", _CWE_DESC)
+    return (f"flatten(transform({_or_empty(container + '.problemTypes', _PROBLEM_TYPE)}, "
+            f"pt -> transform({descriptions}, d -> {_clean('d.cweId')})))")
 
 
-def cwe_columns(rec: Column) -> list[Column]:
+def add_cwes(df: DataFrame) -> DataFrame:
     """Distinct weakness IDs of the CNA, then of every ADP, in first-seen order."""
-    every = F.flatten(F.concat(F.array(_cwes_in(_cna(rec))),
-                               F.transform(_adps(rec), _cwes_in)))
-    return [F.array_distinct(F.filter(every, lambda x: x.rlike(CWE_PATTERN))).alias("cwe_ids_all")]
+    every = f"flatten(concat(array({_cwes_in('_cna')}), transform(_adps, a -> {_cwes_in('a')})))"
+    return _with(df, {"cwe_ids_all": f"array_distinct(filter({every}, x -> x RLIKE '{CWE_PATTERN}'))"})
 
 
 # --- SSVC -----------------------------------------------------------------
 
-def ssvc_columns(rec: Column) -> list[Column]:
+def add_ssvc(df: DataFrame) -> DataFrame:
     """CISA's first SSVC metric pivoted into three columns; the last key wins."""
-    metric_type = _element(_field_type(CONTAINER, "metrics"))
-    option_type = _element(metric_type["other"].dataType["content"].dataType["options"].dataType)
-    first_ssvc = F.get(F.filter(_arr(_cisa(rec)["metrics"], metric_type),
-                                lambda m: m["other"]["type"] == "ssvc"), 0)
-    options = _arr(first_ssvc["other"]["content"]["options"], option_type)
-    pairs = F.flatten(F.transform(options, lambda o: F.coalesce(
-        F.map_entries(o), F.map_entries(F.create_map().cast(option_type)))))
-    normalized = F.transform(pairs, lambda p: F.struct(
-        F.lower(F.regexp_replace(p["key"], _EDGE_WHITESPACE, "")).alias("k"),
-        clean(p["value"]).alias("v")))
-    def last_value(key: str) -> Column:
-        return F.try_element_at(F.filter(normalized, lambda p: p["k"] == key), F.lit(-1))["v"]
-
-    return [last_value(key).alias(name) for key, name in SSVC_KEYS]
+    first = f"get(filter({_or_empty('_cisa.metrics', _METRIC)}, m -> m.other.type = 'ssvc'), 0)"
+    options = _or_empty(f"{first}.other.content.options", _OPTION)
+    no_pairs = f"cast(array() AS array<struct<key:string,value:string>>)"
+    pairs = f"flatten(transform({options}, o -> coalesce(map_entries(o), {no_pairs})))"
+    normalized = (f"transform({pairs}, p -> named_struct('k', lower(regexp_replace(p.key, {_WS_EDGES}, '')), "
+                  f"'v', {_clean('p.value')}))")
+    staged = _with(df, {"_ssvc": normalized})
+    return _with(staged, {
+        name: f"try_element_at(filter(_ssvc, p -> p.k = '{key}'), -1).v" for key, name in SSVC_KEYS
+    }).drop("_ssvc")
 
 
 # --- affected products ----------------------------------------------------
 
-def affected_columns(rec: Column) -> list[Column]:
+def add_affected(df: DataFrame) -> DataFrame:
     """Distinct CNA vendors and products, without blanks and ``n/a``."""
-    affected = _arr(_cna(rec)["affected"], _element(_field_type(CONTAINER, "affected")))
+    affected = _or_empty("_cna.affected", _AFFECTED)
 
-    def distinct_names(field: str) -> Column:
-        names = F.transform(affected, lambda e: clean(e[field]))
-        return F.array_distinct(F.filter(names, lambda v: v.isNotNull() & (F.lower(v) != "n/a")))
+    def distinct_names(field: str) -> str:
+        names = f"transform({affected}, e -> {_clean('e.' + field)})"
+        return f"array_distinct(filter({names}, v -> v IS NOT NULL AND lower(v) <> 'n/a'))"
 
-    return [distinct_names("vendor").alias("vendors"), distinct_names("product").alias("products")]
+    return _with(df, {"vendors": distinct_names("vendor"), "products": distinct_names("product")})
 
 
 # --- CPEs -----------------------------------------------------------------
 
-def _cpes_in(container: Column) -> Column:
-    affected_type = _element(_field_type(CONTAINER, "affected"))
-    applic_type = _element(_field_type(CONTAINER, "cpeApplicability"))
-    node_type = _element(applic_type["nodes"].dataType)
-    match_type = _element(node_type["cpeMatch"].dataType)
-    listed = F.flatten(F.transform(_arr(container["affected"], affected_type),
-                                   lambda e: _arr(e["cpes"], _STR)))
-    criteria = F.flatten(F.transform(
-        _arr(container["cpeApplicability"], applic_type),
-        lambda ap: F.flatten(F.transform(
-            _arr(ap["nodes"], node_type),
-            lambda n: F.transform(_arr(n["cpeMatch"], match_type), lambda m: m["criteria"])))))
-    return F.concat(listed, criteria)
-
-
-def cpe_columns(rec: Column) -> list[Column]:
+def _cpes_in(container: str) -> str:
+    listed = (f"flatten(transform({_or_empty(container + '.affected', _AFFECTED)}, "
+              f"e -> {_or_empty('e.cpes', StringType())}))")
+    matches = f"transform({_or_empty('n.cpeMatch', _MATCH)}, mt -> mt.criteria)"
+    nodes = f"flatten(transform({_or_empty('ap.nodes', _NODE)}, n -> {matches}))"
+    criteria = f"flatten(transform({_or_empty(container + '.cpeApplicability', _APPLICABILITY)}, ap -> {nodes}))"
+    return f"concat({listed}, {criteria})"
+
+
+def add_cpes(df: DataFrame) -> DataFrame:
     """Distinct CPE strings of the CNA, then of each ADP, in first-seen order."""
-    every = F.flatten(F.concat(F.array(_cpes_in(_cna(rec))),
-                               F.transform(_adps(rec), _cpes_in)))
-    cpes = F.array_distinct(F.filter(F.transform(every, clean), lambda v: v.isNotNull()))
-    return [cpes.alias("cpes")]
+    every = f"flatten(concat(array({_cpes_in('_cna')}), transform(_adps, a -> {_cpes_in('a')})))"
+    cleaned = f"filter(transform({every}, x -> {_clean('x')}), v -> v IS NOT NULL)"
+    return _with(df, {"cpes": f"array_distinct({cleaned})"})
 
 
 # --- whole row ------------------------------------------------------------
 
+STEPS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
+    "identity": (add_identity, ["assigner_short_name", "title"]),
+    "dates": (add_dates, ["date_published", "date_updated"]),
+    "description": (add_description, ["description_en"]),
+    "cvss": (add_cvss, ["cvss_version", "cvss_base_score", "cvss_score_text", "cvss_vector",
+                        "cvss_source"]),
+    "cwes": (add_cwes, ["cwe_ids_all"]),
+    "ssvc": (add_ssvc, ["ssvc_exploitation", "ssvc_automatable", "ssvc_technical_impact"]),
+    "affected": (add_affected, ["vendors", "products"]),
+    "cpes": (add_cpes, ["cpes"]),
+}
+
+RECORD_COLUMNS = [
+    "assigner_short_name", "date_published", "date_updated", "title", "description_en",
+    "cvss_version", "cvss_base_score", "cvss_score_text", "cvss_vector", "cvss_source",
+    "cwe_ids_all", "ssvc_exploitation", "ssvc_automatable", "ssvc_technical_impact",
+    "vendors", "products", "cpes",
+]
+
 CATALOG_COLUMNS = [
     "cve_id", "assigner_short_name", "date_published", "date_updated", "title",
     "description_en", "cvss_version", "cvss_base_score", "cvss_score_text", "cvss_vector",
@@ -250,14 +265,19 @@ CATALOG_COLUMNS = [
 ]
 
 
-def flatten_documents(published: DataFrame) -> DataFrame:
+def derive(documents: DataFrame, step: str) -> DataFrame:
+    """``cve_id`` and the columns of one flatten step, for documents with a body."""
+    add, columns = STEPS[step]
+    return add(prepare(documents.select("cve_id", "body"))).select("cve_id", *columns)
+
+
+def flatten_documents(documents: DataFrame) -> DataFrame:
     """Parse each document once and derive every record column from it.
 
     Input needs ``cve_id`` and ``body``; output has ``cve_id`` and the record
     columns (without the KEV pair, which comes from the catalog join).
     """
-    parsed = with_parsed(published.select("cve_id", "body"))
-    rec = F.col(REC)
-    return parsed.select("cve_id", *identity_columns(rec), *date_columns(rec),
-                         *description_columns(rec), *cvss_columns(rec), *cwe_columns(rec),
-                         *ssvc_columns(rec), *affected_columns(rec), *cpe_columns(rec))
+    df = prepare(documents.select("cve_id", "body"))
+    for add, _ in STEPS.values():
+        df = add(df)
+    return df.select("cve_id", *RECORD_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnspark.functions.ids import CVE_ID_PATTERN
@@ -58,3 +58,58 @@ def diff_snapshots(previous: DataFrame, current: DataFrame) -> DataFrame:
 def well_formed(cve_id_col) -> F.Column:
     """True when an ID has the exact shape ``CVE-<4 digits>-<digits>``."""
     return cve_id_col.rlike(CVE_ID_PATTERN)
+
+
+def catalog_history(reduced: DataFrame) -> DataFrame:
+    """Per snapshot: entries, and IDs added, dropped or changed since the one before.
+
+    ``reduced`` holds every snapshot reduced by ``scan_kev_catalog``.  Each
+    snapshot is re-keyed to the version that follows it, so one full outer join
+    on (version, ID) compares every snapshot with its predecessor at once.
+    """
+    versions = reduced.select("catalog_version").distinct()
+    # One row per snapshot: bounded by the number of catalog versions.
+    chain = versions.select(
+        "catalog_version",
+        F.lag("catalog_version").over(Window.orderBy("catalog_version")).alias("previous_version"),
+        F.lead("catalog_version").over(Window.orderBy("catalog_version")).alias("next_version"))
+    chain = F.broadcast(chain)
+    cur = reduced.select("catalog_version", "cve_id", "date_added", "ransomware",
+                         F.lit(True).alias("in_cur"))
+    prev = (reduced.join(chain.select("catalog_version", "next_version"), "catalog_version")
+            .where(F.col("next_version").isNotNull())
+            .select(F.col("next_version").alias("catalog_version"), "cve_id",
+                    F.col("date_added").alias("prev_date_added"),
+                    F.col("ransomware").alias("prev_ransomware"), F.lit(True).alias("in_prev")))
+    both = cur.join(prev, ["catalog_version", "cve_id"], "full_outer")
+    added = F.col("in_cur") & F.col("in_prev").isNull()
+    dropped = F.col("in_prev") & F.col("in_cur").isNull()
+    changed = (F.col("in_cur") & F.col("in_prev")
+               & ((F.col("prev_date_added") != F.col("date_added"))
+                  | (F.col("prev_ransomware") != F.col("ransomware"))))
+    counts = both.groupBy("catalog_version").agg(
+        F.count_if(F.col("in_cur")).alias("entries"),
+        F.count_if(added).alias("added"),
+        F.count_if(dropped).alias("dropped"),
+        F.count_if(changed).alias("changed"))
+    return (chain.join(counts, "catalog_version", "left")
+            .select("catalog_version", "previous_version",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("entries", "added", "dropped", "changed")]))
+
+
+def orphans(catalog: DataFrame, published: DataFrame) -> DataFrame:
+    """Catalog IDs matching no published row: malformed, or absent from the table."""
+    ids = catalog.select("cve_id").distinct()
+    table_ids = published.select("cve_id").distinct()
+    missing = ids.join(table_ids, "cve_id", "left_anti")
+    return missing.select("cve_id", F.when(well_formed(F.col("cve_id")), F.lit("absent"))
+                          .otherwise(F.lit("malformed")).alias("reason"))
+
+
+def ransomware_share(catalog: DataFrame) -> DataFrame:
+    """Per catalog vendor: entries and the share known to be used in ransomware."""
+    return (catalog.groupBy("vendor_project")
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.count_if(F.col("ransomware") == "Known").cast("bigint").alias("known"))
+            .withColumn("share", F.col("known") / F.col("entries")))

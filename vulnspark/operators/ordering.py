@@ -8,33 +8,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnspark.functions.ids import natural_key
-from vulnspark.session import broadcast_if_small
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number the rows 1..n in ``order`` without funnelling them through one task.
 
-    Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row counts of the partitions before them.  Only one
-    count per partition reaches the offset table, so the work stays spread
-    however many rows there are.  ``order`` must be a total order (end it with
-    a unique column) for the numbering to be repeatable.
+    Rows are range-partitioned and sorted on the order; inside a partition the
+    row number is the low bits of ``monotonically_increasing_id`` (its high
+    bits are the partition index).  Each row is then shifted by the row counts
+    of the partitions before it.  Only one count per partition reaches the
+    offset table, and the range exchange is shared by both branches of the
+    plan.  ``order`` must be a total order (end it with a unique column) for
+    the numbering to be repeatable.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_order_key", F.struct(*order))
-    ranged = keyed.repartitionByRange(parts, "_order_key").withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy("_order_key")))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    local = (ranged.withColumn("_mid", F.monotonically_increasing_id())
+             .withColumn("_part", F.shiftright("_mid", 33))
+             .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        F.coalesce(F.sum("_rows").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    offsets = broadcast_if_small(offsets)
-    return (local.join(offsets, "_part")
-            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-            .drop("_order_key", "_part", "_local", "_offset"))
+    # One row per shuffle partition: bounded by the partition count, not the data.
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_mid", "_part", "_local", "_offset"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

@@ -7,10 +7,15 @@ array of objects, a list where a single object is expected), the strict pass
 flags it as corrupt, and only then does a lenient pass parse it level by level:
 each nested value is first read as raw JSON text, and an entry that is not an
 object drops out without hiding its valid neighbours.
+
+The parse is generated as one Spark SQL expression, so building it costs a
+single call into the JVM however deep the schema is.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, MapType, StringType,
@@ -51,97 +56,96 @@ RECORD = _struct(cveMetadata=META,
 # The record schema plus the column that flags a document the strict pass rejects.
 _RECORD_WITH_CORRUPT = StructType(RECORD.fields + [StructField(CORRUPT, S)])
 
-# The top level of a document with every value kept as raw JSON text: enough to
-# tell whether the body is a JSON object at all.
-_TOP_LEVEL_TEXT = StructType([StructField("cveMetadata", S), StructField(CORRUPT, S)])
+# JSON object test on raw text: optional whitespace, then an opening brace.
+_OBJECT_TEXT = r"'^\\s*\\{'"
 
-# Header fields as variants, so that a number where text belongs can be told apart.
-_HEADER_VARIANTS = "cveId variant, state variant"
+_CORRUPT_OPTIONS = f"map('columnNameOfCorruptRecord', '{CORRUPT}', 'mode', 'PERMISSIVE')"
 
 
 def _is_nested(dtype: DataType) -> bool:
     return isinstance(dtype, (StructType, ArrayType, MapType))
 
 
-def _looks_like_object(text: Column) -> Column:
-    return text.rlike(r"^\s*\{")
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
-    return F.get(F.transform(F.array(value), body), 0)
-
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def lenient(text: Column, dtype: DataType) -> Column:
-    """Parse raw JSON ``text`` as ``dtype``, one nesting level at a time.
 
-    A value that is not of the declared shape becomes NULL, and NULL entries are
-    removed from arrays of objects, so one junk entry never hides the others.
-    """
+def _lenient_sql(text: str, dtype: DataType, names) -> str:
+    """SQL that parses the raw JSON ``text`` as ``dtype`` one level at a time."""
     if isinstance(dtype, StructType):
         shallow = StructType([StructField(f.name, S if _is_nested(f.dataType) else f.dataType)
                               for f in dtype.fields])
-
-        def build(parsed: Column) -> Column:
-            return F.struct(*[
-                (lenient(parsed[f.name], f.dataType) if _is_nested(f.dataType)
-                 else parsed[f.name]).alias(f.name)
-                for f in dtype.fields])
-
-        return F.when(_looks_like_object(text), _let(F.from_json(text, shallow), build))
+        var = next(names)
+        fields = ", ".join(
+            f"'{f.name}', " + (_lenient_sql(f"{var}.{_quote(f.name)}", f.dataType, names)
+                               if _is_nested(f.dataType) else f"{var}.{_quote(f.name)}")
+            for f in dtype.fields)
+        parsed = f"from_json({text}, '{shallow.simpleString()}')"
+        return (f"CASE WHEN {text} RLIKE {_OBJECT_TEXT} THEN "
+                f"get(transform(array({parsed}), {var} -> named_struct({fields})), 0) END")
     if isinstance(dtype, ArrayType):
         element = dtype.elementType
-        items = F.from_json(text, ArrayType(S))
-        if isinstance(element, StructType):
-            return F.filter(F.transform(items, lambda x: lenient(x, element)),
-                            lambda x: x.isNotNull())
+        items = f"from_json({text}, 'array<string>')"
+        if not _is_nested(element):
+            return items
+        var = next(names)
         if isinstance(element, MapType):
-            return F.filter(F.transform(items, lambda x: F.when(
-                _looks_like_object(x), F.from_json(x, element))), lambda x: x.isNotNull())
-        return items
+            inner = (f"CASE WHEN {var} RLIKE {_OBJECT_TEXT} THEN "
+                     f"from_json({var}, '{element.simpleString()}') END")
+        else:
+            inner = _lenient_sql(var, element, names)
+        keep = next(names)
+        return f"filter(transform({items}, {var} -> {inner}), {keep} -> {keep} IS NOT NULL)"
     if isinstance(dtype, MapType):
-        return F.when(_looks_like_object(text), F.from_json(text, dtype))
+        return (f"CASE WHEN {text} RLIKE {_OBJECT_TEXT} THEN "
+                f"from_json({text}, '{dtype.simpleString()}') END")
     return text
 
 
-def parse_record(body: Column) -> Column:
-    """Parse a record document into the ``RECORD`` struct.
+def _lambda_names():
+    return (f"v{i}" for i in itertools.count())
+
+
+def parse_record_sql(body: str = "body") -> str:
+    """SQL for the ``RECORD`` struct of the document in column ``body``.
 
     Clean documents take the single strict pass; documents the strict pass
     rejects take the lenient one.  Bodies that are not JSON objects give NULL.
     """
-    strict = F.from_json(body, _RECORD_WITH_CORRUPT,
-                         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    strict = f"from_json({body}, '{_RECORD_WITH_CORRUPT.simpleString()}', {_CORRUPT_OPTIONS})"
+    lenient = _lenient_sql(body, RECORD, _lambda_names())
+    return (f"CASE WHEN {body} RLIKE {_OBJECT_TEXT} THEN get(transform(array({strict}), s -> "
+            f"CASE WHEN s.{CORRUPT} IS NULL "
+            f"THEN named_struct('cveMetadata', s.cveMetadata, 'containers', s.containers) "
+            f"ELSE {lenient} END), 0) END")
 
-    def choose(parsed: Column) -> Column:
-        clean_struct = F.struct(parsed["cveMetadata"].alias("cveMetadata"),
-                                parsed["containers"].alias("containers"))
-        return (F.when(parsed.isNull(), F.lit(None).cast(RECORD))
-                .when(parsed[CORRUPT].isNull(), clean_struct)
-                .otherwise(lenient(body, RECORD)))
 
-    return F.when(_looks_like_object(body), _let(strict, choose))
+def parse_record(body: str = "body") -> Column:
+    """The parsed ``RECORD`` struct of the document in column ``body``."""
+    return F.expr(parse_record_sql(body))
 
 
-def parse_header(body: Column) -> Column:
-    """Validity, ID and state of a document, without parsing its containers.
+def parse_header_sql(body: str = "body") -> str:
+    """SQL for ``struct<valid, cve_id, state>`` of a document, without its containers.
 
-    Returns ``struct<valid boolean, cve_id string, state string>``.  ``valid``
-    is true when the body is a JSON object.  The ID and state are kept only when
-    they are JSON text; numbers, objects and nulls give NULL.
+    ``valid`` is true when the body is a JSON object.  The ID and state are
+    kept only when they are JSON text; numbers, objects and nulls give NULL
+    (the header fields are read as variants to tell text from other values).
     """
-    top = F.from_json(body, _TOP_LEVEL_TEXT,
-                      {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    top = (f"from_json({body}, 'struct<cveMetadata:string,{CORRUPT}:string>', "
+           f"{_CORRUPT_OPTIONS})")
+    meta = "from_json(t.cveMetadata, 'struct<cveId:variant,state:variant>')"
+    valid = f"coalesce({body} RLIKE {_OBJECT_TEXT} AND t IS NOT NULL AND t.{CORRUPT} IS NULL, false)"
 
-    def build(parsed: Column) -> Column:
-        valid = (_looks_like_object(body) & parsed.isNotNull() & parsed[CORRUPT].isNull())
-        meta = F.when(valid, F.from_json(parsed["cveMetadata"], _HEADER_VARIANTS))
+    def text_of(field: str) -> str:
+        return (f"CASE WHEN schema_of_variant(m.{field}) = 'STRING' "
+                f"THEN cast(m.{field} AS string) END")
 
-        def text_of(v: Column) -> Column:
-            return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+    return (f"get(transform(array({top}), t -> get(transform(array("
+            f"CASE WHEN {valid} THEN {meta} END), m -> named_struct("
+            f"'valid', {valid}, 'cve_id', {text_of('cveId')}, 'state', {text_of('state')})), 0)), 0)")
 
-        return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"),
-                        text_of(meta["cveId"]).alias("cve_id"),
-                        text_of(meta["state"]).alias("state"))
 
-    return _let(top, build)
+def parse_header(body: str = "body") -> Column:
+    """The parsed header struct of the document in column ``body``."""
+    return F.expr(parse_header_sql(body))

@@ -46,54 +46,48 @@ def published_document_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return published_documents(spark, base_dir).select("cve_id", "file_path", "landed_at")
 
 
-def _parsed_published(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flatten.with_parsed(published_documents(spark, base_dir).select("cve_id", "body"))
-
-
-def _derive(spark: SparkSession, base_dir: str, columns) -> DataFrame:
-    rec = F.col(flatten.REC)
-    return _parsed_published(spark, base_dir).select("cve_id", *columns(rec))
+def _derive(spark: SparkSession, base_dir: str, step: str) -> DataFrame:
+    return flatten.derive(published_documents(spark, base_dir), step)
 
 
 def record_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     """ID, cleaned assigner and CNA title of each published record."""
-    return _derive(spark, base_dir, flatten.identity_columns)
+    return _derive(spark, base_dir, "identity")
 
 
 def record_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publication date and latest real change date of each published record."""
-    return _derive(spark, base_dir, flatten.date_columns)
+    return _derive(spark, base_dir, "dates")
 
 
 def record_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The joined English CNA description of each published record."""
-    return _derive(spark, base_dir, flatten.description_columns)
+    return _derive(spark, base_dir, "description")
 
 
 def record_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The chosen CVSS version, score, vector and source of each published record."""
-    return _derive(spark, base_dir, flatten.cvss_columns)
+    return _derive(spark, base_dir, "cvss")
 
 
 def record_weaknesses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct weakness IDs of each published record."""
-    return _derive(spark, base_dir, flatten.cwe_columns)
+    return _derive(spark, base_dir, "cwes")
 
 
 def record_ssvc(spark: SparkSession, base_dir: str) -> DataFrame:
     """CISA's SSVC triage values of each published record."""
-    return _derive(spark, base_dir, flatten.ssvc_columns)
+    return _derive(spark, base_dir, "ssvc")
 
 
 def record_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Affected vendors and products named by each published record's CNA."""
-    return _derive(spark, base_dir, flatten.affected_columns)
+    return _derive(spark, base_dir, "affected")
 
 
 def record_cpes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct CPE strings of each published record, with their count."""
-    return (_derive(spark, base_dir, flatten.cpe_columns)
-            .withColumn("cpe_count", F.size("cpes")))
+    return _derive(spark, base_dir, "cpes").withColumn("cpe_count", F.size("cpes"))
 
 
 def record_kev_flags(spark: SparkSession, base_dir: str) -> DataFrame:

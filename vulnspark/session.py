@@ -31,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "vulnspark",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:
@@ -82,3 +83,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     size = df.limit(max_rows + 1).count()
     return F.broadcast(df) if size <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it plans into fewer tasks than cores.
+
+    A landing stored in a few large row groups would otherwise parse all its
+    documents in a handful of tasks.  A scan that already has enough
+    partitions (the usual case for a large corpus) is left untouched, so no
+    shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

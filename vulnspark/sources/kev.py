@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.text import null_to_blank
-from vulnspark.session import broadcast_if_small
 
 
 def scan_kev_catalog(entries: DataFrame) -> DataFrame:
@@ -26,7 +25,8 @@ def scan_kev_catalog(entries: DataFrame) -> DataFrame:
                    F.col("vendor_project")), F.col("entry_pos")).alias("w")))
     released = (entries.groupBy("catalog_version")
                 .agg(F.max(F.nullif(F.col("date_released"), F.lit(""))).alias("released")))
-    released = broadcast_if_small(released)
+    # One row per snapshot: bounded by the number of catalog versions.
+    released = F.broadcast(released)
     return (winners.join(released, "catalog_version")
             .select("catalog_version", "cve_id",
                     F.coalesce("released", "catalog_version").alias("catalog_date"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnspark.operators.parse import parse_header
+from vulnspark.session import spread
 
 # A record file: a CVE-*.json file at any depth below an all-digit year folder.
 RECORD_FILE_PATTERN = r"^cves/[0-9]+/(.*/)?CVE-[^/]*\.json$"
@@ -38,8 +39,7 @@ def record_files(landed: DataFrame) -> DataFrame:
     Other files of the tree (the feed log, backups, READMEs) are dropped by
     their path alone, before any body is parsed.
     """
-    return (landed
-            .where(F.col("file_path").rlike(RECORD_FILE_PATTERN))
+    return (spread(landed.where(F.col("file_path").rlike(RECORD_FILE_PATTERN)))
             .withColumn("year_folder",
                         F.regexp_extract("file_path", r"^cves/([0-9]+)/", 1).try_cast("int")))
 
@@ -50,10 +50,11 @@ def scan_records(landed: DataFrame) -> DataFrame:
     ``valid`` tells whether the body is a JSON object; ``cve_id`` and ``state``
     are the JSON's own text values, NULL when missing or not text.
     """
-    files = record_files(landed).withColumn("header", parse_header(F.col("body")))
+    # The header is produced by a one-row generator: filters on valid, cve_id or
+    # state can then never be pushed below it, so each body is parsed once,
+    # after the scan has been spread over the cluster.
+    files = record_files(landed)
     return files.select(
-        "file_path", "landed_at", "year_folder",
-        F.col("header.valid").alias("valid"),
-        F.col("header.cve_id").alias("cve_id"),
-        F.col("header.state").alias("state"),
-        "body")
+        "file_path", "landed_at", "year_folder", "body",
+        F.inline(F.array(parse_header("body")))).select(
+        "file_path", "landed_at", "year_folder", "valid", "cve_id", "state", "body")
