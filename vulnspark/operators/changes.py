@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.ids import band_of_id
 from vulnspark.functions.text import blank_to_null, strict_date
-from vulnspark.operators.kev import kev_lookup, well_formed
+from vulnspark.operators.kev import well_formed
 from vulnspark.sources.feed import feed_error_items, scan_change_feed
 
 FULL = "full"
@@ -178,7 +178,7 @@ def classify_changes(resolved: DataFrame, published: DataFrame, dates: DataFrame
 
 
 def refresh_kev_flags(kev_diff: DataFrame, resolved: DataFrame, published: DataFrame,
-                      catalog: DataFrame) -> DataFrame:
+                      lookup: DataFrame) -> DataFrame:
     """KEV-only patches: rows whose catalog entry changed but whose record did not refresh.
 
     Only well-formed IDs that have a published row in their band shard are
@@ -190,7 +190,7 @@ def refresh_kev_flags(kev_diff: DataFrame, resolved: DataFrame, published: DataF
            .withColumn("shard", band_of_id(F.col("cve_id"))))
     rows = published.select("cve_id", "shard", F.col("date_updated").alias("old_date_updated"))
     kept = ids.join(rows, ["cve_id", "shard"], "inner").dropDuplicates(["cve_id", "shard"])
-    patched = kept.join(kev_lookup(catalog), "cve_id", "left")
+    patched = kept.join(lookup, "cve_id", "left")
     return patched.select(
         "cve_id", F.lit(UPDATED).alias("change_type"),
         F.coalesce(F.col("in_kev"), F.lit(False)).alias("cisa_kev"),

@@ -31,7 +31,12 @@ def enrich_kev(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     An ID is in the catalog when it equals a catalog ID exactly, even when the
     entry has no date.  KEV data embedded in a record is never used.
     """
-    joined = rows.join(kev_lookup(catalog), "cve_id", "left")
+    return enrich_with_lookup(rows, kev_lookup(catalog))
+
+
+def enrich_with_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``enrich_kev`` with a lookup already built by ``kev_lookup``."""
+    joined = rows.join(lookup, "cve_id", "left")
     return (joined.withColumn("cisa_kev", F.coalesce(F.col("in_kev"), F.lit(False)))
             .drop("in_kev"))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnspark.operators import analytics, layout
+from vulnspark.operators import analytics, approx, families, layout, models
 from vulnspark.operators.kev import catalog_history, orphans, ransomware_share
 from vulnspark.operators.ordering import natural_order
 from vulnspark.sources import kev as kev_source
@@ -174,3 +174,33 @@ def current_published_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One published row per ID (its band shard's, else the greatest shard's)."""
     return analytics.current_rows(_rows(spark, base_dir))
 
+
+
+def vendor_cpe_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct CPE strings per vendor."""
+    return approx.approx_distinct_cpes_by_vendor(_rows(spark, base_dir))
+
+
+def score_quantiles_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of scores per ID year."""
+    return approx.approx_score_quantiles(_rows(spark, base_dir))
+
+
+def product_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records grouped into families connected by shared CPE strings."""
+    return families.cpe_family_components(_rows(spark, base_dir))
+
+
+def kev_likelihood_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned probability of each record being known-exploited."""
+    return models.kev_likelihood(_rows(spark, base_dir))
+
+
+def suggested_weaknesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A learned weakness ID for every record with a description."""
+    return models.cwe_classifier(_rows(spark, base_dir))
+
+
+def imputed_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A learned score for every record without one."""
+    return models.score_imputation(_rows(spark, base_dir))

@@ -34,12 +34,29 @@ CHANGE_LOG_MAX_ROWS = 50_000
 class RefreshPlan:
     """All DataFrames of one refresh over a landing folder."""
 
+    _UNSET = object()
+
     def __init__(self, spark: SparkSession, base_dir: str, run_utc: str = DEFAULT_RUN_UTC,
-                 retry_ids: DataFrame | None = None):
+                 retry_ids: DataFrame | None = None, batches: DataFrame | None = None,
+                 published: DataFrame | None = None, cursor=_UNSET, previous_version=_UNSET,
+                 resolve_after=_UNSET, materialize: bool = False):
+        """A refresh of the landing in ``base_dir``.
+
+        ``batches``, ``published``, ``cursor`` and ``previous_version`` replace
+        the landing's feed rows, table, ledger cursor and ledger catalog, as a
+        streaming micro-batch does; ``resolve_after`` is the instant after which
+        re-fetched records count (by default the cursor).
+        """
         self.spark = spark
         self.landing = Landing(spark, base_dir)
         self.run_utc = run_utc
         self.retry_ids = retry_ids
+        self._batches = batches
+        self._published = published
+        self._cursor = cursor
+        self._previous_version = previous_version
+        self._resolve_after = resolve_after
+        self.materialize = materialize
 
     # --- scalars from the ledger and catalog ------------------------------
 
@@ -49,12 +66,22 @@ class RefreshPlan:
 
     @property
     def cursor(self) -> str | None:
+        if self._cursor is not RefreshPlan._UNSET:
+            return self._cursor
         return self.last_run["cursor_fetch_time"]
 
     @property
     def previous_version(self) -> str | None:
+        if self._previous_version is not RefreshPlan._UNSET:
+            return self._previous_version
         return self.last_run["kev_catalog_version"]
 
+    @property
+    def resolve_after(self) -> str | None:
+        if self._resolve_after is not RefreshPlan._UNSET:
+            return self._resolve_after
+        return self.cursor
+
     @cached_property
     def current_version(self) -> str | None:
         return kev_source.latest_version(self.landing.kev_entries()).first()["catalog_version"]
@@ -69,23 +96,23 @@ class RefreshPlan:
 
     @property
     def published(self) -> DataFrame:
-        return self.landing.published_rows()
+        return self._published if self._published is not None else self.landing.published_rows()
 
     @property
     def batches(self) -> DataFrame:
-        return self.landing.feed_batches()
+        return self._batches if self._batches is not None else self.landing.feed_batches()
 
-    @property
+    @cached_property
     def catalog(self) -> DataFrame:
         return kev_source.snapshot(self.landing.kev_entries(), self.current_version)
 
-    @property
+    @cached_property
     def previous_catalog(self) -> DataFrame:
         return kev_source.snapshot(self.landing.kev_entries(), self.previous_version)
 
     # --- change capture ----------------------------------------------------
 
-    @property
+    @cached_property
     def changed(self) -> DataFrame:
         """Distinct changed IDs since the cursor, plus IDs left to retry."""
         changed = changes.changes_since(self.batches, self.cursor)
@@ -96,52 +123,64 @@ class RefreshPlan:
             changed = changed.unionByName(retry)
         return changed
 
-    @property
+    @cached_property
     def errors(self) -> DataFrame:
         return changes.feed_errors(self.batches, self.cursor)
 
-    @property
+    @cached_property
     def resolved(self) -> DataFrame:
+        """Each changed ID with its status and, when resolved, its document.
+
+        With ``materialize`` the result is checkpointed to the shared folder,
+        so the several actions of a run read it instead of recomputing it.
+        """
         scanned = scan_records(self.landing.records())
-        return changes.resolve_changed_records(self.changed, scanned,
-                                               changes.cursor_instant(self.cursor))
+        resolved = changes.resolve_changed_records(self.changed, scanned,
+                                                   changes.cursor_instant(self.resolve_after))
+        return resolved.checkpoint(eager=True) if self.materialize else resolved
 
-    @property
+    @cached_property
+    def catalog_lookup(self) -> DataFrame:
+        """The latest catalog as a join side, size-checked once for broadcasting."""
+        return kev.kev_lookup(self.catalog)
+
+    @cached_property
     def resolved_rows(self) -> DataFrame:
         """Typed catalog rows of the resolved documents, marked against the latest catalog."""
         docs = self.resolved.where(F.col("status") == changes.RESOLVED).select("cve_id", "body")
-        return kev.enrich_kev(flatten.flatten_documents(docs), self.catalog)
+        return kev.enrich_with_lookup(flatten.flatten_documents(docs), self.catalog_lookup)
 
-    @property
+    @cached_property
     def classified(self) -> DataFrame:
         dates = self.resolved_rows.select("cve_id", "date_updated")
         return changes.classify_changes(self.resolved, self.published, dates)
 
-    @property
+    @cached_property
     def kev_diff(self) -> DataFrame:
         return kev.diff_snapshots(self.previous_catalog, self.catalog)
 
-    @property
+    @cached_property
     def patches(self) -> DataFrame:
-        return changes.refresh_kev_flags(self.kev_diff, self.resolved, self.published, self.catalog)
+        return changes.refresh_kev_flags(self.kev_diff, self.resolved, self.published,
+                                         self.catalog_lookup)
 
-    @property
+    @cached_property
     def unresolved(self) -> DataFrame:
         return changes.unresolved_changes(self.resolved, self.changed)
 
     # --- results -------------------------------------------------------------
 
-    @property
+    @cached_property
     def new_rows(self) -> DataFrame:
         """Exported text rows (with shard) of the resolved documents."""
         text = export_text(self.resolved_rows)
         return text.withColumn("shard", band_of_id(F.col("cve_id")))
 
-    @property
+    @cached_property
     def merged(self) -> DataFrame:
         return changes.merge_changes(self.published, self.classified, self.new_rows, self.patches)
 
-    @property
+    @cached_property
     def log(self) -> DataFrame:
         return changes.change_log(self.classified, self.patches, self.run_utc)
 
