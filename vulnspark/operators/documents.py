@@ -36,13 +36,17 @@ def dedupe_by_id(scanned: DataFrame) -> DataFrame:
     exact repeats collapse and a cut-off newer download never replaces an older
     valid one.  ``versions`` counts the valid files naming the ID.
 
-    The aggregation is partial on the map side, so at most one candidate per ID
-    and input partition crosses the shuffle.  IDs are spread evenly by hash;
-    no ID has more than a handful of versions.
+    Documents are hash-partitioned by ID, which the aggregation then reuses.
+    IDs are spread evenly by hash; no ID has more than a handful of versions,
+    so no task receives an outsized group.
     """
     valid = scanned.where(F.col("valid") & F.col("cve_id").isNotNull())
+    # An explicit partition count: adaptive execution would otherwise merge this
+    # shuffle's output into a few tasks by byte size, but the document parse that
+    # follows is CPU-bound, so it keeps the full parallelism of the cluster.
+    parts = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     winner = F.max(F.struct("landed_at", "file_path", "body", "state"))
-    return (valid.groupBy("cve_id")
+    return (valid.repartition(parts, "cve_id").groupBy("cve_id")
             .agg(winner.alias("w"), F.count(F.lit(1)).alias("versions"))
             .select("cve_id",
                     F.col("w.file_path").alias("file_path"),
