@@ -59,6 +59,8 @@ CASES = {
     "kev_lag_days": (published.kev_lag_report, published_sql.KEV_LAG_DAYS),
     "cwe_pairs": (published.weakness_pair_counts, published_sql.CWE_PAIRS),
     "severity_by_year": (published.severity_by_year_report, published_sql.SEVERITY_BY_YEAR),
+    "kev_coverage_by_band": (published.kev_coverage_by_band_report, published_sql.KEV_COVERAGE_BY_BAND),
+    "stale_shard_rows": (published.stale_shard_report, published_sql.STALE_SHARD_ROWS),
 }
 
 

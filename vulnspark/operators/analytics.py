@@ -314,3 +314,30 @@ def vendor_name_variants(rows: DataFrame) -> DataFrame:
     records = (keyed.select("vendor_key", "cve_id").distinct()
                .groupBy("vendor_key").agg(F.count(F.lit(1)).alias("records")))
     return spellings.join(records, "vendor_key").select("vendor_key", "spellings", "records")
+
+
+def kev_coverage_by_band(rows: DataFrame) -> DataFrame:
+    """Per export band: records, known-exploited records and their share.
+
+    Each record counts once, in the band of its ID (its current row).
+    """
+    current = current_rows(rows).withColumn("band", band_of_id(F.col("cve_id")))
+    return (current.groupBy("band")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 _count_if(is_kev(F.col("cisa_kev"))).alias("kev_records"))
+            .withColumn("kev_share", F.col("kev_records") / F.col("records")))
+
+
+def stale_shard_rows(rows: DataFrame) -> DataFrame:
+    """Published rows that sit in a shard other than their ID's band.
+
+    Such rows linger after a change of band bounds; each is reported with its
+    band and whether the band shard also holds the ID.
+    """
+    keyed = rows.select("cve_id", "shard", band_of_id(F.col("cve_id")).alias("band"))
+    in_band = keyed.where(F.col("shard") == F.col("band")).select("cve_id", F.lit(True).alias("has_band_row")) \
+        .distinct()
+    stale = keyed.where(F.col("band").isNull() | (F.col("shard") != F.col("band")))
+    return (stale.join(in_band, "cve_id", "left")
+            .select("cve_id", "shard", "band",
+                    F.coalesce(F.col("has_band_row"), F.lit(False)).alias("has_band_row")))

@@ -204,3 +204,13 @@ def suggested_weaknesses(spark: SparkSession, base_dir: str) -> DataFrame:
 def imputed_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """A learned score for every record without one."""
     return models.score_imputation(_rows(spark, base_dir))
+
+
+def kev_coverage_by_band_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known-exploited share of the records of each export band."""
+    return analytics.kev_coverage_by_band(_rows(spark, base_dir))
+
+
+def stale_shard_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published rows outside their ID's band shard."""
+    return analytics.stale_shard_rows(_rows(spark, base_dir))

@@ -355,3 +355,17 @@ SELECT coalesce(c.cve_id, p.cve_id) AS cve_id,
 FROM c FULL JOIN p ON c.cve_id = p.cve_id
 WHERE p.cve_id IS NULL OR c.cve_id IS NULL OR c.date_added <> p.date_added OR c.ransomware <> p.ransomware
 """
+
+KEV_COVERAGE_BY_BAND = f"""
+WITH {CURRENT_ROWS}
+SELECT {band('cve_id')} AS band, count(*)::BIGINT AS records, count_if(cisa_kev = '1')::BIGINT AS kev_records,
+       count_if(cisa_kev = '1') / count(*) AS kev_share
+FROM current_rows GROUP BY 1
+"""
+
+STALE_SHARD_ROWS = f"""
+WITH k AS (SELECT cve_id, shard, {band('cve_id')} AS band FROM published_rows)
+SELECT cve_id, shard, band,
+       EXISTS (SELECT 1 FROM k k2 WHERE k2.cve_id = k.cve_id AND k2.shard = k2.band) AS has_band_row
+FROM k WHERE band IS NULL OR shard <> band
+"""

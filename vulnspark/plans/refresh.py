@@ -131,8 +131,10 @@ class RefreshPlan:
     def resolved(self) -> DataFrame:
         """Each changed ID with its status and, when resolved, its document.
 
-        With ``materialize`` the result is checkpointed to the shared folder,
-        so the several actions of a run read it instead of recomputing it.
+        With ``materialize`` the result (and the flattened rows, the
+        classification and the KEV patches built on it) is checkpointed to the
+        shared folder, so the several writes of a run read it instead of
+        recomputing it.
         """
         scanned = scan_records(self.landing.records())
         resolved = changes.resolve_changed_records(self.changed, scanned,
@@ -148,12 +150,16 @@ class RefreshPlan:
     def resolved_rows(self) -> DataFrame:
         """Typed catalog rows of the resolved documents, marked against the latest catalog."""
         docs = self.resolved.where(F.col("status") == changes.RESOLVED).select("cve_id", "body")
-        return kev.enrich_with_lookup(flatten.flatten_documents(docs), self.catalog_lookup)
+        return self._kept(kev.enrich_with_lookup(flatten.flatten_documents(docs), self.catalog_lookup))
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """``df`` checkpointed when the plan is materialized, as is otherwise."""
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def classified(self) -> DataFrame:
         dates = self.resolved_rows.select("cve_id", "date_updated")
-        return changes.classify_changes(self.resolved, self.published, dates)
+        return self._kept(changes.classify_changes(self.resolved, self.published, dates))
 
     @cached_property
     def kev_diff(self) -> DataFrame:
@@ -161,8 +167,8 @@ class RefreshPlan:
 
     @cached_property
     def patches(self) -> DataFrame:
-        return changes.refresh_kev_flags(self.kev_diff, self.resolved, self.published,
-                                         self.catalog_lookup)
+        return self._kept(changes.refresh_kev_flags(self.kev_diff, self.resolved, self.published,
+                                                    self.catalog_lookup))
 
     @cached_property
     def unresolved(self) -> DataFrame:
