@@ -276,6 +276,10 @@ def refreshed_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run a refresh into a fresh output folder and return its committed change log."""
     store = Store(spark, new_output_dir(spark, "refresh"))
     result = run_incremental_refresh(spark, base_dir, store.root)
+    if "change_set" not in result:
+        # The feed no longer covered the cursor: a full rebuild ran, which logs no rows.
+        return spark.createDataFrame([], "cve_id string, change_type string, date_updated date, "
+                                         "shard string, run_utc string")
     return (spark.read.parquet(_join(result["change_set"], "log"))
             .select("cve_id", "change_type", "date_updated", "shard", "run_utc"))
 
