@@ -7,31 +7,34 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.ids import CVE_ID_PATTERN
 from vulnspark.functions.text import iso_date
-from vulnspark.session import broadcast_if_small
+from vulnspark.session import broadcast_if_small, broadcast_within
 
 ADDED = "added"
 DROPPED = "dropped"
 CHANGED = "changed"
 
 
-def kev_lookup(catalog: DataFrame) -> DataFrame:
+def kev_lookup(catalog: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """The columns a record takes from a reduced catalog snapshot.
 
-    The catalog is a few thousand IDs; it is broadcast after a size check, so
-    the record side is never shuffled for this join.
+    The catalog is a few thousand IDs; it is broadcast once its size is proven
+    small (by ``rows_bound`` when the caller knows one, else by a bounded
+    count), so the record side is never shuffled for this join.
     """
     lookup = catalog.select("cve_id", F.lit(True).alias("in_kev"),
                             iso_date(F.col("date_added")).alias("kev_date_added"))
+    if rows_bound is not None:
+        return broadcast_within(lookup, rows_bound)
     return broadcast_if_small(lookup)
 
 
-def enrich_kev(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_kev(rows: DataFrame, catalog: DataFrame, rows_bound: int | None = None) -> DataFrame:
     """Add ``cisa_kev`` and ``kev_date_added`` from one reduced snapshot.
 
     An ID is in the catalog when it equals a catalog ID exactly, even when the
     entry has no date.  KEV data embedded in a record is never used.
     """
-    return enrich_with_lookup(rows, kev_lookup(catalog))
+    return enrich_with_lookup(rows, kev_lookup(catalog, rows_bound))
 
 
 def enrich_with_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from vulnspark.operators import changes, documents, flatten, kev, layout
 from vulnspark.operators.ordering import top_k
 from vulnspark.plans.records import published_documents
 from vulnspark.plans.refresh import CHANGE_LOG_MAX_ROWS, DEFAULT_RUN_UTC, RefreshPlan
-from vulnspark.session import list_dirs, new_output_dir, path_exists
+from vulnspark.session import list_dirs, new_output_dir, path_exists, run_concurrently
 from vulnspark.sources import kev as kev_source
 from vulnspark.sources.landing import Landing
 from vulnspark.sources.records import scan_records
@@ -136,8 +136,8 @@ def rebuild_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     landing = Landing(spark, landing_dir)
     flat = flatten.flatten_documents(published_documents(spark, landing_dir))
-    catalog = kev_source.latest_snapshot(landing.kev_entries())
-    enriched = kev.enrich_kev(flat, catalog)
+    catalog, bound = kev_source.latest_snapshot_sized(landing.kev_entries())
+    enriched = kev.enrich_kev(flat, catalog, bound)
     return (enriched.withColumn("id_year", id_year(F.col("cve_id")))
             .withColumn("shard", band_of_id(F.col("cve_id")))
             .where(F.col("id_year").isNotNull())
@@ -146,34 +146,45 @@ def rebuild_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
                      run_utc: str = DEFAULT_RUN_UTC) -> dict:
-    """Rebuild everything from the landed records and commit it as one run."""
+    """Rebuild everything from the landed records and commit it as one run.
+
+    The typed table is written first; the quarantine, the catalog snapshot,
+    the export and its statistics are independent and are written as
+    concurrent jobs; the ledger row is appended last.
+    """
     landing = Landing(spark, landing_dir)
     store = Store(spark, out_dir)
     run_id = store.next_run_id()
     run_dir = store.new_attempt(run_id)
+    version, _ = kev_source.latest_version_and_size(landing.kev_entries())
 
     rebuild_rows(spark, landing_dir).write.partitionBy("id_year").parquet(_join(run_dir, "table"))
     table = spark.read.parquet(_join(run_dir, "table"))
 
-    documents.quarantine_reasons(scan_records(landing.records())).write.parquet(
-        _join(run_dir, "quarantine"))
+    def quarantine() -> None:
+        documents.quarantine_reasons(scan_records(landing.records())).write.parquet(
+            _join(run_dir, "quarantine"))
+
+    def catalog_snapshot() -> None:
+        kev_source.snapshot(landing.kev_entries(), version).write.parquet(_join(run_dir, "kev_snapshot"))
 
-    version = kev_source.latest_version(landing.kev_entries()).first()["catalog_version"]
-    kev_source.snapshot(landing.kev_entries(), version).write.parquet(_join(run_dir, "kev_snapshot"))
+    def export() -> int:
+        layout.export_text(table).withColumn("shard", band_of_id(F.col("cve_id"))) \
+            .write.parquet(_join(run_dir, "published"))
+        published = spark.read.parquet(_join(run_dir, "published"))
+        run_concurrently(lambda: _export(published, run_dir, None, None),
+                         lambda: layout.shard_stats(published).write.parquet(_join(run_dir, "shard_stats")))
+        return published.count()
 
-    layout.export_text(table).withColumn("shard", band_of_id(F.col("cve_id"))) \
-        .write.parquet(_join(run_dir, "published"))
-    published = spark.read.parquet(_join(run_dir, "published"))
-    _export(published, run_dir, None, None)
-    layout.shard_stats(published).write.parquet(_join(run_dir, "shard_stats"))
+    def cursor() -> str | None:
+        times = landing.feed_batches().select(F.nullif("fetch_time", F.lit("")).alias("t"))
+        return times.agg(F.max("t").alias("t")).first()["t"]
 
-    cursor = (landing.feed_batches().select(F.nullif("fetch_time", F.lit("")).alias("t"))
-              .agg(F.max("t").alias("t")).first()["t"])
-    total = table.count()
+    _, _, total, new_cursor = run_concurrently(quarantine, catalog_snapshot, export, cursor)
     store.commit({
         "run_id": run_id, "run_utc": _instant(run_utc), "run_mode": changes.FULL,
         "added": total, "updated": 0, "removed": 0, "total_rows": total, "suppressed": False,
-        "cursor_fetch_time": cursor, "kev_catalog_version": version,
+        "cursor_fetch_time": new_cursor, "kev_catalog_version": version,
         "band_uppers": list(DEFAULT_BAND_UPPERS), "location": run_dir})
     return {"run_id": run_id, "location": run_dir, "rows": total}
 
@@ -199,11 +210,12 @@ def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPla
         if path_exists(spark, _join(base, attempt, "done", "_SUCCESS")):
             return _join(base, attempt)
     folder = _join(base, uuid.uuid4().hex[:12])
-    plan.log.write.parquet(_join(folder, "log"))
-    (plan.new_rows.join(plan.classified.select("cve_id"), "cve_id", "left_semi")
-     .write.parquet(_join(folder, "rows")))
-    plan.patches.write.parquet(_join(folder, "patches"))
-    plan.unresolved.write.parquet(_join(folder, "retry"))
+    changed_rows = plan.new_rows.join(plan.classified.select("cve_id"), "cve_id", "left_semi")
+    run_concurrently(lambda: plan.log.write.parquet(_join(folder, "log")),
+                     lambda: changed_rows.write.parquet(_join(folder, "rows")),
+                     lambda: plan.patches.write.parquet(_join(folder, "patches")),
+                     lambda: plan.unresolved.write.parquet(_join(folder, "retry")))
+    # Written last: marks the change set complete for a rerun to reuse.
     spark.range(1).write.parquet(_join(folder, "done"))
     return folder
 
@@ -229,6 +241,11 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     retry = store.committed("retry") if last is not None and path_exists(
         spark, _join(last["location"], "retry")) else None
     plan = RefreshPlan(spark, landing_dir, run_utc, retry_ids=retry, materialize=True)
+    # Independent scalars, then the two independent checkpoints built on the
+    # resolved records, as concurrent jobs.
+    run_concurrently(lambda: plan.last_run, lambda: plan.current_version, lambda: plan.new_cursor)
+    run_concurrently(lambda: plan.resolved_rows, lambda: plan.kev_diff)
+    run_concurrently(lambda: plan.classified, lambda: plan.patches)
 
     folder = _change_set(spark, store, run_id, plan)
     log = spark.read.parquet(_join(folder, "log"))
@@ -240,25 +257,30 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     merged = changes.merge_changes(plan.published, classified, new_rows, patches)
     merged.write.parquet(_join(run_dir, "published"))
     merged = spark.read.parquet(_join(run_dir, "published"))
-
-    touched = [r["shard"] for r in log.select("shard").distinct().collect()]
     previous_manifest = (store.committed("shard_manifest") if last is not None else None)
-    _export(merged.drop("origin"), run_dir, previous_manifest, touched)
-
-    log_rows = log.count()
-    suppressed = log_rows > max_log_rows
-    text = log.select("cve_id", "change_type",
-                      F.coalesce(F.date_format("date_updated", "yyyy-MM-dd"), F.lit("")).alias("date_updated"),
-                      "shard", "run_utc")
-    if suppressed:
-        text = text.limit(0)
-    (text.repartition(1).sortWithinPartitions(natural_key(F.col("cve_id")))
-     .write.option("header", True).option("escape", '"').option("emptyValue", "")
-     .option("lineSep", "\n").csv(_join(run_dir, "change_log")))
-
-    plan.catalog.write.parquet(_join(run_dir, "kev_snapshot"))
-    spark.read.parquet(_join(folder, "retry")).write.parquet(_join(run_dir, "retry"))
-    layout.shard_stats(merged).write.parquet(_join(run_dir, "shard_stats"))
+
+    def export() -> list[str]:
+        touched = [r["shard"] for r in log.select("shard").distinct().collect()]
+        _export(merged.drop("origin"), run_dir, previous_manifest, touched)
+        return touched
+
+    def change_log_file() -> bool:
+        suppressed = log.count() > max_log_rows
+        text = log.select("cve_id", "change_type",
+                          F.coalesce(F.date_format("date_updated", "yyyy-MM-dd"), F.lit("")).alias("date_updated"),
+                          "shard", "run_utc")
+        if suppressed:
+            text = text.limit(0)
+        (text.repartition(1).sortWithinPartitions(natural_key(F.col("cve_id")))
+         .write.option("header", True).option("escape", '"').option("emptyValue", "")
+         .option("lineSep", "\n").csv(_join(run_dir, "change_log")))
+        return suppressed
+
+    touched, suppressed, _, _, _ = run_concurrently(
+        export, change_log_file,
+        lambda: plan.catalog.write.parquet(_join(run_dir, "kev_snapshot")),
+        lambda: spark.read.parquet(_join(folder, "retry")).write.parquet(_join(run_dir, "retry")),
+        lambda: layout.shard_stats(merged).write.parquet(_join(run_dir, "shard_stats")))
 
     by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
     total = merged.select("cve_id").distinct().count()

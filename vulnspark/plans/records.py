@@ -94,16 +94,16 @@ def record_kev_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """KEV membership and date added of each published record, latest catalog."""
     landing = Landing(spark, base_dir)
     ids = published_documents(spark, base_dir).select("cve_id")
-    catalog = kev_source.latest_snapshot(landing.kev_entries())
-    return kev.enrich_kev(ids, catalog).select("cve_id", "cisa_kev", "kev_date_added")
+    catalog, bound = kev_source.latest_snapshot_sized(landing.kev_entries())
+    return kev.enrich_kev(ids, catalog, bound).select("cve_id", "cisa_kev", "kev_date_added")
 
 
 def catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed catalog row of every current published record."""
     landing = Landing(spark, base_dir)
     flat = flatten.flatten_documents(published_documents(spark, base_dir))
-    catalog = kev_source.latest_snapshot(landing.kev_entries())
-    return kev.enrich_kev(flat, catalog).select(*flatten.CATALOG_COLUMNS)
+    catalog, bound = kev_source.latest_snapshot_sized(landing.kev_entries())
+    return kev.enrich_kev(flat, catalog, bound).select(*flatten.CATALOG_COLUMNS)
 
 
 def published_counts_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

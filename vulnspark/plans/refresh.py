@@ -83,8 +83,12 @@ class RefreshPlan:
         return self.cursor
 
     @cached_property
+    def _latest(self) -> tuple[str | None, int]:
+        return kev_source.latest_version_and_size(self.landing.kev_entries())
+
+    @property
     def current_version(self) -> str | None:
-        return kev_source.latest_version(self.landing.kev_entries()).first()["catalog_version"]
+        return self._latest[0]
 
     @cached_property
     def new_cursor(self) -> str | None:
@@ -144,7 +148,7 @@ class RefreshPlan:
     @cached_property
     def catalog_lookup(self) -> DataFrame:
         """The latest catalog as a join side, size-checked once for broadcasting."""
-        return kev.kev_lookup(self.catalog)
+        return kev.kev_lookup(self.catalog, self._latest[1])
 
     @cached_property
     def resolved_rows(self) -> DataFrame:

@@ -48,11 +48,29 @@ def snapshot(entries: DataFrame, version: str | None) -> DataFrame:
     return scan_kev_catalog(entries.where(F.col("catalog_version") == F.lit(version)))
 
 
+def latest_version_and_size(entries: DataFrame) -> tuple[str | None, int]:
+    """The greatest catalog_version and its number of raw entries, in one job.
+
+    The raw count is an upper bound on the reduced snapshot's rows, so it
+    proves the size of any lookup built from that snapshot.
+    """
+    rows = (entries.groupBy("catalog_version").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.col("catalog_version").desc_nulls_last()).limit(1).collect())
+    if not rows:
+        return None, 0
+    return rows[0]["catalog_version"], int(rows[0]["n"])
+
+
 def latest_snapshot(entries: DataFrame) -> DataFrame:
     """The reduced entries of the greatest catalog_version.
 
     The version is found first, so the reduction reads only that snapshot:
     the filter reaches the Parquet scan as a pushed predicate.
     """
-    version = latest_version(entries).first()["catalog_version"]
-    return snapshot(entries, version)
+    return latest_snapshot_sized(entries)[0]
+
+
+def latest_snapshot_sized(entries: DataFrame) -> tuple[DataFrame, int]:
+    """``latest_snapshot`` with an upper bound on its rows."""
+    version, size = latest_version_and_size(entries)
+    return snapshot(entries, version), size
