@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.ids import band_of_id
 from vulnspark.functions.text import blank_to_null, strict_date
 from vulnspark.operators.kev import well_formed
+from vulnspark.session import broadcast_if_small
 from vulnspark.sources.feed import feed_error_items, scan_change_feed
 
 FULL = "full"
@@ -164,7 +165,12 @@ def classify_changes(resolved: DataFrame, published: DataFrame, dates: DataFrame
     ids = (resolved.where(F.col("status") == RESOLVED)
            .select("cve_id", "state", band_of_id(F.col("cve_id")).alias("shard"))
            .where(F.col("shard").isNotNull()))
-    keys = published.select("cve_id", "shard", F.lit(True).alias("present")).distinct()
+    # The table is large and the change set small: only the table rows of
+    # changed IDs are kept (against a size-checked broadcast of the IDs)
+    # before any distinct, so the table itself is never shuffled.
+    changed = broadcast_if_small(ids.select("cve_id", "shard"))
+    keys = (published.select("cve_id", "shard").join(changed, ["cve_id", "shard"], "left_semi")
+            .distinct().withColumn("present", F.lit(True)))
     joined = ids.join(keys, ["cve_id", "shard"], "left").join(dates, "cve_id", "left")
     present = F.coalesce(F.col("present"), F.lit(False))
     published_now = F.col("state") == F.lit("PUBLISHED")
@@ -189,7 +195,8 @@ def refresh_kev_flags(kev_diff: DataFrame, resolved: DataFrame, published: DataF
            .join(handled, "cve_id", "left_anti")
            .withColumn("shard", band_of_id(F.col("cve_id"))))
     rows = published.select("cve_id", "shard", F.col("date_updated").alias("old_date_updated"))
-    kept = ids.join(rows, ["cve_id", "shard"], "inner").dropDuplicates(["cve_id", "shard"])
+    kept = (rows.join(broadcast_if_small(ids), ["cve_id", "shard"], "inner")
+            .dropDuplicates(["cve_id", "shard"]))
     patched = kept.join(lookup, "cve_id", "left")
     return patched.select(
         "cve_id", F.lit(UPDATED).alias("change_type"),
@@ -215,13 +222,15 @@ def merge_changes(published: DataFrame, classified: DataFrame, new_rows: DataFra
     included.  The result carries ``origin`` (old, new or patched).  Applying
     the same inputs to the result again gives the same table.
     """
-    changed_keys = classified.select("shard", "cve_id").distinct()
+    # Both change inputs are small next to the table: they are broadcast after
+    # a size check, so the table streams through the merge without a shuffle.
+    changed_keys = broadcast_if_small(classified.select("shard", "cve_id").distinct())
     kept = published.join(changed_keys, ["shard", "cve_id"], "left_anti")
     patch_cols = patches.select(
         "shard", "cve_id", F.lit(True).alias("_patched"),
         F.when(F.col("cisa_kev"), F.lit("1")).otherwise(F.lit("0")).alias("_kev"),
         F.coalesce(F.date_format("kev_date_added", "yyyy-MM-dd"), F.lit("")).alias("_kev_date"))
-    kept = kept.join(patch_cols, ["shard", "cve_id"], "left")
+    kept = kept.join(broadcast_if_small(patch_cols), ["shard", "cve_id"], "left")
     is_patched = F.coalesce(F.col("_patched"), F.lit(False))
     old = kept.select(
         *[F.when(is_patched, F.col("_kev")).otherwise(F.col(c)).alias(c) if c == "cisa_kev" else

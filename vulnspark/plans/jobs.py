@@ -158,7 +158,12 @@ def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
     run_dir = store.new_attempt(run_id)
     version, _ = kev_source.latest_version_and_size(landing.kev_entries())
 
-    rebuild_rows(spark, landing_dir).write.partitionBy("id_year").parquet(_join(run_dir, "table"))
+    # Range-partitioned on (year, ID): each task holds a contiguous slice, so a
+    # year is written as a few large files sorted by ID rather than one small
+    # file per task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rebuild_rows(spark, landing_dir).repartitionByRange(parts, "id_year", "cve_id")
+     .write.partitionBy("id_year").parquet(_join(run_dir, "table")))
     table = spark.read.parquet(_join(run_dir, "table"))
 
     def quarantine() -> None:
