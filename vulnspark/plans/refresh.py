@@ -39,7 +39,7 @@ class RefreshPlan:
     def __init__(self, spark: SparkSession, base_dir: str, run_utc: str = DEFAULT_RUN_UTC,
                  retry_ids: DataFrame | None = None, batches: DataFrame | None = None,
                  published: DataFrame | None = None, cursor=_UNSET, previous_version=_UNSET,
-                 resolve_after=_UNSET, materialize: bool = False):
+                 resolve_after=_UNSET, materialize: bool = True):
         """A refresh of the landing in ``base_dir``.
 
         ``batches``, ``published``, ``cursor`` and ``previous_version`` replace
