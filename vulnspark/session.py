@@ -92,18 +92,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if size <= max_rows else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan over the cluster when it plans into fewer tasks than cores.
 
     A landing stored in a few large row groups would otherwise parse all its
     documents in a handful of tasks.  A scan that already has enough
     partitions (the usual case for a large corpus) is left untouched, so no
-    shuffle is added there.
+    shuffle is added there.  Hashing on ``keys`` keeps the spread
+    deterministic without the local sort a round-robin spread needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -39,7 +39,7 @@ def record_files(landed: DataFrame) -> DataFrame:
     Other files of the tree (the feed log, backups, READMEs) are dropped by
     their path alone, before any body is parsed.
     """
-    return (spread(landed.where(F.col("file_path").rlike(RECORD_FILE_PATTERN)))
+    return (spread(landed.where(F.col("file_path").rlike(RECORD_FILE_PATTERN)), "file_path")
             .withColumn("year_folder",
                         F.regexp_extract("file_path", r"^cves/([0-9]+)/", 1).try_cast("int")))
 
