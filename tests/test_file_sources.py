@@ -58,3 +58,27 @@ def test_feed_files_from_disk(spark):
     assert [r["cve_id"] for r in since] == ["CVE-2024-0100"]
     errors = changes.feed_errors(landed, None).collect()
     assert [(json.loads(r["error_item"]), r["occurrences"]) for r in errors] == [({"reason": "timeout"}, 1)]
+
+
+def test_catalog_files_from_disk(spark):
+    from vulnspark.sources.kev import entries_from_files, scan_kev_catalog
+    root = tempfile.mkdtemp(prefix="kev-")
+    catalog = {"catalogVersion": "2026.06.30", "dateReleased": "2026-06-30T12:00:00Z",
+               "vulnerabilities": [{"cveID": "CVE-2024-0100", "dateAdded": "2026-06-01",
+                                    "knownRansomwareCampaignUse": "Known", "cwes": ["CWE-79"]},
+                                   {"cveID": "", "dateAdded": "2026-06-02"},
+                                   {"cveID": "CVE-2024-0100", "dateAdded": "2026-06-03"}]}
+    _write(os.path.join(root, "kev-2026.06.30.json"), json.dumps(catalog, indent=2))
+    rows = scan_kev_catalog(entries_from_files(spark, root)).collect()
+    assert [(r["cve_id"], r["date_added"], r["ransomware"], r["entry_pos"], r["catalog_date"]) for r in rows] == \
+        [("CVE-2024-0100", "2026-06-03", "", 2, "2026-06-30T12:00:00Z")]
+
+
+def test_description_cap(spark):
+    from vulnspark.operators.flatten import flatten_documents
+    # A made-up record with a long description.
+    body = json.dumps({"cveMetadata": {"cveId": "CVE-2024-0200"},
+                       "containers": {"cna": {"descriptions": [{"lang": "en", "value": "abcd efgh"}]}}})
+    docs = spark.createDataFrame([("CVE-2024-0200", body)], "cve_id string, body string")
+    assert flatten_documents(docs, max_desc_chars=5).first()["description_en"] == "abcd …"
+    assert flatten_documents(docs).first()["description_en"] == "abcd efgh"

@@ -139,11 +139,24 @@ def add_dates(df: DataFrame) -> DataFrame:
 
 # --- description ----------------------------------------------------------
 
-def add_description(df: DataFrame) -> DataFrame:
-    """The CNA's English descriptions, cleaned and joined with one space."""
+# Appended to a description cut at ``max_chars``.
+ELLIPSIS = "…"
+
+
+def add_description(df: DataFrame, max_chars: int = 0) -> DataFrame:
+    """The CNA's English descriptions, cleaned and joined with one space.
+
+    With ``max_chars`` above 0, a longer text keeps its first ``max_chars``
+    characters followed by ``…`` (not trimmed again); 0 means no limit.
+    """
     english = f"filter({_or_empty('_cna.descriptions', _DESCRIPTION)}, d -> startswith(lower(d.lang), 'en'))"
     values = f"filter(transform({english}, d -> {_clean('d.value')}), v -> v IS NOT NULL)"
-    return _with(df, {"description_en": f"nullif(array_join({values}, ' '), '')"})
+    joined = _with(df, {"description_en": f"nullif(array_join({values}, ' '), '')"})
+    if max_chars <= 0:
+        return joined
+    return _with(joined, {"description_en": f"CASE WHEN char_length(description_en) > {int(max_chars)} "
+                                            f"THEN substring(description_en, 1, {int(max_chars)}) || '{ELLIPSIS}' "
+                                            f"ELSE description_en END"})
 
 
 # --- severity -------------------------------------------------------------
@@ -271,13 +284,14 @@ def derive(documents: DataFrame, step: str) -> DataFrame:
     return add(prepare(documents.select("cve_id", "body"))).select("cve_id", *columns)
 
 
-def flatten_documents(documents: DataFrame) -> DataFrame:
+def flatten_documents(documents: DataFrame, max_desc_chars: int = 0) -> DataFrame:
     """Parse each document once and derive every record column from it.
 
     Input needs ``cve_id`` and ``body``; output has ``cve_id`` and the record
     columns (without the KEV pair, which comes from the catalog join).
+    ``max_desc_chars`` optionally caps the description (0: no cap).
     """
     df = prepare(documents.select("cve_id", "body"))
-    for add, _ in STEPS.values():
-        df = add(df)
+    for name, (add, _) in STEPS.items():
+        df = add_description(df, max_desc_chars) if name == "description" else add(df)
     return df.select("cve_id", *RECORD_COLUMNS)

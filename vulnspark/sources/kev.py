@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from vulnspark.functions.text import null_to_blank
 
@@ -74,3 +75,34 @@ def latest_snapshot_sized(entries: DataFrame) -> tuple[DataFrame, int]:
     """``latest_snapshot`` with an upper bound on its rows."""
     version, size = latest_version_and_size(entries)
     return snapshot(entries, version), size
+
+
+# One catalog file: snapshot header and its entries, in the upstream spelling.
+_CATALOG_FILE = StructType([
+    StructField("catalogVersion", StringType()), StructField("dateReleased", StringType()),
+    StructField("vulnerabilities", ArrayType(StructType([
+        StructField(name, StringType()) for name in (
+            "cveID", "vendorProject", "product", "vulnerabilityName", "dateAdded",
+            "shortDescription", "requiredAction", "dueDate", "knownRansomwareCampaignUse", "notes")]
+        + [StructField("cwes", ArrayType(StringType()))]))),
+])
+
+
+def entries_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read landed catalog JSON files (one snapshot each) as ``kev_entries`` rows.
+
+    Each file is one JSON object with a declared schema; every element of its
+    ``vulnerabilities`` array becomes a row, with its position in the array.
+    """
+    snapshots = spark.read.schema(_CATALOG_FILE).option("multiLine", True).json(root)
+    entries = snapshots.select("catalogVersion", "dateReleased",
+                               F.posexplode("vulnerabilities").alias("entry_pos", "v"))
+    return entries.select(
+        F.col("catalogVersion").alias("catalog_version"), F.col("dateReleased").alias("date_released"),
+        F.col("entry_pos").cast("bigint"), F.col("v.cveID").alias("cve_id"),
+        F.col("v.vendorProject").alias("vendor_project"), F.col("v.product").alias("product"),
+        F.col("v.vulnerabilityName").alias("vulnerability_name"), F.col("v.dateAdded").alias("date_added"),
+        F.col("v.shortDescription").alias("short_description"),
+        F.col("v.requiredAction").alias("required_action"), F.col("v.dueDate").alias("due_date"),
+        F.col("v.knownRansomwareCampaignUse").alias("known_ransomware_campaign_use"),
+        F.col("v.notes").alias("notes"), F.col("v.cwes").alias("cwes"))
