@@ -63,14 +63,15 @@ def published_year(rows_col: Column) -> Column:
 def current_rows(rows: DataFrame) -> DataFrame:
     """One row per cve_id: the row in its ID's band shard, else the greatest shard.
 
-    The choice is one partial aggregation by ID, so copies of an ID are combined
-    on the map side before the shuffle.
+    The winning shard is chosen from the (cve_id, shard) pairs alone and the
+    table is then semi-joined to it, so a report that needs two columns reads
+    and shuffles only those two columns plus the key, never the long text
+    columns.  A (cve_id, shard) pair names at most one row of the table.
     """
-    cols = [c for c in rows.columns if c != "cve_id"]
     in_band = F.coalesce(F.col("shard") == band_of_id(F.col("cve_id")), F.lit(False))
-    chosen = F.max_by(F.struct(*cols), F.struct(in_band, F.col("shard")))
-    return (rows.groupBy("cve_id").agg(chosen.alias("r"))
-            .select("cve_id", *[F.col("r")[c].alias(c) for c in cols]))
+    winners = (rows.select("cve_id", "shard").groupBy("cve_id")
+               .agg(F.max_by("shard", F.struct(in_band, F.col("shard"))).alias("shard")))
+    return rows.join(winners, ["cve_id", "shard"], "left_semi")
 
 
 # --- row filters ------------------------------------------------------------
