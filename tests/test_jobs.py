@@ -81,3 +81,19 @@ def test_streaming_refresh_equals_batch_and_survives_restart(spark, small_dir):
     batch = refresh.merged_table_keys(spark, small_dir)
     cols = ["shard", "cve_id", "date_updated", "cisa_kev"]
     assert _keys(streamed, *cols) == _keys(batch, *cols)
+
+
+def test_replayed_refresh_changes_nothing(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="replay-")
+    jobs.run_incremental_refresh(spark, small_dir, out)
+    store = jobs.Store(spark, out)
+    first = store.last_run()
+    cols = ["shard", "cve_id", "cisa_kev", "kev_date_added", "cvss_base_score"]
+    before = _keys(jobs.current_published(spark, store, Landing(spark, small_dir).published_rows()), *cols)
+    jobs.run_incremental_refresh(spark, small_dir, out, run_utc="2026-07-02T07:00:00+00:00")
+    second = store.last_run()
+    after = _keys(jobs.current_published(spark, store, Landing(spark, small_dir).published_rows()), *cols)
+    assert second["run_id"] == first["run_id"] + 1
+    assert (second["added"], second["removed"]) == (0, 0)
+    assert second["cursor_fetch_time"] == first["cursor_fetch_time"]
+    assert after == before

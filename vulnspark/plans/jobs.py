@@ -5,7 +5,8 @@ changed; the ledger row appended last is the commit point, so readers follow
 the ledger and never see a half-written run:
 
     runs/<run>-<attempt>/table/id_year=<y>/   typed catalog, by ID year
-    runs/<run>-<attempt>/published/           the all-text table
+    runs/<run>-<attempt>/published/           the all-text table parts this run wrote
+    runs/<run>-<attempt>/table_manifest/      where each ID-year part of the text table is
     runs/<run>-<attempt>/shards/shard=<b>/    exported CSV of the shards written
     runs/<run>-<attempt>/shard_manifest/      where each live shard's file is
     runs/<run>-<attempt>/kev_snapshot/        the catalog the run used
@@ -16,9 +17,10 @@ the ledger and never see a half-written run:
     changesets/run=<run>/<attempt>/           a refresh's change set, reused on rerun
     ledger/                                   one row per committed run
 
-A refresh writes only the shards it touched; the manifest points untouched
-shards at their existing files, and a shard left empty drops out of the
-manifest.  No file of an earlier run or attempt is changed or removed.
+A refresh rewrites only the ID-year parts of the text table and the shards
+it touched; the manifests point untouched parts and shards at their existing
+files, and a part or shard left empty drops out of its manifest.  No file of
+an earlier run or attempt is changed or removed.
 """
 
 from __future__ import annotations
@@ -127,6 +129,78 @@ def _export(rows: DataFrame, run_dir: str, previous_manifest: DataFrame | None,
     manifest.write.parquet(_join(run_dir, "shard_manifest"))
 
 
+# --- the published text table, stored in ID-year parts ---------------------------
+
+# Part of the text table a row is stored in: its ID year, or "none".
+PART = "_part"
+
+
+def _part_of_id() -> F.Column:
+    return F.coalesce(id_year(F.col("cve_id")).cast("string"), F.lit("none"))
+
+
+def write_table_parts(rows: DataFrame, run_dir: str) -> DataFrame:
+    """Write text rows into ID-year parts of the run; return manifest entries for them.
+
+    Each part is its own folder; the part value is also kept inside the files,
+    so a table can be read back from any list of part folders.
+    """
+    spark = rows.sparkSession
+    base = _join(run_dir, "published")
+    keyed = rows.withColumn(PART, _part_of_id())
+    keyed.withColumn("part_dir", F.col(PART)).write.partitionBy("part_dir").parquet(base)
+    # Read back with the known schema: a run that leaves every touched part
+    # empty writes no part folder at all.
+    written = (spark.read.schema(keyed.schema).parquet(base)
+               .groupBy(PART).agg(F.count(F.lit(1)).alias("rows")))
+    return written.withColumn("location", F.concat(F.lit(base + "/part_dir="), F.col(PART)))
+
+
+def read_table(spark: SparkSession, manifest: DataFrame, schema) -> DataFrame:
+    """The text table made of the part folders a manifest lists (none: empty)."""
+    locations = [r["location"] for r in manifest.select("location").collect()]
+    if not locations:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*locations).select(*schema.fieldNames())
+
+
+def _table_manifest(spark: SparkSession, run: dict | None) -> DataFrame | None:
+    if run is None or not path_exists(spark, _join(run["location"], "table_manifest")):
+        return None
+    return spark.read.parquet(_join(run["location"], "table_manifest"))
+
+
+def current_published(spark: SparkSession, store: "Store", fallback: DataFrame) -> DataFrame:
+    """The committed text table of ``store``, or ``fallback`` before its first run."""
+    manifest = _table_manifest(spark, store.last_run())
+    if manifest is None:
+        return fallback
+    return read_table(spark, manifest, fallback.schema)
+
+
+def merge_into_parts(spark: SparkSession, store: "Store", run_dir: str, base: DataFrame,
+                     log: DataFrame, classified: DataFrame, new_rows: DataFrame,
+                     patches: DataFrame) -> DataFrame:
+    """Merge a run's changes into the table, rewriting only the ID-year parts they touch.
+
+    Untouched parts keep their folders (the new manifest points at them); a
+    part left empty drops out of the manifest.  Before the first committed
+    run, every part is written.  Returns the whole merged table.
+    """
+    manifest_before = _table_manifest(spark, store.last_run())
+    if manifest_before is None:
+        merged = changes.merge_changes(base, classified, new_rows, patches).drop("origin")
+        manifest = write_table_parts(merged, run_dir)
+    else:
+        touched = [r[PART] for r in log.select(_part_of_id().alias(PART)).distinct().collect()]
+        old = read_table(spark, manifest_before.where(F.col(PART).isin(touched)), base.schema)
+        merged = changes.merge_changes(old, classified, new_rows, patches).drop("origin")
+        manifest = write_table_parts(merged, run_dir).unionByName(
+            manifest_before.where(~F.col(PART).isin(touched)).select(PART, "rows", "location"))
+    manifest.write.parquet(_join(run_dir, "table_manifest"))
+    return read_table(spark, spark.read.parquet(_join(run_dir, "table_manifest")), base.schema)
+
+
 # --- full rebuild -------------------------------------------------------------
 
 def rebuild_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -174,9 +248,9 @@ def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
         kev_source.snapshot(landing.kev_entries(), version).write.parquet(_join(run_dir, "kev_snapshot"))
 
     def export() -> int:
-        layout.export_text(table).withColumn("shard", band_of_id(F.col("cve_id"))) \
-            .write.parquet(_join(run_dir, "published"))
-        published = spark.read.parquet(_join(run_dir, "published"))
+        text = layout.export_text(table).withColumn("shard", band_of_id(F.col("cve_id")))
+        write_table_parts(text, run_dir).write.parquet(_join(run_dir, "table_manifest"))
+        published = read_table(spark, spark.read.parquet(_join(run_dir, "table_manifest")), text.schema)
         run_concurrently(lambda: _export(published, run_dir, None, None),
                          lambda: layout.shard_stats(published).write.parquet(_join(run_dir, "shard_stats")))
         return published.count()
@@ -234,18 +308,24 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     cursor.  IDs left unresolved by the last committed run are retried.
     """
     landing = Landing(spark, landing_dir)
-    coverage = changes.feed_coverage(landing.feed_batches(), landing.run_ledger(),
-                                     landing.published_rows()).first()
+    store = Store(spark, out_dir)
+    last = store.last_run()
+    # The store's own ledger, once it has one, holds the cursor and catalog of
+    # the last committed run; before that, the landing's ledger does.
+    ledger = store.ledger() if last is not None else landing.run_ledger()
+    table = current_published(spark, store, landing.published_rows())
+    coverage = changes.feed_coverage(landing.feed_batches(), ledger, table).first()
     if coverage["mode"] == changes.FULL:
         return run_full_rebuild(spark, landing_dir, out_dir, run_utc)
 
-    store = Store(spark, out_dir)
-    last = store.last_run()
     floor = landing.run_ledger().agg(F.max("run_id").alias("m")).first()["m"] or 0
     run_id = store.next_run_id(int(floor))
     retry = store.committed("retry") if last is not None and path_exists(
         spark, _join(last["location"], "retry")) else None
-    plan = RefreshPlan(spark, landing_dir, run_utc, retry_ids=retry, materialize=True)
+    state = {} if last is None else {"cursor": last["cursor_fetch_time"],
+                                     "previous_version": last["kev_catalog_version"]}
+    plan = RefreshPlan(spark, landing_dir, run_utc, retry_ids=retry, published=table, materialize=True,
+                       **state)
     # Independent scalars, then the two independent checkpoints built on the
     # resolved records, as concurrent jobs.
     run_concurrently(lambda: plan.last_run, lambda: plan.current_version, lambda: plan.new_cursor)
@@ -259,14 +339,12 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     classified = log.join(patches.select("shard", "cve_id"), ["shard", "cve_id"], "left_anti")
 
     run_dir = store.new_attempt(run_id)
-    merged = changes.merge_changes(plan.published, classified, new_rows, patches)
-    merged.write.parquet(_join(run_dir, "published"))
-    merged = spark.read.parquet(_join(run_dir, "published"))
+    merged = merge_into_parts(spark, store, run_dir, table, log, classified, new_rows, patches)
     previous_manifest = (store.committed("shard_manifest") if last is not None else None)
 
     def export() -> list[str]:
         touched = [r["shard"] for r in log.select("shard").distinct().collect()]
-        _export(merged.drop("origin"), run_dir, previous_manifest, touched)
+        _export(merged, run_dir, previous_manifest, touched)
         return touched
 
     def change_log_file() -> bool:

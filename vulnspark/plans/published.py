@@ -88,14 +88,17 @@ def score_provenance_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def severity_band_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's score and its severity word."""
     return analytics.severity_bands(_rows(spark, base_dir))
 
 
 def vector_screen_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded CVSS vector metrics and the remote full-impact flag."""
     return analytics.vector_screen(_rows(spark, base_dir))
 
 
 def ssvc_triage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's SSVC values, urgency and whether it was triaged."""
     return analytics.ssvc_triage(_rows(spark, base_dir))
 
 
@@ -105,46 +108,57 @@ def patch_priority_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vendor_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor names spelled several ways that differ only in case or spacing."""
     return analytics.vendor_name_variants(_rows(spark, base_dir))
 
 
 def assigner_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per assigner, records lacking a description, score, weakness, product or triage."""
     return analytics.coverage_report(_rows(spark, base_dir))
 
 
 def vector_version_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each vector string matches the CVSS version its record claims."""
     return analytics.vector_version_check(_rows(spark, base_dir))
 
 
 def ssvc_kev_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per SSVC exploitation value and KEV flag."""
     return analytics.ssvc_vs_kev(_rows(spark, base_dir))
 
 
 def weakness_trend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per weakness ID per publication year."""
     return analytics.cwe_trend_by_year(_rows(spark, base_dir))
 
 
 def vendor_exposure_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vendor: records, KEV records, critical records, top score, latest date."""
     return analytics.vendor_exposure(_rows(spark, base_dir))
 
 
 def assigner_activity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per assigner and year: records and how many carry a score, weakness, CPE."""
     return analytics.assigner_activity(_rows(spark, base_dir))
 
 
 def score_source_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per ID year, score source and CVSS version."""
     return analytics.score_source_mix(_rows(spark, base_dir))
 
 
 def kev_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from publication to catalog entry for each known-exploited record."""
     return analytics.kev_lag_days(_rows(spark, base_dir))
 
 
 def weakness_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records reporting each pair of two different weakness IDs."""
     return analytics.cwe_pairs(_rows(spark, base_dir))
 
 
 def severity_by_year_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per publication year and severity band."""
     return analytics.severity_by_year(_rows(spark, base_dir))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.ids import DEFAULT_BAND_UPPERS
 from vulnspark.functions.text import strict_date
 from vulnspark.operators import changes
-from vulnspark.plans.jobs import Store, _join
+from vulnspark.plans.jobs import Store, _join, current_published, merge_into_parts
 from vulnspark.plans.refresh import RefreshPlan
 from vulnspark.session import path_exists
 from vulnspark.sources.landing import Landing
@@ -38,20 +38,23 @@ class StreamingRefresh:
         self.start_catalog = start["kev_catalog_version"]
         self.start_run_id = int(start["run_id"] or 0)
 
-    def _state(self) -> tuple[str | None, str | None, DataFrame, int, dict | None]:
+    def _state(self) -> tuple[str | None, str | None, DataFrame, int]:
         last = self.store.last_run()
+        table = current_published(self.spark, self.store, self.landing.published_rows())
         if last is None:
-            return (self.start_cursor, self.start_catalog, self.landing.published_rows(),
-                    self.start_run_id + 1, None)
-        table = self.spark.read.parquet(_join(last["location"], "published")).drop("origin")
-        return last["cursor_fetch_time"], last["kev_catalog_version"], table, int(last["run_id"]) + 1, last
+            return self.start_cursor, self.start_catalog, table, self.start_run_id + 1
+        return last["cursor_fetch_time"], last["kev_catalog_version"], table, int(last["run_id"]) + 1
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        """Apply one micro-batch of feed rows; a replayed epoch is a no-op."""
+        """Apply one micro-batch of feed rows; a replayed epoch is a no-op.
+
+        Only the ID-year parts of the table that the micro-batch touches are
+        rewritten.
+        """
         last = self.store.last_run()
         if last is not None and last.get("epoch") is not None and last["epoch"] >= epoch:
             return
-        cursor, catalog, table, run_id, _ = self._state()
+        cursor, catalog, table, run_id = self._state()
         rows = batch.persist()
         try:
             newest = rows.agg(F.max(F.nullif("fetch_time", F.lit(""))).alias("t"),
@@ -62,12 +65,12 @@ class StreamingRefresh:
                                cursor=cursor, previous_version=catalog,
                                resolve_after=self.start_cursor, materialize=True)
             run_dir = self.store.new_attempt(run_id)
-            merged = plan.merged
-            merged.write.parquet(_join(run_dir, "published"))
             plan.log.write.parquet(_join(run_dir, "change_log"))
             log = self.spark.read.parquet(_join(run_dir, "change_log"))
+            merged = merge_into_parts(self.spark, self.store, run_dir, table, log, plan.classified,
+                                      plan.new_rows, plan.patches)
             by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
-            total = self.spark.read.parquet(_join(run_dir, "published")).select("cve_id").distinct().count()
+            total = merged.select("cve_id").distinct().count()
             new_cursor = max([c for c in (cursor, newest["t"]) if c is not None], default=None)
             self.store.commit({
                 "run_id": run_id, "run_utc": dt.datetime.fromisoformat(run_utc), "run_mode": changes.DELTA,
@@ -88,9 +91,7 @@ class StreamingRefresh:
 
     def current_table(self) -> DataFrame:
         """The table after the last committed micro-batch: key, date_updated, KEV flag."""
-        last = self.store.last_run()
-        table = (self.landing.published_rows() if last is None
-                 else self.spark.read.parquet(_join(last["location"], "published")))
+        table = current_published(self.spark, self.store, self.landing.published_rows())
         return table.select("shard", "cve_id", strict_date(F.col("date_updated")).alias("date_updated"),
                             "cisa_kev")
 
