@@ -97,3 +97,17 @@ def test_replayed_refresh_changes_nothing(spark, small_dir):
     assert (second["added"], second["removed"]) == (0, 0)
     assert second["cursor_fetch_time"] == first["cursor_fetch_time"]
     assert after == before
+
+
+def test_refresh_preview_is_the_head_of_the_classification(spark, small_dir):
+    preview = jobs.preview_refresh(spark, small_dir, limit=5).collect()
+    full = refresh.RefreshPlan(spark, small_dir).classified
+    assert [r["position"] for r in preview] == list(range(1, min(5, full.count()) + 1))
+    def natural(cve_id):
+        parts = cve_id.split("-", 2)
+        if len(parts) == 3 and parts[1].isdigit() and parts[2].isdigit():
+            return int(parts[1]), int(parts[2]), cve_id
+        return 10 ** 9, 10 ** 9, cve_id
+
+    ids = sorted((r["cve_id"] for r in full.collect()), key=natural)
+    assert [r["cve_id"] for r in preview] == ids[:5]

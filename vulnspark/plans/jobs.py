@@ -432,3 +432,14 @@ def preview_build(spark: SparkSession, base_dir: str, limit: int = PREVIEW_ROWS)
     head = top_k(ids, [natural_key(F.col("cve_id"))], limit, name="position")
     return head.select("cve_id", F.col("position").cast("bigint"),
                        band_of_id(F.col("cve_id")).alias("shard"))
+
+
+def preview_refresh(spark: SparkSession, base_dir: str, limit: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``limit`` changes of a refresh in natural ID order; nothing is written.
+
+    A capped run is a preview: it neither applies catalog-only patches nor
+    moves the cursor, so only feed-driven changes are listed.
+    """
+    plan = RefreshPlan(spark, base_dir)
+    head = top_k(plan.classified, [natural_key(F.col("cve_id"))], limit, name="position")
+    return head.select(F.col("position").cast("bigint"), "cve_id", "change_type", "date_updated", "shard")
