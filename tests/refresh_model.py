@@ -11,7 +11,7 @@ import re
 
 import pandas as pd
 
-from record_model import RECORD_FILE, catalog_rows, iso_date, obj, parse, record_row
+from record_model import RECORD_FILE, iso_date, obj, parse, record_row
 
 WELL_FORMED = re.compile(r"CVE-[0-9]{4}-[0-9]+")
 

@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
-from pyspark.sql import functions as F
 
 from vulnspark.operators import changes
 from vulnspark.plans import jobs, records, refresh

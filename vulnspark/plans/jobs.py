@@ -240,9 +240,11 @@ def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
      .write.partitionBy("id_year").parquet(_join(run_dir, "table")))
     table = spark.read.parquet(_join(run_dir, "table"))
 
-    def quarantine() -> None:
+    def quarantine() -> dict:
         documents.quarantine_reasons(scan_records(landing.records())).write.parquet(
             _join(run_dir, "quarantine"))
+        counts = documents.quarantine_counts(spark.read.parquet(_join(run_dir, "quarantine")))
+        return {r["reason"]: r["files"] for r in counts.collect()}
 
     def catalog_snapshot() -> None:
         kev_source.snapshot(landing.kev_entries(), version).write.parquet(_join(run_dir, "kev_snapshot"))
@@ -259,13 +261,13 @@ def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
         times = landing.feed_batches().select(F.nullif("fetch_time", F.lit("")).alias("t"))
         return times.agg(F.max("t").alias("t")).first()["t"]
 
-    _, _, total, new_cursor = run_concurrently(quarantine, catalog_snapshot, export, cursor)
+    quarantined, _, total, new_cursor = run_concurrently(quarantine, catalog_snapshot, export, cursor)
     store.commit({
         "run_id": run_id, "run_utc": _instant(run_utc), "run_mode": changes.FULL,
         "added": total, "updated": 0, "removed": 0, "total_rows": total, "suppressed": False,
         "cursor_fetch_time": new_cursor, "kev_catalog_version": version,
         "band_uppers": list(DEFAULT_BAND_UPPERS), "location": run_dir})
-    return {"run_id": run_id, "location": run_dir, "rows": total}
+    return {"run_id": run_id, "location": run_dir, "rows": total, "quarantined": quarantined}
 
 
 def rebuilt_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
