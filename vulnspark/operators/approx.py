@@ -1,6 +1,6 @@
 """Approximate aggregates over the published table.
 
-Both use mergeable sketches (HyperLogLog++ for distinct counts, a quantile
+Both use mergeable sketches (HyperLogLog for distinct counts, a quantile
 summary for percentiles), so each executor summarises its share and only the
 sketches cross the shuffle: a vendor or year holding a third of all rows
 costs no more than any other.
@@ -15,8 +15,8 @@ from vulnspark.functions.ids import id_year
 from vulnspark.functions.lists import unpack, unpack_values
 from vulnspark.operators.analytics import current_rows, score
 
-# Relative standard error of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the number of HyperLogLog buckets: 2^14 buckets, about 0.8% error.
+SKETCH_LG_K = 14
 
 # Accuracy of the quantile summary (1/accuracy is the relative rank error).
 QUANTILE_ACCURACY = 10_000
@@ -25,14 +25,19 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_cpes_by_vendor(rows: DataFrame) -> DataFrame:
     """Estimated distinct CPE strings per vendor over the vendor's records.
 
+    Each record's CPEs are summarised in one HyperLogLog sketch; each vendor
+    then unions the sketches of its records.  Vendor and CPE lists are never
+    crossed, so a record naming many of both costs no more than its lists.
     A vendor whose records name no CPE still appears, with 0.
     """
-    per_record = current_rows(rows).select(
-        F.explode(F.array_distinct(unpack(F.col("vendors")))).alias("vendor"),
-        unpack_values(F.col("cpes")).alias("cpes"))
-    pairs = per_record.select("vendor", F.explode_outer("cpes").alias("cpe"))
-    return (pairs.groupBy("vendor")
-            .agg(F.approx_count_distinct("cpe", DISTINCT_RSD).cast("double").alias("approx_cpes")))
+    current = current_rows(rows).select("cve_id", "vendors", "cpes")
+    sketches = (current.select("cve_id", F.explode(unpack_values(F.col("cpes"))).alias("cpe"))
+                .groupBy("cve_id").agg(F.hll_sketch_agg("cpe", SKETCH_LG_K).alias("sketch")))
+    vendors = current.select("cve_id", F.explode(F.array_distinct(unpack(F.col("vendors")))).alias("vendor"))
+    merged = (vendors.join(sketches, "cve_id", "left")
+              .groupBy("vendor").agg(F.hll_union_agg("sketch").alias("sketch")))
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double")
+    return merged.select("vendor", estimate.alias("approx_cpes"))
 
 
 def approx_score_quantiles(rows: DataFrame) -> DataFrame:
