@@ -167,7 +167,11 @@ class RefreshPlan:
 
     @cached_property
     def kev_diff(self) -> DataFrame:
-        return kev.diff_snapshots(self.previous_catalog, self.catalog)
+        diff = kev.diff_snapshots(self.previous_catalog, self.catalog)
+        if self.previous_version is not None and self.previous_version == self.current_version:
+            # The same snapshot on both sides: nothing can differ.
+            return diff.where(F.lit(False))
+        return diff
 
     @cached_property
     def patches(self) -> DataFrame:
