@@ -65,7 +65,8 @@ def _instant(run_utc: str) -> dt.datetime:
     return dt.datetime.fromisoformat(run_utc).astimezone(dt.timezone.utc)
 
 
-def _join(*parts: str) -> str:
+def join_path(*parts: str) -> str:
+    """Join folder names with ``/`` whatever the file system (local, HDFS, object store)."""
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
 
 
@@ -78,7 +79,7 @@ class Store:
 
     @property
     def ledger_path(self) -> str:
-        return _join(self.root, "ledger")
+        return join_path(self.root, "ledger")
 
     def ledger(self) -> DataFrame | None:
         if not path_exists(self.spark, self.ledger_path):
@@ -98,11 +99,11 @@ class Store:
 
     def new_attempt(self, run_id: int) -> str:
         """A fresh folder for one attempt at a run; never reused."""
-        return _join(self.root, "runs", f"{run_id}-{uuid.uuid4().hex[:12]}")
+        return join_path(self.root, "runs", f"{run_id}-{uuid.uuid4().hex[:12]}")
 
     def committed(self, kind: str) -> DataFrame:
         """Output ``kind`` of the latest committed run."""
-        return self.spark.read.parquet(_join(self.last_run()["location"], kind))
+        return self.spark.read.parquet(join_path(self.last_run()["location"], kind))
 
     def commit(self, row: dict) -> None:
         """Append the run's ledger row: its last write and its commit point."""
@@ -117,7 +118,7 @@ def _export(rows: DataFrame, run_dir: str, previous_manifest: DataFrame | None,
     With ``touched`` None (or no earlier manifest) every shard is exported;
     otherwise only the touched shards, and untouched ones keep their files.
     """
-    export_dir = _join(run_dir, "shards")
+    export_dir = join_path(run_dir, "shards")
     everything = touched is None or previous_manifest is None
     to_write = rows if everything else rows.where(F.col("shard").isin(touched))
     write_shard_files(to_write, export_dir)
@@ -126,7 +127,7 @@ def _export(rows: DataFrame, run_dir: str, previous_manifest: DataFrame | None,
     if not everything:
         kept = previous_manifest.where(~F.col("shard").isin(touched)).select("shard", "rows", "location")
         manifest = manifest.unionByName(kept)
-    manifest.write.parquet(_join(run_dir, "shard_manifest"))
+    manifest.write.parquet(join_path(run_dir, "shard_manifest"))
 
 
 # --- the published text table, stored in ID-year parts ---------------------------
@@ -146,7 +147,7 @@ def write_table_parts(rows: DataFrame, run_dir: str) -> DataFrame:
     so a table can be read back from any list of part folders.
     """
     spark = rows.sparkSession
-    base = _join(run_dir, "published")
+    base = join_path(run_dir, "published")
     keyed = rows.withColumn(PART, _part_of_id())
     keyed.withColumn("part_dir", F.col(PART)).write.partitionBy("part_dir").parquet(base)
     # Read back with the known schema: a run that leaves every touched part
@@ -165,9 +166,9 @@ def read_table(spark: SparkSession, manifest: DataFrame, schema) -> DataFrame:
 
 
 def _table_manifest(spark: SparkSession, run: dict | None) -> DataFrame | None:
-    if run is None or not path_exists(spark, _join(run["location"], "table_manifest")):
+    if run is None or not path_exists(spark, join_path(run["location"], "table_manifest")):
         return None
-    return spark.read.parquet(_join(run["location"], "table_manifest"))
+    return spark.read.parquet(join_path(run["location"], "table_manifest"))
 
 
 def current_published(spark: SparkSession, store: "Store", fallback: DataFrame) -> DataFrame:
@@ -197,8 +198,8 @@ def merge_into_parts(spark: SparkSession, store: "Store", run_dir: str, base: Da
         merged = changes.merge_changes(old, classified, new_rows, patches).drop("origin")
         manifest = write_table_parts(merged, run_dir).unionByName(
             manifest_before.where(~F.col(PART).isin(touched)).select(PART, "rows", "location"))
-    manifest.write.parquet(_join(run_dir, "table_manifest"))
-    return read_table(spark, spark.read.parquet(_join(run_dir, "table_manifest")), base.schema)
+    manifest.write.parquet(join_path(run_dir, "table_manifest"))
+    return read_table(spark, spark.read.parquet(join_path(run_dir, "table_manifest")), base.schema)
 
 
 # --- full rebuild -------------------------------------------------------------
@@ -237,24 +238,24 @@ def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
     # file per task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rebuild_rows(spark, landing_dir).repartitionByRange(parts, "id_year", "cve_id")
-     .write.partitionBy("id_year").parquet(_join(run_dir, "table")))
-    table = spark.read.parquet(_join(run_dir, "table"))
+     .write.partitionBy("id_year").parquet(join_path(run_dir, "table")))
+    table = spark.read.parquet(join_path(run_dir, "table"))
 
     def quarantine() -> dict:
         documents.quarantine_reasons(scan_records(landing.records())).write.parquet(
-            _join(run_dir, "quarantine"))
-        counts = documents.quarantine_counts(spark.read.parquet(_join(run_dir, "quarantine")))
+            join_path(run_dir, "quarantine"))
+        counts = documents.quarantine_counts(spark.read.parquet(join_path(run_dir, "quarantine")))
         return {r["reason"]: r["files"] for r in counts.collect()}
 
     def catalog_snapshot() -> None:
-        kev_source.snapshot(landing.kev_entries(), version).write.parquet(_join(run_dir, "kev_snapshot"))
+        kev_source.snapshot(landing.kev_entries(), version).write.parquet(join_path(run_dir, "kev_snapshot"))
 
     def export() -> int:
         text = layout.export_text(table).withColumn("shard", band_of_id(F.col("cve_id")))
-        write_table_parts(text, run_dir).write.parquet(_join(run_dir, "table_manifest"))
-        published = read_table(spark, spark.read.parquet(_join(run_dir, "table_manifest")), text.schema)
+        write_table_parts(text, run_dir).write.parquet(join_path(run_dir, "table_manifest"))
+        published = read_table(spark, spark.read.parquet(join_path(run_dir, "table_manifest")), text.schema)
         run_concurrently(lambda: _export(published, run_dir, None, None),
-                         lambda: layout.shard_stats(published).write.parquet(_join(run_dir, "shard_stats")))
+                         lambda: layout.shard_stats(published).write.parquet(join_path(run_dir, "shard_stats")))
         return published.count()
 
     def cursor() -> str | None:
@@ -286,18 +287,18 @@ def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPla
     classifies nothing again (an ``added`` record would otherwise come back as
     ``updated``).
     """
-    base = _join(store.root, "changesets", f"run={run_id}")
+    base = join_path(store.root, "changesets", f"run={run_id}")
     for attempt in list_dirs(spark, base):
-        if path_exists(spark, _join(base, attempt, "done", "_SUCCESS")):
-            return _join(base, attempt)
-    folder = _join(base, uuid.uuid4().hex[:12])
+        if path_exists(spark, join_path(base, attempt, "done", "_SUCCESS")):
+            return join_path(base, attempt)
+    folder = join_path(base, uuid.uuid4().hex[:12])
     changed_rows = plan.new_rows.join(plan.classified.select("cve_id"), "cve_id", "left_semi")
-    run_concurrently(lambda: plan.log.write.parquet(_join(folder, "log")),
-                     lambda: changed_rows.write.parquet(_join(folder, "rows")),
-                     lambda: plan.patches.write.parquet(_join(folder, "patches")),
-                     lambda: plan.unresolved.write.parquet(_join(folder, "retry")))
+    run_concurrently(lambda: plan.log.write.parquet(join_path(folder, "log")),
+                     lambda: changed_rows.write.parquet(join_path(folder, "rows")),
+                     lambda: plan.patches.write.parquet(join_path(folder, "patches")),
+                     lambda: plan.unresolved.write.parquet(join_path(folder, "retry")))
     # Written last: marks the change set complete for a rerun to reuse.
-    spark.range(1).write.parquet(_join(folder, "done"))
+    spark.range(1).write.parquet(join_path(folder, "done"))
     return folder
 
 
@@ -323,7 +324,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     floor = landing.run_ledger().agg(F.max("run_id").alias("m")).first()["m"] or 0
     run_id = store.next_run_id(int(floor))
     retry = store.committed("retry") if last is not None and path_exists(
-        spark, _join(last["location"], "retry")) else None
+        spark, join_path(last["location"], "retry")) else None
     state = {} if last is None else {"cursor": last["cursor_fetch_time"],
                                      "previous_version": last["kev_catalog_version"]}
     plan = RefreshPlan(spark, landing_dir, run_utc, retry_ids=retry, published=table, materialize=True,
@@ -335,9 +336,9 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     run_concurrently(lambda: plan.classified, lambda: plan.patches)
 
     folder = _change_set(spark, store, run_id, plan)
-    log = spark.read.parquet(_join(folder, "log"))
-    patches = spark.read.parquet(_join(folder, "patches"))
-    new_rows = spark.read.parquet(_join(folder, "rows"))
+    log = spark.read.parquet(join_path(folder, "log"))
+    patches = spark.read.parquet(join_path(folder, "patches"))
+    new_rows = spark.read.parquet(join_path(folder, "rows"))
     classified = log.join(patches.select("shard", "cve_id"), ["shard", "cve_id"], "left_anti")
 
     run_dir = store.new_attempt(run_id)
@@ -358,14 +359,14 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
             text = text.limit(0)
         (text.repartition(1).sortWithinPartitions(natural_key(F.col("cve_id")))
          .write.option("header", True).option("escape", '"').option("emptyValue", "")
-         .option("lineSep", "\n").csv(_join(run_dir, "change_log")))
+         .option("lineSep", "\n").csv(join_path(run_dir, "change_log")))
         return suppressed
 
     touched, suppressed, _, _, _ = run_concurrently(
         export, change_log_file,
-        lambda: plan.catalog.write.parquet(_join(run_dir, "kev_snapshot")),
-        lambda: spark.read.parquet(_join(folder, "retry")).write.parquet(_join(run_dir, "retry")),
-        lambda: layout.shard_stats(merged).write.parquet(_join(run_dir, "shard_stats")))
+        lambda: plan.catalog.write.parquet(join_path(run_dir, "kev_snapshot")),
+        lambda: spark.read.parquet(join_path(folder, "retry")).write.parquet(join_path(run_dir, "retry")),
+        lambda: layout.shard_stats(merged).write.parquet(join_path(run_dir, "shard_stats")))
 
     by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
     total = merged.select("cve_id").distinct().count()
@@ -387,7 +388,7 @@ def refreshed_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
         # The feed no longer covered the cursor: a full rebuild ran, which logs no rows.
         return spark.createDataFrame([], "cve_id string, change_type string, date_updated date, "
                                          "shard string, run_utc string")
-    return (spark.read.parquet(_join(result["change_set"], "log"))
+    return (spark.read.parquet(join_path(result["change_set"], "log"))
             .select("cve_id", "change_type", "date_updated", "shard", "run_utc"))
 
 

@@ -37,11 +37,6 @@ def scan_kev_catalog(entries: DataFrame) -> DataFrame:
                     F.col("w.vendor_project").alias("vendor_project")))
 
 
-def latest_version(entries: DataFrame) -> DataFrame:
-    """A one-row frame holding the greatest catalog_version."""
-    return entries.agg(F.max("catalog_version").alias("catalog_version"))
-
-
 def snapshot(entries: DataFrame, version: str | None) -> DataFrame:
     """The reduced entries of one snapshot; empty when ``version`` is None."""
     if version is None:

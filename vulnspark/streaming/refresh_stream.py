@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from vulnspark.functions.ids import DEFAULT_BAND_UPPERS
 from vulnspark.functions.text import strict_date
 from vulnspark.operators import changes
-from vulnspark.plans.jobs import Store, _join, current_published, merge_into_parts
+from vulnspark.plans.jobs import Store, join_path, current_published, merge_into_parts
 from vulnspark.plans.refresh import RefreshPlan
-from vulnspark.session import path_exists, run_concurrently
+from vulnspark.session import run_concurrently
 from vulnspark.sources.landing import Landing
 from vulnspark.streaming.feed_stream import read_feed_stream
 
@@ -68,8 +68,8 @@ class StreamingRefresh:
             run_concurrently(lambda: plan.resolved_rows, lambda: plan.kev_diff)
             run_concurrently(lambda: plan.classified, lambda: plan.patches)
             run_dir = self.store.new_attempt(run_id)
-            plan.log.write.parquet(_join(run_dir, "change_log"))
-            log = self.spark.read.parquet(_join(run_dir, "change_log"))
+            plan.log.write.parquet(join_path(run_dir, "change_log"))
+            log = self.spark.read.parquet(join_path(run_dir, "change_log"))
             merged = merge_into_parts(self.spark, self.store, run_dir, table, log, plan.classified,
                                       plan.new_rows, plan.patches)
             by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
@@ -88,7 +88,7 @@ class StreamingRefresh:
         """Process every landed feed file not yet consumed, then stop."""
         stream = read_feed_stream(self.spark, feed_dir, files_per_trigger)
         query = (stream.writeStream.foreachBatch(self.apply)
-                 .option("checkpointLocation", _join(self.store.root, "_stream_checkpoint"))
+                 .option("checkpointLocation", join_path(self.store.root, "_stream_checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
@@ -97,7 +97,3 @@ class StreamingRefresh:
         table = current_published(self.spark, self.store, self.landing.published_rows())
         return table.select("shard", "cve_id", strict_date(F.col("date_updated")).alias("date_updated"),
                             "cisa_kev")
-
-
-def stream_exists(spark: SparkSession, out_dir: str) -> bool:
-    return path_exists(spark, _join(out_dir, "_stream_checkpoint"))
