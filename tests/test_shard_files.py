@@ -48,3 +48,17 @@ def test_records_do_not_depend_on_input_order(spark, small_dir):
     a = shard_records(rows).collect()
     b = shard_records(rows.repartition(7).orderBy(F.rand(3))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_reads_band_named_csv_files(spark):
+    folder = tempfile.mkdtemp(prefix="band-files-")
+    header = ",".join(EXPORT_COLUMNS)
+    # A made-up shard file with a quoted comma and a quoted line break.
+    values = ["CVE-2021-0001", "acme", "2021-01-02", "", '"a, b"', '"line1\nline2"'] + [""] * 13
+    with open(os.path.join(folder, "cve_2022_and_before.csv"), "w", encoding="utf-8", newline="") as handle:
+        handle.write(header + "\n" + ",".join(values) + "\n")
+    rows = read_shard_files(spark, folder).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert (row["shard"], row["cve_id"], row["title"], row["description_en"], row["date_updated"]) == \
+        ("cve_2022_and_before", "CVE-2021-0001", "a, b", "line1\nline2", "")
