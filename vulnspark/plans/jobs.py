@@ -329,11 +329,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
                                      "previous_version": last["kev_catalog_version"]}
     plan = RefreshPlan(spark, landing_dir, run_utc, retry_ids=retry, published=table, materialize=True,
                        **state)
-    # Independent scalars, then the two independent checkpoints built on the
-    # resolved records, as concurrent jobs.
-    run_concurrently(lambda: plan.last_run, lambda: plan.current_version, lambda: plan.new_cursor)
-    run_concurrently(lambda: plan.resolved_rows, lambda: plan.kev_diff)
-    run_concurrently(lambda: plan.classified, lambda: plan.patches)
+    plan.prepare()
 
     folder = _change_set(spark, store, run_id, plan)
     log = spark.read.parquet(join_path(folder, "log"))
@@ -396,7 +392,7 @@ def refreshed_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def touched_shard_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shard the refresh touched: rows left after the merge, and whether it emptied."""
-    plan = RefreshPlan(spark, base_dir)
+    plan = RefreshPlan(spark, base_dir).prepare()
     return changes.touched_shards(plan.log, plan.merged)
 
 
@@ -406,7 +402,7 @@ def refresh_ledger_row(spark: SparkSession, base_dir: str) -> DataFrame:
     Change counts come from the change log and the total from the merged
     table; both are stacked and reduced together, so no join is needed.
     """
-    plan = RefreshPlan(spark, base_dir)
+    plan = RefreshPlan(spark, base_dir).prepare()
     log = plan.log.select("change_type", F.lit(None).cast("string").alias("cve_id"))
     ids = plan.merged.select(F.lit(None).cast("string").alias("change_type"), "cve_id")
     latest = plan.landing.run_ledger().agg(F.max("run_id").alias("m")).first()["m"]
@@ -443,6 +439,6 @@ def preview_refresh(spark: SparkSession, base_dir: str, limit: int = PREVIEW_ROW
     A capped run is a preview: it neither applies catalog-only patches nor
     moves the cursor, so only feed-driven changes are listed.
     """
-    plan = RefreshPlan(spark, base_dir)
+    plan = RefreshPlan(spark, base_dir).prepare()
     head = top_k(plan.classified, [natural_key(F.col("cve_id"))], limit, name="position")
     return head.select(F.col("position").cast("bigint"), "cve_id", "change_type", "date_updated", "shard")

@@ -23,6 +23,7 @@ from vulnspark.operators.ordering import with_position
 from vulnspark.sources import kev as kev_source
 from vulnspark.sources.landing import Landing
 from vulnspark.sources.records import scan_records
+from vulnspark.session import run_concurrently
 
 # Run time of the refresh reproduced from the landing tables.
 DEFAULT_RUN_UTC = "2026-07-01T07:00:00+00:00"
@@ -58,6 +59,18 @@ class RefreshPlan:
         self._resolve_after = resolve_after
         self.materialize = materialize
 
+    def prepare(self) -> "RefreshPlan":
+        """Compute the plan's scalars and shared checkpoints, independent ones concurrently.
+
+        Each group depends only on the groups before it, so no two concurrent
+        steps build the same intermediate.
+        """
+        run_concurrently(lambda: self.last_run, lambda: self._latest, lambda: self.new_cursor)
+        if self.materialize:
+            run_concurrently(lambda: self.resolved_rows, lambda: self.kev_diff)
+            run_concurrently(lambda: self.classified, lambda: self.patches)
+        return self
+
     # --- scalars from the ledger and catalog ------------------------------
 
     @cached_property
@@ -232,39 +245,39 @@ def feed_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolved_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each changed ID with the status of the record fetched for it."""
-    return RefreshPlan(spark, base_dir).resolved.drop("body")
+    return RefreshPlan(spark, base_dir).prepare().resolved.drop("body")
 
 
 def classified_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each resolved changed record classified as added, updated or removed."""
-    return RefreshPlan(spark, base_dir).classified
+    return RefreshPlan(spark, base_dir).prepare().classified
 
 
 def kev_flag_patches(spark: SparkSession, base_dir: str) -> DataFrame:
     """KEV-only patches to published rows whose record was not refreshed."""
-    return RefreshPlan(spark, base_dir).patches
+    return RefreshPlan(spark, base_dir).prepare().patches
 
 
 def unresolved_change_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changed IDs to retry next run, with their status and last feed time."""
-    return RefreshPlan(spark, base_dir).unresolved
+    return RefreshPlan(spark, base_dir).prepare().unresolved
 
 
 def merged_table_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """The merged table's keys with origin, typed date_updated and KEV flag text."""
-    merged = RefreshPlan(spark, base_dir).merged
+    merged = RefreshPlan(spark, base_dir).prepare().merged
     return merged.select("shard", "cve_id", "origin",
                          strict_date(F.col("date_updated")).alias("date_updated"), "cisa_kev")
 
 
 def refresh_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The refresh's change log: classified changes then KEV-only patches."""
-    return RefreshPlan(spark, base_dir).log
+    return RefreshPlan(spark, base_dir).prepare().log
 
 
 def change_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change log as text in natural ID order (empty when suppressed)."""
-    records, _ = RefreshPlan(spark, base_dir).log_records()
+    records, _ = RefreshPlan(spark, base_dir).prepare().log_records()
     return records
 
 

@@ -20,7 +20,6 @@ from vulnspark.functions.text import strict_date
 from vulnspark.operators import changes
 from vulnspark.plans.jobs import Store, join_path, current_published, merge_into_parts
 from vulnspark.plans.refresh import RefreshPlan
-from vulnspark.session import run_concurrently
 from vulnspark.sources.landing import Landing
 from vulnspark.streaming.feed_stream import read_feed_stream
 
@@ -64,9 +63,7 @@ class StreamingRefresh:
             plan = RefreshPlan(self.spark, self.landing_dir, run_utc, batches=rows, published=table,
                                cursor=cursor, previous_version=catalog,
                                resolve_after=self.start_cursor, materialize=True)
-            run_concurrently(lambda: plan.current_version, lambda: plan.resolved)
-            run_concurrently(lambda: plan.resolved_rows, lambda: plan.kev_diff)
-            run_concurrently(lambda: plan.classified, lambda: plan.patches)
+            plan.prepare()
             run_dir = self.store.new_attempt(run_id)
             plan.log.write.parquet(join_path(run_dir, "change_log"))
             log = self.spark.read.parquet(join_path(run_dir, "change_log"))
