@@ -42,6 +42,9 @@ def read_feed_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int
 def hourly_change_counts(feed: DataFrame) -> DataFrame:
     """Distinct changed IDs per whole UTC hour of feed time.
 
+    Windows are cut on epoch seconds, so they are whole UTC hours whatever
+    the session time zone.
+
     Items repeated by overlapping or re-landed files are dropped by a
     (hour, ID) dedup, whose state keeps every pair seen, so no item is ever
     dropped for arriving late and none is counted twice.
@@ -49,7 +52,8 @@ def hourly_change_counts(feed: DataFrame) -> DataFrame:
     items = scan_change_feed(feed)
     instant = F.try_to_timestamp(F.col("fetch_time"))
     keyed = (items.where(instant.isNotNull())
-             .select(F.date_trunc("hour", instant).alias("window_start"), "cve_id"))
+             .select(F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+                     .alias("window_start"), "cve_id"))
     return (keyed.dropDuplicates(["window_start", "cve_id"])
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("changed_ids")))
 
