@@ -18,8 +18,8 @@ from vulnspark.llm.text import WORD, read_table, saved
 SHINGLE_CHARS = 8
 PERCENT = 80
 LEAST_WORDS = 5
-# Recall of the bands: 0.995 for lines at the least similarity, above 0.9999 from 0.9 on.
-BANDS, BAND_ROWS = 10, 4
+# Two lines share at least two of these bands with probability 0.98 at the least similarity, above 0.999 from 0.9 on.
+BANDS, BAND_ROWS = 12, 4
 
 
 def char_shingles(text: str) -> np.ndarray:

@@ -12,8 +12,8 @@ from vulnspark.llm.text import read_table, saved
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-# Two documents at the least similarity share a band with probability 1 - (1 - 0.8**5)**32, above 0.99999.
-BANDS, BAND_ROWS = 32, 5
+# Two documents at the least similarity share at least two of these bands with a probability above 0.99999.
+BANDS, BAND_ROWS = 40, 5
 KNOWN_WORDS = 500_000
 
 

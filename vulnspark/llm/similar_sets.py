@@ -10,7 +10,8 @@
    the others are verified on the sets themselves.
 4. Texts of one bucket that are still in different components afterwards were
    never compared with each other, only with their pivot.  A second pass brings
-   these pairs together.
+   those together that share several buckets, as similar texts do; texts with one
+   passage in common mostly share a single one.
 
 Links leave a shelf as one edge per text, and components are found by Spark.
 """
@@ -31,6 +32,7 @@ from vulnspark.session import broadcast_if_small
 
 GROUPS = 64
 LEAF_POINTS = 16
+LEAST_SHARED_BANDS = 2
 SHELF_TEXTS = 300
 
 
@@ -137,7 +139,7 @@ def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callab
     open_members = saved(labelled.join(mixed, "key"), "similar-open")
     others = open_members.select("key", F.col("id").alias("y"), F.col("part").alias("other"))
     second = saved(open_members.withColumnRenamed("id", "x").join(others, "key").where("x < y and part <> other")
-                   .select("x", "y").distinct(), "similar-pairs")
+                   .groupBy("x", "y").count().where(F.col("count") >= LEAST_SHARED_BANDS).drop("count"), "similar-pairs")
     if second.isEmpty():
         return components
     more = _compare(texts, second, shingles, percent, repeated_ids)
