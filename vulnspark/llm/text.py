@@ -7,13 +7,14 @@ A word is a run of characters other than the ASCII white space characters
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnspark.session import shared_root
+from vulnspark.session import saved
+
+__all__ = ["WHITE_SPACE", "WORD", "bind", "read_table", "saved", "words_of"]
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,17 +25,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder once and read it back.
-
-    Later steps then read a table instead of repeating the work, and a lost
-    executor costs no more than the step that was running.
-    """
-    path = f"{shared_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it.
 
