@@ -1,21 +1,53 @@
 """A plain-Python model of the refresh rules: change capture, resolution, classification.
 
-Like ``record_model`` it reads the landing tables with pandas and applies the
+It reads the landing tables with pandas and applies the
 rules record by record, to check the distributed implementation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 
 import pandas as pd
 
-from record_model import RECORD_FILE, iso_date, obj, parse, record_row
-
+RECORD_FILE = re.compile(r"cves/\d+/(?:.+/)?CVE-[^/]*\.json")
 WELL_FORMED = re.compile(r"CVE-[0-9]{4}-[0-9]+")
 
 
+def iso_date(text):
+    """The day of an ISO time as a date, or None."""
+    try:
+        return dt.date.fromisoformat(str(text).strip().split("T")[0])
+    except ValueError:
+        return None
+
+
+def obj(value):
+    return value if isinstance(value, dict) else {}
+
+
+def parse(body):
+    """The JSON object in a body, or None."""
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def update_date(record):
+    """Latest day that the CNA or an ADP names, else the record's own; None if it is the publication day."""
+    boxes = obj(record.get("containers"))
+    adps = boxes.get("adp") if isinstance(boxes.get("adp"), list) else []
+    named = [obj(obj(box).get("providerMetadata")) for box in (boxes.get("cna"), *adps)]
+    days = [iso_date(n.get("dateUpdated")) for n in named if n.get("shortName") != "CVE"]
+    meta = obj(record.get("cveMetadata"))
+    latest = max((d for d in days if d), default=iso_date(meta.get("dateUpdated")))
+    return None if latest == iso_date(meta.get("datePublished")) else latest
+
+
 def band(cve_id):
     parts = cve_id.split("-")
     if len(parts) < 2 or not re.fullmatch(r"[0-9]+", parts[1]):
@@ -94,7 +126,7 @@ def refresh(base: str) -> dict:
         present = (cve_id, shard) in keys
         state = resolved[cve_id][2]
         if state == "PUBLISHED":
-            row = record_row(doc, {})
+            row = {"date_updated": update_date(doc)}
             classified[cve_id] = ("updated" if present else "added", row["date_updated"], shard)
         elif present:
             classified[cve_id] = ("removed", None, shard)

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.text import LIST_SEP
 
-# Most list values an exported ``cpes`` cell keeps before its overflow marker.
-CPE_EXPORT_CAP = 50
-
-# Marker of an exported list cut at the cap: "…(+N)" for N values left out.
+# Older exports cut long lists and end them with "…(+N)" for N values left out.
 OVERFLOW_PREFIX = "…(+"
 
 
@@ -28,11 +25,3 @@ def unpack_values(cell: Column) -> Column:
 def pack(values: Column) -> Column:
     """Join an array with the list separator; NULL or empty gives blank."""
     return F.coalesce(F.array_join(values, LIST_SEP), F.lit(""))
-
-
-def pack_capped(values: Column, cap: int = CPE_EXPORT_CAP) -> Column:
-    """Join at most ``cap`` values, then the marker "…(+N)" for the rest."""
-    size = F.size(F.coalesce(values, F.array().cast("array<string>")))
-    capped = F.concat(F.slice(values, 1, cap),
-                      F.array(F.concat(F.lit(OVERFLOW_PREFIX), (size - cap).cast("string"), F.lit(")"))))
-    return F.when(size > cap, F.array_join(capped, LIST_SEP)).otherwise(pack(values))

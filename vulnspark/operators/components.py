@@ -9,18 +9,10 @@ most.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnspark.session import shared_root
-
-
-def _written(edges: DataFrame) -> DataFrame:
-    path = f"{shared_root(edges.sparkSession)}/component-edges-{uuid.uuid4().hex[:12]}"
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from vulnspark.session import saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,13 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node without any other edge does not appear.
     """
     greater, lesser = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = _written(edges.where("a is not null and b is not null and a <> b").select(greater, lesser).distinct())
+    edges = saved(edges.where("a is not null and b is not null and a <> b").select(greater, lesser).distinct(), "component-edges")
     seen = None
     while True:
         mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == seen or not mark[0]:
             break
         seen = mark
-        edges = _written(_small_star(_large_star(edges)))
+        edges = saved(_small_star(_large_star(edges)), "component-edges")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -1,12 +1,7 @@
 """Product families: records connected through shared CPE strings.
 
-The records and their CPEs form a bipartite graph; a family is one of its
-connected components.  Components are found by min-label propagation with
-DataFrame joins and aggregations: every record starts with its own natural
-sort key as label, each CPE takes the least label of its records, each record
-the least label of its CPEs, until no label changes.  The labels are
-checkpointed to the shared checkpoint folder every round, so lineage stays
-short and a lost executor costs one round at most.
+Each CPE names the first of its records; every record with that CPE is linked to
+it.  The connected components of these links are the families.
 """
 
 from __future__ import annotations
@@ -17,35 +12,21 @@ from pyspark.sql import functions as F
 from vulnspark.functions.ids import natural_key
 from vulnspark.functions.lists import unpack_values
 from vulnspark.operators.analytics import current_rows
+from vulnspark.operators.components import connected_components
+from vulnspark.session import saved
 
 
-def connected_families(records: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_families(records: DataFrame) -> DataFrame:
     """Each record with its family (the first ID of its component) and the family size.
 
-    ``records`` has ``cve_id`` and a ``cpes`` array.  Labels only ever
-    decrease, so the loop ends when one round changes nothing; ``max_rounds``
-    only guards against a runaway loop and is unset by default.
+    ``records`` has ``cve_id`` and a ``cpes`` array.  First means natural ID order.
     """
-    nodes = records.select("cve_id", natural_key(F.col("cve_id")).alias("label"))
-    edges = (records.select("cve_id", F.explode(F.array_distinct("cpes")).alias("cpe"))
-             .where(F.col("cpe").isNotNull()))
-    labels = nodes.checkpoint(eager=True)
-    rounds = 0
-    while True:
-        rounds += 1
-        by_cpe = (edges.join(labels, "cve_id")
-                  .groupBy("cpe").agg(F.min("label").alias("cpe_label")))
-        by_record = (edges.join(by_cpe, "cpe")
-                     .groupBy("cve_id").agg(F.min("cpe_label").alias("reached")))
-        updated = (labels.join(by_record, "cve_id", "left")
-                   .select("cve_id", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.col("reached") < F.col("label")).alias("moved"))
-                   .checkpoint(eager=True))
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
-    families = labels.select("cve_id", F.col("label.text").alias("family"))
+    nodes = saved(records.select("cve_id", natural_key(F.col("cve_id")).alias("label"), "cpes"), "family-records")
+    shared = nodes.select("label", F.explode(F.array_distinct("cpes")).alias("cpe")).where(F.col("cpe").isNotNull())
+    firsts = shared.groupBy("cpe").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first <> last")
+    links = shared.join(firsts, "cpe").select(F.col("label").alias("a"), F.col("first").alias("b"))
+    families = saved(nodes.select("cve_id", "label").join(connected_components(links), F.col("label") == F.col("node"), "left")
+                     .select("cve_id", F.coalesce("component", "label").getField("text").alias("family")), "families")
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
     return families.join(sizes, "family").select("cve_id", "family", "family_size")
 

@@ -27,10 +27,10 @@ REC = "rec"
 # CVSS blocks of a metric object with their version and precedence rank:
 # 4.0 > 3.1 > 3.0 > 2.0.
 CVSS_BLOCKS = (
-    ("cvssV4_0", "4.0", 40),
-    ("cvssV3_1", "3.1", 31),
-    ("cvssV3_0", "3.0", 30),
-    ("cvssV2_0", "2.0", 20),
+    ("cvssV4_0", "4.0"),
+    ("cvssV3_1", "3.1"),
+    ("cvssV3_0", "3.0"),
+    ("cvssV2_0", "2.0"),
 )
 
 # Name of the CISA enrichment container and of the CVE programme container.
@@ -164,8 +164,8 @@ def add_description(df: DataFrame, max_chars: int = 0) -> DataFrame:
 def _best_block(container: str) -> str:
     """The container's best CVSS block: highest version, then first in order."""
     blocks = ", ".join(
-        f"named_struct('rank', {rank}, 'neg_pos', -i, 'key_version', '{version}', 'block', m.{key})"
-        for key, version, rank in CVSS_BLOCKS)
+        f"named_struct('rank', {-place}, 'neg_pos', -i, 'key_version', '{version}', 'block', m.{key})"
+        for place, (key, version) in enumerate(CVSS_BLOCKS))
     candidates = f"flatten(transform({_or_empty(container + '.metrics', _METRIC)}, (m, i) -> array({blocks})))"
     return f"array_max(filter({candidates}, c -> c.block.baseScore IS NOT NULL))"
 
@@ -178,10 +178,9 @@ def add_cvss(df: DataFrame) -> DataFrame:
         "cvss_source": f"CASE WHEN _cna_best IS NOT NULL THEN '{SOURCE_CNA}' "
                        f"WHEN _cisa_best IS NOT NULL THEN '{SOURCE_CISA}' END",
     }).drop("_cna_best", "_cisa_best")
-    version = ("CASE WHEN _best.block.version IS NULL OR _best.block.version = '' "
-               "THEN _best.key_version ELSE _best.block.version END")
+    version = f"coalesce({_clean('_best.block.version')}, _best.key_version)"
     return _with(chosen, {
-        "cvss_version": _clean(version),
+        "cvss_version": version,
         "cvss_base_score": "try_cast(_best.block.baseScore AS double)",
         "cvss_score_text": "_best.block.baseScore",
         "cvss_vector": _clean("_best.block.vectorString"),

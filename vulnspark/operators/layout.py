@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.ids import DEFAULT_BAND_UPPERS, band_of_id, id_year, natural_key
-from vulnspark.functions.lists import pack, pack_capped
+from vulnspark.functions.lists import pack
 from vulnspark.functions.text import date_text, null_to_blank
 from vulnspark.operators.ordering import with_position
 
@@ -43,8 +43,8 @@ def assign_shards(ids: DataFrame, uppers: Sequence[int] = DEFAULT_BAND_UPPERS) -
 def export_text(flat: DataFrame) -> DataFrame:
     """The 19 exported text columns of typed catalog rows (blanks, not NULLs).
 
-    The score keeps its JSON spelling, lists are joined with ``" | "``, and
-    ``cpes`` keeps 50 values plus an overflow marker.
+    The score keeps its JSON spelling, and lists are joined with ``" | "``,
+    whole.
     """
     def text(c: str) -> Column:
         return null_to_blank(F.col(c)).alias(c)
@@ -61,7 +61,7 @@ def export_text(flat: DataFrame) -> DataFrame:
         date_text(F.col("kev_date_added")).alias("kev_date_added"),
         text("ssvc_exploitation"), text("ssvc_automatable"), text("ssvc_technical_impact"),
         pack(F.col("vendors")).alias("vendors"), pack(F.col("products")).alias("products"),
-        pack_capped(F.col("cpes")).alias("cpes"))
+        pack(F.col("cpes")).alias("cpes"))
 
 
 def csv_field(col: Column) -> Column:

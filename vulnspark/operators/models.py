@@ -97,10 +97,10 @@ def cwe_classifier(rows: DataFrame) -> DataFrame:
     labelled records (first listed weakness) that are not held out.  It needs
     one pass over the training data, so it scales like an aggregation.
     """
-    records = current_rows(rows).where(F.coalesce(F.col("description_en"), F.lit("")) != "") \
-        .select("cve_id", "description_en",
-                F.get(unpack(F.col("cwe_ids_all")), 0).alias("cwe"))
-    records = with_holdout(records)
+    # Positions count every record, also those without a description.
+    records = with_holdout(current_rows(rows).select(
+        "cve_id", "description_en", F.get(unpack(F.col("cwe_ids_all")), 0).alias("cwe")))
+    records = records.where(F.coalesce(F.col("description_en"), F.lit("")) != "")
     train = records.where(~F.col("holdout") & F.col("cwe").isNotNull())
     indexer = StringIndexer(inputCol="cwe", outputCol="label").fit(train)
     features = Pipeline(stages=_text_stages("description_en")).fit(train)

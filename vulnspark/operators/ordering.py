@@ -8,24 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnspark.functions.ids import natural_key
+from vulnspark.session import saved
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number the rows 1..n in ``order`` without funnelling them through one task.
 
-    Rows are range-partitioned and sorted on the order; inside a partition the
-    row number is the low bits of ``monotonically_increasing_id`` (its high
-    bits are the partition index).  Each row is then shifted by the row counts
-    of the partitions before it.  Only one count per partition reaches the
-    offset table, and the range exchange is shared by both branches of the
-    plan.  ``order`` must be a total order (end it with a unique column) for
+    Rows are range-partitioned and sorted on the order.  Inside a partition the
+    row number is the low bits of ``monotonically_increasing_id``, whose high
+    bits are the partition's number.  These numbered rows are written once: range
+    bounds come from a sample, so a second pass could cut the partitions
+    elsewhere.  Each row is then shifted by the row counts of the partitions
+    before it.  ``order`` must be a total order (end it with a unique column) for
     the numbering to be repeatable.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    local = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-             .withColumn("_part", F.shiftright("_mid", 33))
+    numbered = saved(ranged.withColumn("_mid", F.monotonically_increasing_id()), "numbered-rows")
+    local = (numbered.withColumn("_part", F.shiftright("_mid", 33))
              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

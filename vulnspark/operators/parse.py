@@ -135,7 +135,12 @@ def parse_header_sql(body: str = "body") -> str:
     top = (f"from_json({body}, 'struct<cveMetadata:string,{CORRUPT}:string>', "
            f"{_CORRUPT_OPTIONS})")
     meta = "from_json(t.cveMetadata, 'struct<cveId:variant,state:variant>')"
-    valid = f"coalesce({body} RLIKE {_OBJECT_TEXT} AND t IS NOT NULL AND t.{CORRUPT} IS NULL, false)"
+    # The parser stops after the first object.  As the only element of an array it
+    # must be followed by the array's end, which text after the object prevents.
+    alone = (f"{body} RLIKE '\\\\}}\\\\s*$' AND "
+             f"size(from_json(concat('[', {body}, ']'), 'array<string>')) = 1")
+    valid = (f"coalesce({body} RLIKE {_OBJECT_TEXT} AND t IS NOT NULL AND t.{CORRUPT} IS NULL "
+             f"AND {alone}, false)")
 
     def text_of(field: str) -> str:
         return (f"CASE WHEN schema_of_variant(m.{field}) = 'STRING' "

@@ -297,8 +297,10 @@ def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPla
                      lambda: changed_rows.write.parquet(join_path(folder, "rows")),
                      lambda: plan.patches.write.parquet(join_path(folder, "patches")),
                      lambda: plan.unresolved.write.parquet(join_path(folder, "retry")))
-    # Written last: marks the change set complete for a rerun to reuse.
-    spark.range(1).write.parquet(join_path(folder, "done"))
+    # Written last: marks the change set complete for a rerun to reuse, with the feed
+    # cursor and catalog that it covers.
+    spark.createDataFrame([(plan.new_cursor, plan.current_version)], "cursor string, catalog string").write.parquet(
+        join_path(folder, "done"))
     return folder
 
 
@@ -332,6 +334,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     plan.prepare()
 
     folder = _change_set(spark, store, run_id, plan)
+    covered = spark.read.parquet(join_path(folder, "done")).first()
     log = spark.read.parquet(join_path(folder, "log"))
     patches = spark.read.parquet(join_path(folder, "patches"))
     new_rows = spark.read.parquet(join_path(folder, "rows"))
@@ -360,7 +363,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
 
     touched, suppressed, _, _, _ = run_concurrently(
         export, change_log_file,
-        lambda: plan.catalog.write.parquet(join_path(run_dir, "kev_snapshot")),
+        lambda: kev_source.snapshot(landing.kev_entries(), covered["catalog"]).write.parquet(join_path(run_dir, "kev_snapshot")),
         lambda: spark.read.parquet(join_path(folder, "retry")).write.parquet(join_path(run_dir, "retry")),
         lambda: layout.shard_stats(merged).write.parquet(join_path(run_dir, "shard_stats")))
 
@@ -370,7 +373,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
         "run_id": run_id, "run_utc": _instant(run_utc), "run_mode": changes.DELTA,
         "added": by_type.get(changes.ADDED, 0), "updated": by_type.get(changes.UPDATED, 0),
         "removed": by_type.get(changes.REMOVED, 0), "total_rows": total, "suppressed": suppressed,
-        "cursor_fetch_time": plan.new_cursor, "kev_catalog_version": plan.current_version,
+        "cursor_fetch_time": covered["cursor"], "kev_catalog_version": covered["catalog"],
         "band_uppers": list(DEFAULT_BAND_UPPERS), "location": run_dir})
     return {"run_id": run_id, "location": run_dir, "change_set": folder,
             "suppressed": suppressed, "touched": touched}
