@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder,
+from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, OneHotEncoder,
                                 RegexTokenizer, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -28,6 +28,8 @@ HOLDOUT_EVERY = 5
 # Hashed feature widths.
 TOKEN_FEATURES = 1 << 14
 TEXT_FEATURES = 1 << 14
+# Records that must use a word before it counts as a feature.
+LEAST_WORD_RECORDS = 5.0
 
 
 def with_holdout(records: DataFrame) -> DataFrame:
@@ -84,16 +86,17 @@ def kev_likelihood(rows: DataFrame) -> DataFrame:
 
 
 def _text_stages(input_col: str) -> list:
+    """Words as 0/1 features; names that few records mention would only add noise."""
     return [RegexTokenizer(inputCol=input_col, outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                            toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
-            IDF(inputCol="tf", outputCol="text_vec")]
+            CountVectorizer(inputCol="words", outputCol="text_vec", vocabSize=TEXT_FEATURES,
+                            minDF=LEAST_WORD_RECORDS, binary=True)]
 
 
 def cwe_classifier(rows: DataFrame) -> DataFrame:
     """A suggested weakness ID for every record with a description.
 
-    Multinomial naive Bayes on TF-IDF of the description words, trained on
+    Multinomial naive Bayes on the description words, trained on
     labelled records (first listed weakness) that are not held out.  It needs
     one pass over the training data, so it scales like an aggregation.
     """
@@ -115,7 +118,7 @@ def cwe_classifier(rows: DataFrame) -> DataFrame:
 def score_imputation(rows: DataFrame) -> DataFrame:
     """A learned score for every record that has none.
 
-    Linear regression on TF-IDF of the description plus hashed weakness,
+    Linear regression on the words of the description plus hashed weakness,
     vendor and product tokens, trained on the scored records; predictions are
     clipped to the CVSS range 0–10.
     """
