@@ -95,13 +95,32 @@ def similar_pairs(sets: list[np.ndarray], percent: int, skip: Callable[[int, int
                         yield a, b
 
 
-def _compare(texts: DataFrame, pairs: DataFrame, shingles: Callable[[str], np.ndarray], percent: int,
-             repeated_ids: bool) -> DataFrame:
-    """Edges (a, b) between texts whose links show when every pair (x, y) of ``pairs`` meets."""
+def _pivot_shelves(pairs: DataFrame) -> DataFrame:
+    """Shelves on which every ``y`` meets its pivot ``x``; a pivot with many partners stands on several."""
     per_x = pairs.groupBy("x").agg(F.ceil(F.count("y") / SHELF_TEXTS).alias("chunks"))
     shelves = 1 + pairs.count() // SHELF_TEXTS
     chunk = F.pmod(F.xxhash64("y"), F.col("chunks"))
-    met = pairs.join(per_x, "x").select("x", "y", F.pmod(F.xxhash64("x", chunk), F.lit(shelves)).alias("shelf"))
+    return pairs.join(per_x, "x").select("x", "y", F.pmod(F.xxhash64("x", chunk), F.lit(shelves)).alias("shelf"))
+
+
+def _block_shelves(pairs: DataFrame) -> DataFrame:
+    """Shelves on which all pairs meet when many of them join the same texts.
+
+    Texts that pairs connect form a group.  Large groups are cut into blocks, and
+    a shelf has two of them, so a text is copied once per block and not once per pair.
+    """
+    groups = saved(connected_components(pairs.select(F.col("x").alias("a"), F.col("y").alias("b"))), "similar-groups")
+    blocks = groups.groupBy("component").agg(F.ceil(2 * F.count("node") / SHELF_TEXTS).alias("blocks"))
+    shelves = 1 + groups.count() // SHELF_TEXTS
+    x, y = (F.pmod(F.xxhash64(c), F.col("blocks")) for c in ("x", "y"))
+    return (pairs.join(groups, F.col("x") == F.col("node")).join(blocks, "component")
+            .select("x", "y", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(shelves)))
+                    .otherwise(F.xxhash64("component", F.least(x, y), F.greatest(x, y))).alias("shelf")))
+
+
+def _compare(texts: DataFrame, met: DataFrame, shingles: Callable[[str], np.ndarray], percent: int,
+             repeated_ids: bool) -> DataFrame:
+    """Edges (a, b) that link the similar texts of each shelf; ``met`` has pairs (x, y) and their shelf."""
     routes = met.select(F.explode(F.array("x", "y")).alias("route_id"), "shelf").distinct()
     routed = (texts.join(broadcast_if_small(saved(routes, "similar-routes"), 1_000_000), F.col("id") == F.col("route_id"))
               .select("id", "text", "shelf"))
@@ -130,7 +149,7 @@ def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callab
                     .withColumn("pivot", F.min("id").over(in_bucket)).withColumn("last", F.max("id").over(in_bucket))
                     .where("pivot <> last and id <> pivot").select("key", "pivot", "id"), "similar-members")
     first = saved(members.select(F.col("pivot").alias("x"), F.col("id").alias("y")).distinct(), "similar-pairs")
-    links = _compare(texts, first, shingles, percent, repeated_ids)
+    links = _compare(texts, _pivot_shelves(first), shingles, percent, repeated_ids)
     components = saved(connected_components(links), "similar-components")
 
     labelled = (members.join(components, F.col("id") == F.col("node"), "left")
@@ -142,5 +161,5 @@ def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callab
                    .groupBy("x", "y").count().where(F.col("count") >= LEAST_SHARED_BANDS).drop("count"), "similar-pairs")
     if second.isEmpty():
         return components
-    more = _compare(texts, second, shingles, percent, repeated_ids)
+    more = _compare(texts, _block_shelves(second), shingles, percent, repeated_ids)
     return connected_components(links.unionByName(more))
