@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, OneHotEncoder,
-                                RegexTokenizer, StringIndexer, VectorAssembler)
+                                RegexTokenizer, StringIndexer, UnivariateFeatureSelector, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -30,6 +30,8 @@ TOKEN_FEATURES = 1 << 14
 TEXT_FEATURES = 1 << 14
 # Records that must use a word before it counts as a feature.
 LEAST_WORD_RECORDS = 5.0
+# Words the weakness classifier reads.
+TELLING_WORDS = 150
 
 
 def with_holdout(records: DataFrame) -> DataFrame:
@@ -108,9 +110,14 @@ def cwe_classifier(rows: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="cwe", outputCol="label").fit(train)
     features = Pipeline(stages=_text_stages("description_en")).fit(train)
     train_vec = indexer.transform(features.transform(train))
-    model = NaiveBayes(featuresCol="text_vec", labelCol="label", modelType="multinomial",
-                       smoothing=0.1).fit(train_vec)
-    predicted = model.transform(features.transform(records))
+    # Most words of a description name products; the ones that go with a weakness decide.
+    telling = UnivariateFeatureSelector(featuresCol="text_vec", labelCol="label", outputCol="telling",
+                                        selectionMode="numTopFeatures")
+    telling = telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(TELLING_WORDS)
+    telling = telling.fit(train_vec)
+    model = NaiveBayes(featuresCol="telling", labelCol="label", modelType="multinomial",
+                       smoothing=0.1).fit(telling.transform(train_vec))
+    predicted = model.transform(telling.transform(features.transform(records)))
     labels = IndexToString(inputCol="prediction", outputCol="predicted_cwe", labels=indexer.labels)
     return labels.transform(predicted).select("cve_id", "predicted_cwe")
 
