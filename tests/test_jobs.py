@@ -39,6 +39,8 @@ def test_refresh_law_and_rerun(spark, small_dir):
     row = store.last_run()
     old_ids = Landing(spark, small_dir).published_rows().select("cve_id").distinct().count()
     assert row["total_rows"] == old_ids + row["added"] - row["removed"]
+    merged = jobs.current_published(spark, store, Landing(spark, small_dir).published_rows())
+    assert row["total_rows"] == merged.select("cve_id").distinct().count()
     log = spark.read.parquet(first["change_set"] + "/log")
     assert log.count() == log.select("cve_id").distinct().count()
     # A second run of the same run id reuses the saved change set.

@@ -17,6 +17,7 @@ from vulnspark.functions.ids import band_of_id, id_year, natural_key
 from vulnspark.functions.lists import unpack
 from vulnspark.functions.text import strict_date
 from vulnspark.operators.ordering import top_k, with_position
+from vulnspark.session import broadcast_if_small
 
 TEXT_COLUMNS = [
     "cve_id", "assigner_short_name", "date_published", "date_updated", "title",
@@ -114,10 +115,13 @@ def product_exposure(rows: DataFrame, term: str = "nimbus kernel") -> DataFrame:
 
 
 def score_provenance(rows: DataFrame, requested: DataFrame) -> DataFrame:
-    """Version, score and source of each requested ID, or ``found = false``."""
+    """Version, score and source of each requested ID, or ``found = false``.
+
+    The table is first reduced to the requested IDs, so that only their rows are shuffled.
+    """
     ids = requested.select("cve_id").distinct()
-    found = rows.select("cve_id", "shard", "cvss_version", "cvss_base_score", "cvss_source",
-                        F.lit(True).alias("found"))
+    found = (rows.join(broadcast_if_small(ids), "cve_id", "left_semi")
+             .select("cve_id", "shard", "cvss_version", "cvss_base_score", "cvss_source", F.lit(True).alias("found")))
     return (ids.join(found, "cve_id", "left")
             .select("cve_id", "shard", F.coalesce("found", F.lit(False)).alias("found"),
                     "cvss_version", "cvss_base_score", "cvss_source"))

@@ -107,9 +107,12 @@ def catalog_history(reduced: DataFrame) -> DataFrame:
 
 
 def orphans(catalog: DataFrame, published: DataFrame) -> DataFrame:
-    """Catalog IDs matching no published row: malformed, or absent from the table."""
+    """Catalog IDs matching no published row: malformed, or absent from the table.
+
+    The table is first reduced to the catalog's IDs, so that only those are shuffled.
+    """
     ids = catalog.select("cve_id").distinct()
-    table_ids = published.select("cve_id").distinct()
+    table_ids = published.select("cve_id").join(broadcast_if_small(ids), "cve_id", "left_semi").distinct()
     missing = ids.join(table_ids, "cve_id", "left_anti")
     return missing.select("cve_id", F.when(well_formed(F.col("cve_id")), F.lit("absent"))
                           .otherwise(F.lit("malformed")).alias("reason"))

@@ -105,6 +105,13 @@ class Store:
         """Output ``kind`` of the latest committed run."""
         return self.spark.read.parquet(join_path(self.last_run()["location"], kind))
 
+    def previous(self, kind: str) -> DataFrame | None:
+        """Output ``kind`` of the latest committed run; None without such a run or output."""
+        last = self.last_run()
+        if last is None or not path_exists(self.spark, join_path(last["location"], kind)):
+            return None
+        return self.spark.read.parquet(join_path(last["location"], kind))
+
     def commit(self, row: dict) -> None:
         """Append the run's ledger row: its last write and its commit point."""
         full = {field.name: row.get(field.name) for field in LEDGER_SCHEMA.fields}
@@ -202,6 +209,12 @@ def merge_into_parts(spark: SparkSession, store: "Store", run_dir: str, base: Da
     return read_table(spark, spark.read.parquet(join_path(run_dir, "table_manifest")), base.schema)
 
 
+def total_after(last: dict | None, table: DataFrame, by_type: dict[str, int]) -> int:
+    """Records after a run's changes; ``table`` is counted only before the first committed run."""
+    before = last["total_rows"] if last else table.select("cve_id").distinct().count()
+    return before + by_type.get(changes.ADDED, 0) - by_type.get(changes.REMOVED, 0)
+
+
 # --- full rebuild -------------------------------------------------------------
 
 def rebuild_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -306,11 +319,12 @@ def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPla
 
 def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
                             run_utc: str = DEFAULT_RUN_UTC,
-                            max_log_rows: int = CHANGE_LOG_MAX_ROWS) -> dict:
+                            max_log_rows: int = CHANGE_LOG_MAX_ROWS, mode: str | None = None) -> dict:
     """Apply feed and catalog changes to the published table and commit the run.
 
     The run falls back to a full rebuild when the feed no longer covers the
-    cursor.  IDs left unresolved by the last committed run are retried.
+    cursor; ``mode`` ("full" or "delta") decides instead where it is given.  IDs
+    left unresolved by the last committed run are retried.
     """
     landing = Landing(spark, landing_dir)
     store = Store(spark, out_dir)
@@ -319,14 +333,13 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     # the last committed run; before that, the landing's ledger does.
     ledger = store.ledger() if last is not None else landing.run_ledger()
     table = current_published(spark, store, landing.published_rows())
-    coverage = changes.feed_coverage(landing.feed_batches(), ledger, table).first()
-    if coverage["mode"] == changes.FULL:
+    mode = mode or changes.feed_coverage(landing.feed_batches(), ledger, table).first()["mode"]
+    if mode == changes.FULL:
         return run_full_rebuild(spark, landing_dir, out_dir, run_utc)
 
     floor = landing.run_ledger().agg(F.max("run_id").alias("m")).first()["m"] or 0
     run_id = store.next_run_id(int(floor))
-    retry = store.committed("retry") if last is not None and path_exists(
-        spark, join_path(last["location"], "retry")) else None
+    retry = store.previous("retry")
     state = {} if last is None else {"cursor": last["cursor_fetch_time"],
                                      "previous_version": last["kev_catalog_version"]}
     plan = RefreshPlan(spark, landing_dir, run_utc, retry_ids=retry, published=table, materialize=True,
@@ -342,7 +355,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
 
     run_dir = store.new_attempt(run_id)
     merged = merge_into_parts(spark, store, run_dir, table, log, classified, new_rows, patches)
-    previous_manifest = (store.committed("shard_manifest") if last is not None else None)
+    previous_manifest = store.previous("shard_manifest")
 
     def export() -> list[str]:
         touched = [r["shard"] for r in log.select("shard").distinct().collect()]
@@ -368,7 +381,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
         lambda: layout.shard_stats(merged).write.parquet(join_path(run_dir, "shard_stats")))
 
     by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
-    total = merged.select("cve_id").distinct().count()
+    total = total_after(last, table, by_type)
     store.commit({
         "run_id": run_id, "run_utc": _instant(run_utc), "run_mode": changes.DELTA,
         "added": by_type.get(changes.ADDED, 0), "updated": by_type.get(changes.UPDATED, 0),

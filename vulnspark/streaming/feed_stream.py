@@ -1,27 +1,30 @@
-"""Structured Streaming over landed feed files.
+"""Structured Streaming over the landed change feed.
 
-Landed feed files arrive in a folder, one Parquet file per landed feed file
-(the ``feed_batches`` columns).  The file source hands them out oldest first,
-``files_per_trigger`` at a time; a checkpoint records which files each
-micro-batch consumed, so a restarted query resumes where it stopped.
+The feed is a folder of Parquet files, or one file, with the ``feed_batches``
+columns.  The file source hands files out oldest first, ``files_per_trigger`` at
+a time; a checkpoint records which files each micro-batch consumed, so a
+restarted query resumes where it stopped.
 
-Aggregating streams write their complete result of each micro-batch into a
-new folder (``results/epoch=<n>``); the latest folder is the current answer.
-Nothing is collected to the driver.
+Each micro-batch writes the result so far into a new folder
+(``results/epoch=<n>``); the latest folder is the current answer.  Nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField,
                                StructType, TimestampType)
 
-from vulnspark.operators.changes import passes_cursor
-from vulnspark.session import list_dirs, path_exists
+from vulnspark.operators.changes import latest_run, passes_cursor
+from vulnspark.session import broadcast_if_small, is_folder, list_dirs, new_output_dir, path_exists
+from vulnspark.sources import kev as kev_source
 from vulnspark.sources.feed import ITEM, scan_change_feed
+from vulnspark.sources.landing import FEED_BATCHES, Landing
 
 FEED_BATCH_SCHEMA = StructType([
     StructField("feed_file", StringType()), StructField("landed_at", TimestampType()),
@@ -32,11 +35,17 @@ FEED_BATCH_SCHEMA = StructType([
 ])
 
 
-def read_feed_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed feed files as a stream of feed_batches rows, oldest file first."""
-    return (spark.readStream.schema(FEED_BATCH_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(feed_dir))
+def read_feed_stream(spark: SparkSession, feed: str, files_per_trigger: int = 1) -> DataFrame:
+    """The feed's rows as a stream, oldest file first.
+
+    ``feed`` is a folder of Parquet files or a single one, which is then streamed
+    from its folder by name.
+    """
+    reader = spark.readStream.schema(FEED_BATCH_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder(spark, feed):
+        return reader.parquet(feed)
+    folder, name = feed.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def hourly_change_counts(feed: DataFrame) -> DataFrame:
@@ -58,40 +67,90 @@ def hourly_change_counts(feed: DataFrame) -> DataFrame:
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("changed_ids")))
 
 
-def exploited_change_alerts(feed: DataFrame, cursor: str | None, catalog_ids: DataFrame) -> DataFrame:
-    """Changed records after the cursor that are in the known-exploited catalog.
-
-    ``catalog_ids`` is the small static set of catalog IDs; each item is
-    matched against it as it streams in, and the earliest feed time per ID is
-    kept in state, so a replayed or overlapping file never adds a second alert.
-    """
+def exploited_changes(feed: DataFrame, cursor: str | None, catalog_ids: DataFrame) -> DataFrame:
+    """Records changed after the cursor that are in the catalog, with their least feed time."""
     items = scan_change_feed(feed).where(passes_cursor(F.col("fetch_time"), cursor))
-    alerts = items.join(F.broadcast(catalog_ids.select("cve_id").distinct()), "cve_id")
-    return alerts.groupBy("cve_id").agg(F.min("fetch_time").alias("first_fetch_time"))
+    return (items.join(catalog_ids, "cve_id")
+            .groupBy("cve_id").agg(F.min("fetch_time").alias("first_fetch_time")))
 
 
-def latest_result(spark: SparkSession, out_dir: str) -> str | None:
-    """Folder of the newest complete micro-batch result below ``out_dir``."""
+def latest_result(spark: SparkSession, out_dir: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete micro-batch result below ``out_dir`` (of one earlier than ``before``)."""
     base = f"{out_dir}/results"
-    epochs = sorted(list_dirs(spark, base), key=lambda n: int(n.split("=")[1]), reverse=True)
+    epochs = sorted((int(name.split("=")[1]) for name in list_dirs(spark, base)), reverse=True)
     for epoch in epochs:
-        for attempt in list_dirs(spark, f"{base}/{epoch}"):
-            if path_exists(spark, f"{base}/{epoch}/{attempt}/_SUCCESS"):
-                return f"{base}/{epoch}/{attempt}"
+        if before is not None and epoch >= before:
+            continue
+        for attempt in list_dirs(spark, f"{base}/epoch={epoch}"):
+            if path_exists(spark, f"{base}/epoch={epoch}/{attempt}/_SUCCESS"):
+                return f"{base}/epoch={epoch}/{attempt}"
     return None
 
 
-def run_to_completion(result: DataFrame, out_dir: str, checkpoint: str) -> str | None:
-    """Run an aggregating stream over everything available; return its latest result folder.
+def _run(stream: DataFrame, mode: str, out_dir: str, result_of: Callable[[DataFrame, int], DataFrame]) -> str | None:
+    """Run ``stream`` over everything available; return the latest result folder.
 
-    Each micro-batch writes its complete result to a fresh attempt folder, so a
+    Each micro-batch writes its result to a fresh attempt folder, so a
     micro-batch re-run after a failure never mixes with a partial write.
     """
 
     def save(batch: DataFrame, epoch: int) -> None:
-        batch.write.parquet(f"{out_dir}/results/epoch={epoch}/{uuid.uuid4().hex[:12]}")
+        result_of(batch, epoch).write.parquet(f"{out_dir}/results/epoch={epoch}/{uuid.uuid4().hex[:12]}")
 
-    query = (result.writeStream.outputMode("complete").foreachBatch(save)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (stream.writeStream.outputMode(mode).foreachBatch(save)
+             .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_result(result.sparkSession, out_dir)
+    return latest_result(stream.sparkSession, out_dir)
+
+
+def count_changes_by_hour(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Run ``hourly_change_counts`` over what has landed; return the counts so far.
+
+    A later run with the same ``out_dir`` goes on with the next feed file.
+    """
+    counts = hourly_change_counts(feed)
+    found = _run(counts, "complete", out_dir, lambda batch, _: batch)
+    spark = feed.sparkSession
+    return spark.read.schema(counts.schema).parquet(found) if found else spark.createDataFrame([], counts.schema)
+
+
+def alert_exploited_changes(feed: DataFrame, cursor: str | None, catalog_ids: DataFrame, out_dir: str) -> DataFrame:
+    """Alert once for each changed record that is in the known-exploited catalog.
+
+    Returns all alerts so far: cve_id, first_fetch_time and epoch, the
+    micro-batch that raised the alert.  The new alerts of a micro-batch are the
+    rows of its epoch; a record seen again keeps its epoch, also after a restart.
+    The table never has more rows than the catalog.
+    """
+    spark = feed.sparkSession
+    watched = broadcast_if_small(catalog_ids.select("cve_id").distinct())
+    schema = "cve_id string, first_fetch_time string, epoch long"
+
+    def alerts(batch: DataFrame, epoch: int) -> DataFrame:
+        seen = exploited_changes(batch, cursor, watched).withColumn("epoch", F.lit(epoch).cast("long"))
+        earlier = latest_result(spark, out_dir, before=epoch)
+        if earlier is None:
+            return seen
+        return (spark.read.schema(schema).parquet(earlier).unionByName(seen).groupBy("cve_id")
+                .agg(F.min("first_fetch_time").alias("first_fetch_time"), F.min("epoch").alias("epoch")))
+
+    found = _run(feed, "append", out_dir, alerts)
+    return spark.read.schema(schema).parquet(found) if found else spark.createDataFrame([], schema)
+
+
+# --- query functions -----------------------------------------------------------
+
+def hourly_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct changed records per hour, from a stream over the landed feed."""
+    feed = read_feed_stream(spark, Landing(spark, base_dir).path(FEED_BATCHES))
+    return count_changes_by_hour(feed, new_output_dir(spark, "hourly-changes"))
+
+
+def exploited_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for changed records in the latest catalog, from a stream over the landed feed."""
+    landing = Landing(spark, base_dir)
+    cursor = latest_run(landing.run_ledger())["cursor_fetch_time"]
+    feed = read_feed_stream(spark, landing.path(FEED_BATCHES))
+    alerts = alert_exploited_changes(feed, cursor, kev_source.latest_snapshot(landing.kev_entries()),
+                                     new_output_dir(spark, "exploited-changes"))
+    return alerts.select("cve_id", "first_fetch_time")

@@ -1,8 +1,10 @@
 """The daily poll-and-resume refresh as a Structured Streaming query.
 
-Each micro-batch holds the rows of newly landed feed files.  Batches at or
-before the current cursor are dropped, the rest are applied with the same
-rules as the batch refresh, and the micro-batch commits a ledger row that
+Each micro-batch holds the rows of newly landed feed files.  Feed batches at or
+before the cursor at which the stream started are dropped, and so are copies of
+those applied before; the rest, however late they land, are applied with the
+same rules as the batch refresh.  IDs whose record has not landed yet are tried
+again with every later micro-batch.  The micro-batch commits a ledger row that
 moves the cursor.  The ledger row carries the stream epoch, so a micro-batch
 replayed after a failure finds its epoch committed and changes nothing; the
 stream's checkpoint makes a restarted query resume with the next file.
@@ -18,11 +20,15 @@ from pyspark.sql import functions as F
 from vulnspark.functions.ids import DEFAULT_BAND_UPPERS
 from vulnspark.functions.text import strict_date
 from vulnspark.operators import changes
-from vulnspark.plans.jobs import Store, join_path, current_published, merge_into_parts
+from vulnspark.plans.jobs import Store, join_path, current_published, merge_into_parts, total_after
 from vulnspark.plans.refresh import RefreshPlan
-from vulnspark.sources.landing import Landing
+from vulnspark.session import new_output_dir, run_concurrently
+from vulnspark.sources.landing import FEED_BATCHES, Landing
 from vulnspark.streaming.feed_stream import read_feed_stream
 
+# What makes two landed copies of a feed batch the same batch.
+BATCH_CONTENT = ["fetch_time", "new_items", "updated_items", "error_items"]
+
 
 class StreamingRefresh:
     """Applies feed micro-batches to the catalog kept in ``out_dir``."""
@@ -54,23 +60,28 @@ class StreamingRefresh:
         if last is not None and last.get("epoch") is not None and last["epoch"] >= epoch:
             return
         cursor, catalog, table, run_id = self._state()
-        rows = batch.persist()
+        rows = batch.withColumn("content", F.xxhash64(*BATCH_CONTENT)).persist()
+        applied = self.store.previous("applied")
+        fresh = rows if applied is None else rows.join(applied, "content", "left_anti")
+        contents = rows.select("content") if applied is None else rows.select("content").unionByName(applied)
         try:
             newest = rows.agg(F.max(F.nullif("fetch_time", F.lit(""))).alias("t"),
                               F.max("landed_at").alias("landed")).first()
             landed = newest["landed"] or dt.datetime.now(dt.timezone.utc)
             run_utc = landed.astimezone(dt.timezone.utc).replace(microsecond=0).isoformat()
-            plan = RefreshPlan(self.spark, self.landing_dir, run_utc, batches=rows, published=table,
-                               cursor=cursor, previous_version=catalog,
-                               resolve_after=self.start_cursor, materialize=True)
+            plan = RefreshPlan(self.spark, self.landing_dir, run_utc, batches=fresh, published=table,
+                               retry_ids=self.store.previous("retry"), cursor=self.start_cursor,
+                               previous_version=catalog, materialize=True)
             plan.prepare()
             run_dir = self.store.new_attempt(run_id)
-            plan.log.write.parquet(join_path(run_dir, "change_log"))
+            run_concurrently(lambda: plan.log.write.parquet(join_path(run_dir, "change_log")),
+                             lambda: plan.unresolved.write.parquet(join_path(run_dir, "retry")),
+                             lambda: contents.distinct().write.parquet(join_path(run_dir, "applied")))
             log = self.spark.read.parquet(join_path(run_dir, "change_log"))
-            merged = merge_into_parts(self.spark, self.store, run_dir, table, log, plan.classified,
-                                      plan.new_rows, plan.patches)
+            merge_into_parts(self.spark, self.store, run_dir, table, log, plan.classified,
+                             plan.new_rows, plan.patches)
             by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
-            total = merged.select("cve_id").distinct().count()
+            total = total_after(last, table, by_type)
             new_cursor = max([c for c in (cursor, newest["t"]) if c is not None], default=None)
             self.store.commit({
                 "run_id": run_id, "run_utc": dt.datetime.fromisoformat(run_utc), "run_mode": changes.DELTA,
@@ -94,3 +105,10 @@ class StreamingRefresh:
         table = current_published(self.spark, self.store, self.landing.published_rows())
         return table.select("shard", "cve_id", strict_date(F.col("date_updated")).alias("date_updated"),
                             "cisa_kev")
+
+
+def streamed_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table after a stream over the landed feed, kept in a fresh output folder."""
+    job = StreamingRefresh(spark, base_dir, new_output_dir(spark, "stream-refresh"))
+    job.run(job.landing.path(FEED_BATCHES))
+    return job.current_table()
