@@ -2,9 +2,9 @@
 
 Each step points the neighbours of every node at the least node among them, first
 for the larger neighbours, then for the smaller ones.  Chains shrink to stars in
-a number of rounds that grows with the logarithm of their length.  Every round is
-written to the cluster's shared folder, so a lost executor repeats one round at
-most.
+a number of rounds that grows with the logarithm of their length; edges that are
+stars already need none.  Every round is written to the cluster's shared folder,
+so a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -28,6 +28,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _has_chains(edges: DataFrame) -> bool:
+    """Whether some node points at several others, or at one and is pointed at itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("target")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("target")))
+                                  ).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("target").alias("target"))
+    return nodes.agg(F.max((F.col("points") > 1) | ((F.col("points") == 1) & (F.col("target") == 1)))).first()[0] or False
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per node of ``edges`` (a, b; any ordered type): node and component, its least member.
 
@@ -36,12 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     greater, lesser = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = saved(edges.where("a is not null and b is not null and a <> b").select(greater, lesser).distinct(), "component-edges")
-    seen = None
-    while True:
-        mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == seen or not mark[0]:
-            break
-        seen = mark
+    while _has_chains(edges):
         edges = saved(_small_star(_large_star(edges)), "component-edges")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
