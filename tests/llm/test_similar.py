@@ -118,6 +118,15 @@ def test_vectors_match_all_pairs(spark):
     assert links and vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_equal_vectors_count_as_links(spark):
+    east, near_east, north = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0]
+    rows = [(i, east, 1) for i in range(10, 40)] + [(5, near_east, 1), (6, near_east, 1), (3, north, 1), (10, east, 1),
+                                                    (39, north, 1), (50, east, 2)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {(r["vec_id"], r["n_links"], r["component_id"]) for r in vectors.link_vectors(frame).collect()}
+    assert got == ({(i, 31, 3) for i in range(10, 39)} | {(5, 31, 3), (6, 31, 3), (3, 1, 3), (39, 32, 3), (50, 0, 50)})
+
+
 def test_audit_finds_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://h{i % 5}.example/{i}", "<p>x</p>" * (i % 40)) for i in range(300)]
                                   + [(None, None, None)], "page_id long, url string, html string")

@@ -8,7 +8,8 @@ block is therefore searched by a range join on a grid over its first two
 dimensions, and every pair that meets in a cell is verified on the whole vectors.
 No link is missed.
 
-A cell with many vectors is cut into tiles.  A tile returns link counts and one
+Equal vectors take part once, with their number as weight.  A cell with many
+vectors is cut into tiles.  A tile returns link counts and one
 edge per vector towards the others it is connected with, never its pairs.
 """
 
@@ -70,17 +71,20 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
 
     Vectors are linked when their labels are equal and their cosine reaches
     ``least_cosine``.  Null, zero and non-finite vectors, and those without a label
-    or id, link with nothing.  Rows that share a vec_id are one vector with
-    several spellings and do not link with each other.  ``kept`` marks the least
-    id of each component.
+    or id, link with nothing.  Repeated rows count once.  Rows that share a vec_id
+    but not the rest are vectors of their own that belong together: their links
+    are summed and they are in one component.  ``kept`` marks the least id of each
+    component.
     """
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     usable = saved(vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
                    .where("vec_id is not null and label is not null and size(embedding) > 0")
-                   .where(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0))
-                   .withColumn("row_id", F.monotonically_increasing_id()), "unit-vectors")
+                   .where(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)).distinct(),
+                   "usable-vectors")
+    different = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("copies"))
+                      .withColumn("row_id", F.monotonically_increasing_id()), "different-vectors")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,7 +106,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
 
     label_type = usable.schema["label"].dataType.simpleString()
     cell = ["label", "size", "block", "x", "y"]
-    placed = saved(usable.select("row_id", "label", "embedding").mapInPandas(
+    placed = saved(different.select("row_id", "label", "embedding").mapInPandas(
         place, f"row_id long, label {label_type}, size long, block long, x long, y long, at_home boolean"), "cells")
     tiles = (placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.count_if("at_home").alias("homes"))
              .where("homes > 0 and n - homes > 1")
@@ -119,13 +123,13 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
 
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         homes, visitors = frame[frame["at_home"]], frame[~frame["at_home"]]
-        none = pd.DataFrame({"vec_id": [], "links": [], "root": []}, dtype="int64")
+        none = pd.DataFrame({"row_id": [], "links": [], "vec_id": [], "root": []}, dtype="int64")
         if homes.empty or visitors.empty:
             return none
         u, v = _units(homes["embedding"]), _units(visitors["embedding"])
-        ids, others = homes["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
+        rows, others = homes["row_id"].to_numpy(), visitors["row_id"].to_numpy()
         i, j = np.nonzero(u @ v.T >= least_cosine)
-        i, j = i[ids[i] != others[j]], j[ids[i] != others[j]]
+        i, j = i[rows[i] != others[j]], j[rows[i] != others[j]]
         # A pair that meets in several blocks counts in the first of them.
         cells, (_, low, high) = _cells(u, least_cosine, blocks)[0], _cells(v, least_cosine, blocks)
         first = np.ones(len(i), bool)
@@ -134,18 +138,28 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
         i, j = i[first], j[first]
         if not len(i):
             return none
-        nodes, place = np.unique(np.concatenate([ids, others]), return_inverse=True)
-        i, j = place[i], place[len(ids) + j]
-        root = nodes[_local_components(i, j, len(nodes))]
+        nodes, at, place = np.unique(np.concatenate([rows, others]), return_index=True, return_inverse=True)
+        ids = np.concatenate([homes["vec_id"], visitors["vec_id"]])[at]
+        copies = visitors["copies"].to_numpy()[j]
+        i, j = place[i], place[len(rows) + j]
         linked = np.union1d(i, j)
-        return pd.DataFrame({"vec_id": nodes[linked], "links": np.bincount(i, minlength=len(nodes))[linked],
-                             "root": root[linked]})
+        return pd.DataFrame({"row_id": nodes[linked], "vec_id": ids[linked],
+                             "links": np.bincount(i, copies, len(nodes))[linked].astype(np.int64),
+                             "root": ids[_local_components(i, j, len(nodes))][linked]})
 
-    links = saved(tiled.join(usable.select("row_id", "vec_id", "embedding"), "row_id")
-                  .groupBy(*cell, "tile").applyInPandas(compare, "vec_id long, links long, root long"),
+    links = saved(tiled.join(different.select("row_id", "vec_id", "copies", "embedding"), "row_id")
+                  .groupBy(*cell, "tile").applyInPandas(compare, "row_id long, links long, vec_id long, root long"),
                   "vector-links")
-    counts = links.groupBy(F.col("vec_id").alias("linked_id")).agg(F.sum("links").alias("links"))
-    components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    # Every usable vector with the different vector that stands for it.
+    first = different.withColumnRenamed("vec_id", "first_id")
+    members = saved(different.where("copies = 1").select("vec_id", F.col("vec_id").alias("first_id"), "row_id", "copies")
+                    .unionByName(usable.join(first.where("copies > 1"), ["label", "embedding"])
+                                 .select("vec_id", "first_id", "row_id", "copies")), "vector-members")
+    counts = (members.join(links.groupBy("row_id").agg(F.sum("links").alias("links")), "row_id", "left")
+              .groupBy(F.col("vec_id").alias("linked_id"))
+              .agg(F.sum(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))
+                                      .unionByName(members.select(F.col("vec_id").alias("a"), F.col("first_id").alias("b"))))
     return (vectors.select("vec_id").join(counts, F.col("vec_id") == F.col("linked_id"), "left")
             .join(components, F.col("vec_id") == F.col("node"), "left")
             .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
