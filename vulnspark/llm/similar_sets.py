@@ -162,4 +162,6 @@ def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callab
     if second.isEmpty():
         return components
     more = _compare(texts, _block_shelves(second), shingles, percent, repeated_ids)
-    return connected_components(links.unionByName(more))
+    if more.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
