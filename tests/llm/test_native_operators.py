@@ -74,6 +74,15 @@ def test_notices_are_found_by_alignment(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_notices_of_frequent_words_are_found_among_rare_ones(spark):
+    others = ("subject mozilla terms mit released purpose software distribute modify copy permission public general gnu "
+              "nc cc permitted modification redistribution version apache").replace(" ", " x ")
+    texts = [f"in source and binary forms x {others}", *["source x binary x forms"] * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()} == {
+        0: "bsd", **dict.fromkeys(range(1, 6), "")}
+
+
 def reshared_targets(sizes, limit=3):
     """Targets by sharing what is above the limits again and again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))

@@ -1,10 +1,11 @@
 """Find licence notices with a positional index of rare licence words.
 
-Each licence has a short notice as its template.  The index holds, for every
-licence word, the templates and positions at which it stands.  A file's rarest
-licence words are looked up there: words that fit a template at the same
-relative position vote for the same alignment.  An alignment counts when the
-words of the licence's key phrase stand where the template has them.
+Each licence has one or more notices as its templates.  The index holds, for
+every licence word, the templates and positions at which it stands.  Of each
+template's key phrase, the word that fewest files have is looked up in a file.
+Where it stands, all licence words that fit the template at the same relative
+position vote for the same alignment.  An alignment counts when the words of the
+key phrase stand where the template has them, so the lookup never misses one.
 
 One scan over the texts keeps only the places of licence words; everything
 after it works on those few.  All steps are Spark's own functions.
@@ -17,43 +18,42 @@ from pyspark.sql import functions as F
 
 from vulnspark.llm.text import bind, read_table, saved
 
-# Label: (notice, key phrase), as published with the licences.
-TEMPLATES = {
-    "apache": ("licensed under the apache license version 2 0", "apache license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",
-            "source and binary forms"),
-    "cc-by-nc": ("licensed under cc by nc 4 0", "cc by nc"),
-    "gpl": ("licensed under the gnu general public license", "general public license"),
-    "isc": ("permission to use copy modify and or distribute this software for any purpose",
-            "distribute this software"),
-    "mit": ("released under the mit license", "mit license"),
-    "mpl": ("subject to the terms of the mozilla public license", "mozilla public license"),
-}
+# (label, notice, key phrase), as published with the licences.
+TEMPLATES = [
+    ("apache", "licensed under the apache license version 2 0", "apache license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
+     "source and binary forms"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("gpl", "licensed under the gnu general public license", "general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose",
+     "distribute this software"),
+    ("mit", "released under the mit license", "mit license"),
+    ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+]
 # Phrases that always give their label, wherever they stand.
 BASE_PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 # Words too common in any text to point to a licence; the index leaves them out.
 COMMON_WORDS = {"a", "and", "any", "are", "by", "for", "in", "is", "of", "or", "the", "this", "to", "under", "use",
                 "with", "without", "0", "2", "4"}
-RARE_WORDS = 16
 # Anything but digits, letters and characters beyond ASCII separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _postings() -> dict[str, list[tuple[str, int]]]:
-    """Each indexed word with the (label, position) pairs at which templates have it."""
-    index: dict[str, list[tuple[str, int]]] = {}
-    for label, (notice, _) in TEMPLATES.items():
+def _postings() -> dict[str, list[tuple[int, int]]]:
+    """Each indexed word with the (template, position) pairs at which templates have it."""
+    index: dict[str, list[tuple[int, int]]] = {}
+    for template, (_, notice, _) in enumerate(TEMPLATES):
         for position, word in enumerate(notice.split()):
             if word not in COMMON_WORDS:
-                index.setdefault(word, []).append((label, position))
+                index.setdefault(word, []).append((template, position))
     return index
 
 
-def _key_positions(label: str) -> list[int]:
-    """Template positions of the indexed words of a licence's key phrase."""
-    notice, phrase = (part.split() for part in TEMPLATES[label])
+def _key_words(template: int) -> dict[int, str]:
+    """The indexed words of a template's key phrase by their positions in the template."""
+    notice, phrase = (part.split() for part in TEMPLATES[template][1:])
     start = next(i for i in range(len(notice)) if notice[i:i + len(phrase)] == phrase)
-    return [start + i for i, word in enumerate(phrase) if word not in COMMON_WORDS]
+    return {start + i: word for i, word in enumerate(phrase) if word not in COMMON_WORDS}
 
 
 def license_words(docs: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def license_words(docs: DataFrame) -> DataFrame:
                        ).select("row_id", "doc_id", "found.*")
 
 
-def aligned_licenses(files: DataFrame, rare_words: int = RARE_WORDS) -> DataFrame:
+def aligned_licenses(files: DataFrame) -> DataFrame:
     """Per row_id with a verified alignment: its labels and the best share of a template matched.
 
     Document frequencies are a table of at most one row per indexed word.
@@ -98,27 +98,29 @@ def aligned_licenses(files: DataFrame, rare_words: int = RARE_WORDS) -> DataFram
     frequency = {r["word"]: r["count"] for r in
                  with_hits.select(F.explode(F.array_distinct("hits.word")).alias("word"))
                  .groupBy("word").count().collect()}
-    order = F.array(*(F.lit(w) for w in sorted(index, key=lambda w: (frequency.get(w, 0), w))))
-    # Rarest first: the words of the file in the order of their document frequency.
-    rare = F.slice(F.array_intersect(order, F.col("hits.word")), 1, rare_words)
+    keys = [_key_words(template) for template in range(len(TEMPLATES))]
+    rarest = [min(words.values(), key=lambda w: (frequency.get(w, 0), w)) for words in keys]
+    present = bind(F.array_distinct("hits.word"), lambda words: F.array_compact(F.array(*(
+        F.when(F.array_contains(words, word), F.lit(template)) for template, word in enumerate(rarest)))))
     postings = F.create_map(*(x for word, entries in index.items() for x in (
-        F.lit(word), F.array(*(F.struct(F.lit(label).alias("label"), F.lit(position).alias("at"))
-                               for label, position in entries)))))
-    votes = (with_hits.select("row_id", rare.alias("rare"), F.explode("hits").alias("hit"))
-             .select("row_id", "hit", F.array_contains("rare", F.col("hit.word")).alias("is_rare"),
-                     F.explode(postings[F.col("hit.word")]).alias("entry"))
-             .select("row_id", "entry.label", "entry.at", "is_rare",
-                     (F.col("hit.position") - F.col("entry.at")).alias("shift")))
-    matched = (votes.groupBy("row_id", "label", "shift")
-               .agg(F.collect_set("at").alias("matched"), F.max("is_rare").alias("looked_up")).where("looked_up"))
-    lengths = {label: sum(label == x for entries in index.values() for x, _ in entries) for label in TEMPLATES}
-    verified, total = F.lit(False), F.lit(None).cast("int")
-    for label in TEMPLATES:
-        keys = F.array(*(F.lit(p) for p in _key_positions(label)))
-        verified = verified | ((F.col("label") == label) & (F.size(F.array_except(keys, F.col("matched"))) == 0))
-        total = F.when(F.col("label") == label, lengths[label]).otherwise(total)
-    return (matched.where(verified).groupBy("row_id")
-            .agg(F.collect_set("label").alias("found_labels"), F.max(F.size("matched") / total).alias("share")))
+        F.lit(word), F.array(*(F.struct(F.lit(template).alias("template"), F.lit(position).alias("at"))
+                               for template, position in entries)))))
+    votes = (with_hits.select("row_id", "hits", present.alias("present")).where(F.size("present") > 0)
+             .select("row_id", "present", F.explode("hits").alias("hit"))
+             .select("row_id", "present", "hit", F.explode(postings[F.col("hit.word")]).alias("entry"))
+             .where(F.array_contains("present", F.col("entry.template")))
+             .select("row_id", "entry.template", "entry.at", (F.col("hit.position") - F.col("entry.at")).alias("shift")))
+    matched = votes.groupBy("row_id", "template", "shift").agg(F.collect_set("at").alias("matched"))
+    lengths = [sum(template == x for entries in index.values() for x, _ in entries) for template in range(len(TEMPLATES))]
+
+    def of_template(values: list[Column]) -> Column:
+        return F.get(F.array(*values), F.col("template"))
+
+    key_places = of_template([F.array(*map(F.lit, words)) for words in keys])
+    return (matched.where(F.size(F.array_except(key_places, "matched")) == 0)
+            .groupBy("row_id")
+            .agg(F.collect_set(of_template([F.lit(label) for label, _, _ in TEMPLATES])).alias("found_labels"),
+                 F.max(F.size("matched") / of_template([F.lit(n) for n in lengths])).alias("share")))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
