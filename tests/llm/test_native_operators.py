@@ -74,6 +74,25 @@ def test_notices_are_found_by_alignment(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_license_texts_are_found_without_their_titles(spark):
+    texts = {
+        """Permission is hereby granted, free of charge, to any person obtaining a copy
+        # of this software and associated documentation files (the "Software"), to deal""": "mit",
+        '''"License" shall mean the terms and conditions for use, reproduction,
+        and distribution as defined by Sections 1 through 9 of this document.''': "apache",
+        "You may obtain a copy of the License at\n * http://www.apache.org/licenses/LICENSE-2.0": "apache",
+        "1. Redistributions of source code must retain the above copyright\n   notice, this list of conditions": "bsd",
+        "a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "The licenses for most software are designed to take away your\nfreedom to share and change it.": "gpl",
+        "If a copy of the MPL was not distributed with this\n// file, You can obtain one at": "mpl",
+        "Permission was granted to a person who paid a charge for a copy of the software": "",
+        "a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_notices_of_frequent_words_are_found_among_rare_ones(spark):
     others = ("subject mozilla terms mit released purpose software distribute modify copy permission public general gnu "
               "nc cc permitted modification redistribution version apache").replace(" ", " x ")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from vulnspark.llm.text import bind, read_table, saved
 
-# (label, notice, key phrase), as published with the licences.
+# (label, notice, key phrase), as published with the licences: one-line notices, the headers
+# meant for source files, and passages of the licences' own texts, which may stand without a title.
 TEMPLATES = [
     ("apache", "licensed under the apache license version 2 0", "apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
@@ -26,15 +27,40 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("gpl", "licensed under the gnu general public license", "general public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose",
-     "distribute this software"),
+     "distribute this software for any purpose"),
     ("mit", "released under the mit license", "mit license"),
     ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at "
+               "http www apache org licenses license 2 0 unless required by applicable law or agreed to in writing "
+               "software distributed under the license is distributed on an as is basis",
+     "www apache org licenses license"),
+    ("apache", "license shall mean the terms and conditions for use reproduction and distribution as defined by "
+               "sections 1 through 9 of this document", "as defined by sections 1 through 9 of this document"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the "
+            "following disclaimer", "redistributions of source code must retain the above copyright notice"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial 4 0 international"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 3 0 unported license",
+     "creative commons attribution noncommercial 3 0 unported"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+            "the free software foundation", "redistribute it and or modify it under the terms of the gnu"),
+    ("gpl", "the licenses for most software are designed to take away your freedom to share and change it",
+     "designed to take away your freedom to share and change"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction including without limitation "
+            "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+     "hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at",
+     "copy of the mpl was not distributed with this file"),
+    ("mpl", "each individual or legal entity that creates contributes to the creation of or owns covered software",
+     "contributes to the creation of or owns covered software"),
 ]
 # Phrases that always give their label, wherever they stand.
 BASE_PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 # Words too common in any text to point to a licence; the index leaves them out.
-COMMON_WORDS = {"a", "and", "any", "are", "by", "for", "in", "is", "of", "or", "the", "this", "to", "under", "use",
-                "with", "without", "0", "2", "4"}
+COMMON_WORDS = {"a", "an", "and", "any", "are", "as", "at", "by", "can", "each", "for", "if", "in", "is", "it", "most",
+                "not", "of", "on", "one", "or", "that", "the", "this", "to", "under", "use", "was", "with", "without",
+                "you", "your", "0", "1", "2", "3", "4", "9"}
 # Anything but digits, letters and characters beyond ASCII separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
