@@ -21,8 +21,8 @@ from vulnspark.session import shared_root
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return keep_good_documents(docs)
+    """Documents that pass the quality rules, without their host's boilerplate lines; n_chars follows the text."""
+    return keep_good_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,18 @@ def test_documents_made_of_host_boilerplate_are_rejected(spark):
     assert kept == {*range(60), *range(200, 240), 300}
 
 
+def test_kept_documents_lose_their_host_boilerplate(spark):
+    own = [" ".join(f"w{d}x{i}" for i in range(60)) for d in range(40)]
+    rows = [(d, f"Home | About\n{own[d]}\n\nAll  rights reserved.", "a.example") for d in range(40)]
+    rows += [rows[0], (100, f"{own[0]}\nall rights reserved.", "b.example")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = sorted([(d, f"{own[d]}\n") for d in [0, *range(40)]] + [(100, rows[-1][1])])
+    assert sorted((r["doc_id"], r["text"]) for r in quality.keep_good_documents(docs).collect()) == expected
+    verdicts = quality.quality_verdicts(docs).collect()
+    assert sorted((r["doc_id"], r["kept_text"]) for r in verdicts) == expected
+    assert {r["kept_share"] for r in verdicts} == {60 / 66, 1.0}
+
+
 def test_quality_keeps_columns_and_bears_empty_tables(docs, no_docs):
     assert quality.keep_good_documents(docs).columns == docs.columns
     assert quality.quality_verdicts(no_docs).count() == 0

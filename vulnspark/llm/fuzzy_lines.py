@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.llm.hashing import window_hashes
 from vulnspark.llm.similar_sets import shingle_signatures, similar_components
-from vulnspark.llm.text import WORD, read_table, saved
+from vulnspark.llm.text import WORD, read_table, saved, without_lines
 
 SHINGLE_CHARS = 8
 PERCENT = 80
@@ -63,10 +63,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: in
                        & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == dropped["cut_hash"]), "left")
     cut = dropped["cut"]
     all_lines = F.split(docs["text"], "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), cut)
-    text = F.when(cut.isNull(), docs["text"]).otherwise(
-        F.array_join(F.element_at(F.transform(F.array(all_lines), lambda x: F.transform(kept, lambda i: F.get(x, i))), 1),
-                     "\n"))
+    text = without_lines(docs["text"], cut)
     columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*columns, F.coalesce(F.size(all_lines), F.lit(0)).cast("long").alias("n_lines"),
                          F.when(cut.isNull(), 0).otherwise(F.size(cut)).cast("long").alias("n_dropped"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.session import saved
 
-__all__ = ["WHITE_SPACE", "WORD", "bind", "read_table", "saved", "words_of"]
+__all__ = ["WHITE_SPACE", "WORD", "bind", "read_table", "saved", "without_lines", "words_of"]
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,3 +37,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
+
+
+def without_lines(text: Column, cut: Column) -> Column:
+    """``text`` without the lines whose numbers, from 0 on, are in ``cut``; a null ``cut`` takes none away."""
+    lines = F.split(text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+    return F.when(cut.isNull(), text).otherwise(
+        F.array_join(bind(lines, lambda x: F.transform(kept, lambda i: F.get(x, i))), "\n"))
