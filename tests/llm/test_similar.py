@@ -97,6 +97,22 @@ def test_similar_lines_keep_their_first(spark, no_docs):
     assert fuzzy_lines.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_need_no_spaces_and_few_words(spark):
+    japanese = "この文書の無断複写および転載は法律で固く禁じられています"
+    rows = [(1, f"All rights reserved.\n{japanese}\nNext page\na b c d e"), (2, f"{japanese}\nNext page\na b c d e"),
+            (3, f"All rights reserved.\n{' ' * 30}\nown"), (4, f"{' ' * 30}\nown")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: rows[0][1], 2: "Next page", 3: f"{' ' * 30}\nown", 4: rows[3][1]}
+
+
+def test_joined_shingles_match_those_of_each_line():
+    lines = ["The quick brown fox", "exactly8", "İstanbul'da 日本語 text", "the quick brown fox, the quick brown fox"]
+    hashes, starts = fuzzy_lines.joined_shingles(lines)
+    for line, own in zip(lines, np.split(hashes, starts[1:])):
+        assert (np.unique(own) == fuzzy_lines.char_shingles(line)).all()
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((12, 16))

@@ -2,24 +2,30 @@
 
 Lines are compared by the Jaccard similarity of their character shingles.  Similar
 lines form components, and each component keeps the line that comes first.  Lines
-of fewer than five words stay: short ones repeat in clean text too.
+of fewer than 20 characters stay unless they have five words: short ones repeat
+in clean text too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnspark.llm.hashing import window_hashes
-from vulnspark.llm.similar_sets import shingle_signatures, similar_components
-from vulnspark.llm.text import WORD, read_table, saved, without_lines
+from vulnspark.llm.hashing import band_keys, minhash, window_hashes
+from vulnspark.llm.similar_sets import similar_components
+from vulnspark.llm.text import WHITE_SPACE, WORD, read_table, saved, without_lines
 
 SHINGLE_CHARS = 8
 PERCENT = 80
-LEAST_WORDS = 5
+LEAST_CHARS, LEAST_WORDS = 20, 5
 # Two lines share at least two of these bands with probability 0.98 at the least similarity, above 0.999 from 0.9 on.
 BANDS, BAND_ROWS = 12, 4
+# Shingles hashed at once; their hashes then stay in the processor's cache.
+BATCH_CHARS = 100_000
 
 
 def char_shingles(text: str) -> np.ndarray:
@@ -28,17 +34,50 @@ def char_shingles(text: str) -> np.ndarray:
     return np.unique(window_hashes(chars, min(SHINGLE_CHARS, len(chars)))) if len(chars) else chars
 
 
-def document_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Lines of at least ``least_words`` words: doc_id, text_hash, line_no, id (hash of the line) and text."""
+def joined_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of all lines in one array, repeats included, and where those of each line begin.
+
+    A line shorter than a shingle is filled up with line feeds, which no line has.
+    """
+    lowered = [text.lower().ljust(SHINGLE_CHARS, "\n") for text in texts]
+    ends = np.cumsum([len(text) for text in lowered])
+    hashes = window_hashes(np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4").astype(np.uint64), SHINGLE_CHARS)
+    inside = np.ones(len(hashes), bool)
+    inside[(ends[:-1, None] - np.arange(1, SHINGLE_CHARS)).ravel()] = False
+    return hashes[inside], np.append(0, ends[:-1] - (SHINGLE_CHARS - 1) * np.arange(1, len(ends)))
+
+
+def line_signatures(lines: DataFrame) -> DataFrame:
+    """The id and band keys of ``lines`` (id, text); repeats that stand close together give one row."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = batch.drop_duplicates("id")
+            parts = own["text"].str.len().cumsum() // BATCH_CHARS
+            for _, part in own.groupby(parts):
+                hashes, starts = joined_shingles(part["text"].tolist())
+                keys = band_keys(minhash(hashes, starts, BANDS * BAND_ROWS), BANDS)
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "keys": list(keys)})
+
+    return lines.select("id", "text").mapInPandas(sign, "id long, keys array<long>")
+
+
+def document_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Lines long enough to compare: doc_id, text_hash, line_no, id (hash of the line) and text.
+
+    They have ``least_chars`` characters between the outer white space, or ``least_words`` words.
+    """
     several = rf"(?:{WORD}[\x20\x09-\x0D]+){{{least_words - 1}}}{WORD}"
+    inner = F.regexp_replace("text", rf"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
     text = F.coalesce(docs["text"], F.lit(""))
     return (docs.select(docs["doc_id"], F.xxhash64(text).alias("text_hash"),
                         F.posexplode(F.split(text, "\n")).alias("line_no", "text"))
-            .where(F.col("text").rlike(several))
+            .where(F.col("text").rlike(several) | (F.char_length(inner) >= least_chars))
             .select("doc_id", "text_hash", "line_no", F.xxhash64("text").alias("id"), "text"))
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, least_chars: int = LEAST_CHARS,
+                        least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with the first line of each component of similar lines, and columns n_lines and n_dropped.
 
     First means the smallest doc_id, a missing one before all, then the smallest
@@ -46,10 +85,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: in
     left.  A null text stays null.  Rows that repeat doc_id and text are one
     document and keep the same lines.
     """
-    lines = document_lines(docs, least_words)
+    lines = document_lines(docs, least_chars, least_words)
     texts = lines.select("id", "text")
-    signatures = shingle_signatures(texts, char_shingles, BANDS, BAND_ROWS)
-    components = similar_components(texts, signatures, char_shingles, percent, repeated_ids=True)
+    components = similar_components(texts, line_signatures(texts), char_shingles, percent, repeated_ids=True)
 
     place = ["doc_id", "text_hash", "line_no"]
     parts = saved(lines.select(*place, "id").join(components, F.col("id") == F.col("node"), "left")

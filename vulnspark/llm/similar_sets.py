@@ -141,7 +141,7 @@ def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callab
                        percent: int = 80, repeated_ids: bool = False) -> DataFrame:
     """Components (node, component) of texts (id, text) linked by 100 * shared >= percent * united shingles.
 
-    ``signatures`` comes from ``shingle_signatures``.  Texts without links do not
+    ``signatures`` has the id and band keys of each text (see ``shingle_signatures``).  Texts without links do not
     appear.  With ``repeated_ids``, rows of one id hold the same text.
     """
     in_bucket = Window.partitionBy("key")
