@@ -106,6 +106,19 @@ def test_repeated_lines_need_no_spaces_and_few_words(spark):
     assert got == {1: rows[0][1], 2: "Next page", 3: f"{' ' * 30}\nown", 4: rows[3][1]}
 
 
+def test_lines_at_the_least_similarity_share_two_bands():
+    """Of pairs with 80% of their shingles in common, at most one in 500 may miss each other."""
+    rng = np.random.default_rng(11)
+    n, missed = 4000, 0
+    for _ in range(n):
+        shingles = rng.integers(0, 1 << 63, 90).astype(np.uint64) * np.uint64(2)
+        signs = hashing.minhash(np.concatenate([shingles[:81], shingles[9:]]), np.array([0, 81]),
+                                fuzzy_lines.BANDS * fuzzy_lines.BAND_ROWS)
+        keys = hashing.band_keys(signs, fuzzy_lines.BANDS)
+        missed += (keys[0] == keys[1]).sum() < 2
+    assert missed <= n / 500
+
+
 def test_joined_shingles_match_those_of_each_line():
     lines = ["The quick brown fox", "exactly8", "İstanbul'da 日本語 text", "the quick brown fox, the quick brown fox"]
     hashes, starts = fuzzy_lines.joined_shingles(lines)

@@ -22,8 +22,8 @@ from vulnspark.llm.text import WHITE_SPACE, WORD, read_table, saved, without_lin
 SHINGLE_CHARS = 8
 PERCENT = 80
 LEAST_CHARS, LEAST_WORDS = 20, 5
-# Two lines share at least two of these bands with probability 0.98 at the least similarity, above 0.999 from 0.9 on.
-BANDS, BAND_ROWS = 12, 4
+# Two lines share at least two of these bands with probability 0.9996 at the least similarity.
+BANDS, BAND_ROWS = 20, 4
 # Shingles hashed at once; their hashes then stay in the processor's cache.
 BATCH_CHARS = 100_000
 
