@@ -86,6 +86,28 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class RewrittenTable:
+    """A working table that a loop replaces round by round; only its newest version stays on disk.
+
+    Each version may read the one before it, which is removed once its successor
+    is complete.  A lost executor then costs one round at most.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_output_dir(spark, label)
+        self._version = 0
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version, remove the last one and return what was written."""
+        self._version += 1
+        path = f"{self._folder}/{self._version}"
+        df.write.parquet(path)
+        old = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._version - 1}")
+        old.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_within(df: DataFrame, rows_bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a known upper bound on its rows is small."""
     return F.broadcast(df) if rows_bound <= max_rows else df
