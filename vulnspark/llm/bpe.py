@@ -52,6 +52,7 @@ class ByteBpe:
         ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in self.specials}
         self.width = np.zeros(1 + max(*ranks.values(), *(t["id"] for t in spec["added_tokens"])), np.int64)
+        self.tokens = {i: token for token, i in ranks.items()}
         for token, i in ranks.items():
             self.width[i] = len(token)
         for t in spec["added_tokens"]:
@@ -89,6 +90,10 @@ class ByteBpe:
         if any(special in text for special in self.specials):
             self._exact = self._exact or Tokenizer.from_file(self._path)
             return np.array(self._exact.encode(text, add_special_tokens=False).ids, np.int32)
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> np.ndarray:
+        """The ids of ``text``, in which the strings of special tokens are ordinary text."""
         start, *pieces = text.split(" ")
         if len(self._pieces) > CACHED_PIECES:
             self._forget()
