@@ -25,3 +25,9 @@ def unpack_values(cell: Column) -> Column:
 def pack(values: Column) -> Column:
     """Join an array with the list separator; NULL or empty gives blank."""
     return F.coalesce(F.array_join(values, LIST_SEP), F.lit(""))
+
+
+def capped_list(values: Column, most: int = 50) -> Column:
+    """``pack`` with at most ``most`` values, followed by a marker with the number of those left out."""
+    marker = F.concat(F.lit(OVERFLOW_PREFIX), (F.size(values) - most).cast("string"), F.lit(")"))
+    return F.when(F.size(values) > most, pack(F.concat(F.slice(values, 1, most), F.array(marker)))).otherwise(pack(values))

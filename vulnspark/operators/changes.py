@@ -88,9 +88,17 @@ def passing_batches(batches: DataFrame, cursor: str | None) -> DataFrame:
     return batches.where(F.col("fetch_time").isNull() | (F.col("fetch_time") > F.lit(cursor)))
 
 
-def changes_since(batches: DataFrame, cursor: str | None) -> DataFrame:
-    """Distinct IDs changed after the cursor, with the link of their last item."""
+def changes_since(batches: DataFrame, cursor: str | None, seen: DataFrame | None = None) -> DataFrame:
+    """Distinct IDs changed after the cursor, with the link of their last item.
+
+    Items whose ID and feed time also stand in the batches ``seen`` are left out.
+    """
     items = scan_change_feed(passing_batches(batches, cursor))
+    if seen is not None:
+        old = (scan_change_feed(passing_batches(seen, cursor))
+               .select(F.col("cve_id").alias("seen_id"), F.col("fetch_time").alias("seen_time")).distinct())
+        items = items.join(old, (F.col("cve_id") == F.col("seen_id"))
+                           & F.col("fetch_time").eqNullSafe(F.col("seen_time")), "left_anti")
     order = F.struct("landed_at", "feed_file", "batch_pos", "list_order", "item_pos")
     return (items.groupBy("cve_id")
             .agg(F.max_by("github_link", order).alias("github_link"),

@@ -283,14 +283,14 @@ def derive(documents: DataFrame, step: str) -> DataFrame:
     return add(prepare(documents.select("cve_id", "body"))).select("cve_id", *columns)
 
 
-def flatten_documents(documents: DataFrame, max_desc_chars: int = 0) -> DataFrame:
+def flatten_documents(documents: DataFrame, max_desc_chars: int = 0, keep: tuple[str, ...] = ("cve_id",)) -> DataFrame:
     """Parse each document once and derive every record column from it.
 
-    Input needs ``cve_id`` and ``body``; output has ``cve_id`` and the record
+    Input needs ``body`` and the columns ``keep``; output has these and the record
     columns (without the KEV pair, which comes from the catalog join).
     ``max_desc_chars`` optionally caps the description (0: no cap).
     """
-    df = prepare(documents.select("cve_id", "body"))
+    df = prepare(documents.select(*keep, "body"))
     for name, (add, _) in STEPS.items():
         df = add_description(df, max_desc_chars) if name == "description" else add(df)
-    return df.select("cve_id", *RECORD_COLUMNS)
+    return df.select(*keep, *RECORD_COLUMNS)

@@ -4,7 +4,8 @@ Storage below an output root.  Every folder is written once and never
 changed; the ledger row appended last is the commit point, so readers follow
 the ledger and never see a half-written run:
 
-    runs/<run>-<attempt>/table/id_year=<y>/   typed catalog, by ID year
+    runs/<run>-<attempt>/table/id_year=<y>/   typed catalog parts this run wrote, by ID year
+    runs/<run>-<attempt>/typed_manifest/      where each part of the typed catalog is
     runs/<run>-<attempt>/published/           the all-text table parts this run wrote
     runs/<run>-<attempt>/table_manifest/      where each ID-year part of the text table is
     runs/<run>-<attempt>/shards/shard=<b>/    exported CSV of the shards written
@@ -17,7 +18,11 @@ the ledger and never see a half-written run:
     changesets/run=<run>/<attempt>/           a refresh's change set, reused on rerun
     ledger/                                   one row per committed run
 
-A refresh rewrites only the ID-year parts of the text table and the shards
+The typed catalog begins with a rebuild, and every refresh after it updates it and
+derives the text rows from it.  A catalog that was taken over as text has only its
+text table until then.
+
+A refresh rewrites only the ID-year parts of the tables and the shards
 it touched; the manifests point untouched parts and shards at their existing
 files, and a part or shard left empty drops out of its manifest.  No file of
 an earlier run or attempt is changed or removed.
@@ -39,9 +44,9 @@ from vulnspark.operators import changes, documents, flatten, kev, layout
 from vulnspark.operators.ordering import top_k
 from vulnspark.plans.records import published_documents
 from vulnspark.plans.refresh import CHANGE_LOG_MAX_ROWS, DEFAULT_RUN_UTC, RefreshPlan
-from vulnspark.session import list_dirs, new_output_dir, path_exists, run_concurrently
+from vulnspark.session import broadcast_if_small, list_dirs, new_output_dir, path_exists, run_concurrently
 from vulnspark.sources import kev as kev_source
-from vulnspark.sources.landing import Landing
+from vulnspark.sources.landing import Landing, as_landing
 from vulnspark.sources.records import scan_records
 from vulnspark.sources.shards import write_shard_files
 
@@ -52,7 +57,8 @@ LEDGER_SCHEMA = StructType([
     StructField("total_rows", LongType()), StructField("suppressed", BooleanType()),
     StructField("cursor_fetch_time", StringType()), StructField("kev_catalog_version", StringType()),
     StructField("band_uppers", ArrayType(IntegerType())), StructField("location", StringType()),
-    StructField("epoch", LongType()),
+    StructField("epoch", LongType()), StructField("unresolved", LongType()),
+    StructField("table_rows", LongType()),
 ])
 
 REBUILD_COLUMNS = ["cve_id", "id_year", "shard"] + flatten.CATALOG_COLUMNS[1:]
@@ -84,7 +90,7 @@ class Store:
     def ledger(self) -> DataFrame | None:
         if not path_exists(self.spark, self.ledger_path):
             return None
-        return self.spark.read.parquet(self.ledger_path)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
     def last_run(self) -> dict | None:
         ledger = self.ledger()
@@ -186,6 +192,65 @@ def current_published(spark: SparkSession, store: "Store", fallback: DataFrame)
     return read_table(spark, manifest, fallback.schema)
 
 
+# --- the typed table, stored in the same parts -------------------------------------
+
+def write_typed_parts(rows: DataFrame, run_dir: str) -> DataFrame:
+    """Write typed rows by ID year; return a manifest entry for each part."""
+    base = join_path(run_dir, "table")
+    rows.write.partitionBy("id_year").parquet(base)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(base)
+    part = F.col("id_year").cast("string")
+    return (written.groupBy(part.alias(PART)).agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("location", F.concat(F.lit(base + "/id_year="), F.col(PART))))
+
+
+def read_typed_table(manifest: DataFrame) -> DataFrame:
+    """The typed catalog made of the part folders a manifest lists."""
+    spark = manifest.sparkSession
+    stored = StructType([f for f in _typed_schema(spark) if f.name != "id_year"])
+    locations = [r["location"] for r in manifest.select("location").collect()]
+    rows = spark.read.schema(stored).parquet(*locations) if locations else spark.createDataFrame([], stored)
+    # The folder name holds the year, which the ID gives as well.
+    return rows.withColumn("id_year", id_year(F.col("cve_id"))).select(*REBUILD_COLUMNS)
+
+
+def _typed_schema(spark: SparkSession) -> StructType:
+    empty = spark.createDataFrame([], "cve_id string, body string")
+    return catalog_columns(flatten.flatten_documents(empty).withColumns(
+        {"cisa_kev": F.lit(False), "kev_date_added": F.lit(None).cast("date")})).schema
+
+
+def merge_typed_parts(manifest: DataFrame, run_dir: str, classified: DataFrame, rows: DataFrame,
+                      patches: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Apply a run's changes to the typed table, rewriting only the ID years they touch.
+
+    Changed IDs take all values of their new row, patched ones just the two KEV
+    columns, and removed ones vanish.  Writes the new manifest and returns the
+    rewritten parts and their names.
+    """
+    ids = classified.select("cve_id").unionByName(patches.select("cve_id"))
+    touched = [r[PART] for r in ids.select(_part_of_id().alias(PART)).distinct().collect()]
+    old = read_typed_table(manifest.where(F.col(PART).isin(touched)))
+    patched = patches.select("cve_id", F.lit(True).alias("patched"), F.col("cisa_kev").alias("new_kev"),
+                             F.col("kev_date_added").alias("new_date"))
+    kept = (old.join(broadcast_if_small(classified.select("cve_id").distinct()), "cve_id", "left_anti")
+            .join(broadcast_if_small(patched), "cve_id", "left")
+            .withColumn("cisa_kev", F.when(F.col("patched"), F.col("new_kev")).otherwise(F.col("cisa_kev")))
+            .withColumn("kev_date_added", F.when(F.col("patched"), F.col("new_date")).otherwise(F.col("kev_date_added"))))
+    fresh = catalog_columns(rows.join(classified.where(F.col("change_type") != changes.REMOVED).select("cve_id"),
+                                      "cve_id", "left_semi"))
+    written = write_typed_parts(kept.select(*REBUILD_COLUMNS).unionByName(fresh), run_dir)
+    new_manifest = written.unionByName(manifest.where(~F.col(PART).isin(touched)).select(PART, "rows", "location"))
+    new_manifest.write.parquet(join_path(run_dir, "typed_manifest"))
+    saved_manifest = manifest.sparkSession.read.parquet(join_path(run_dir, "typed_manifest"))
+    return read_typed_table(saved_manifest.where(F.col(PART).isin(touched))), touched
+
+
+def current_catalog(store: "Store") -> DataFrame:
+    """The typed catalog as the last committed run left it."""
+    return read_typed_table(store.committed("typed_manifest"))
+
+
 def merge_into_parts(spark: SparkSession, store: "Store", run_dir: str, base: DataFrame,
                      log: DataFrame, classified: DataFrame, new_rows: DataFrame,
                      patches: DataFrame) -> DataFrame:
@@ -217,31 +282,38 @@ def total_after(last: dict | None, table: DataFrame, by_type: dict[str, int]) ->
 
 # --- full rebuild -------------------------------------------------------------
 
-def rebuild_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+def catalog_columns(rows: DataFrame) -> DataFrame:
+    """Typed catalog rows with their ID year and band; IDs without an integer year give no row."""
+    return (rows.withColumn("id_year", id_year(F.col("cve_id")))
+            .withColumn("shard", band_of_id(F.col("cve_id")))
+            .where(F.col("id_year").isNotNull())
+            .select(*REBUILD_COLUMNS))
+
+
+def rebuild_rows(spark: SparkSession, source: str | Landing) -> DataFrame:
     """The whole catalog from every landed record, with ID year and band.
 
     IDs without an integer year are set aside and give no row.
     """
-    landing = Landing(spark, landing_dir)
-    flat = flatten.flatten_documents(published_documents(spark, landing_dir))
+    landing = as_landing(spark, source)
+    flat = flatten.flatten_documents(published_documents(spark, landing))
     catalog, bound = kev_source.latest_snapshot_sized(landing.kev_entries())
-    enriched = kev.enrich_kev(flat, catalog, bound)
-    return (enriched.withColumn("id_year", id_year(F.col("cve_id")))
-            .withColumn("shard", band_of_id(F.col("cve_id")))
-            .where(F.col("id_year").isNotNull())
-            .select(*REBUILD_COLUMNS))
+    return catalog_columns(kev.enrich_kev(flat, catalog, bound))
 
 
-def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
-                     run_utc: str = DEFAULT_RUN_UTC) -> dict:
+def run_full_rebuild(spark: SparkSession, source: str | Landing, out_dir: str,
+                     run_utc: str = DEFAULT_RUN_UTC, cursor: str | None = None) -> dict:
     """Rebuild everything from the landed records and commit it as one run.
 
     The typed table is written first; the quarantine, the catalog snapshot,
     the export and its statistics are independent and are written as
-    concurrent jobs; the ledger row is appended last.
+    concurrent jobs; the ledger row is appended last.  The feed cursor moves to the
+    newest feed time, or to ``cursor`` where it is given.  Changed IDs whose record
+    has not landed yet stay to be retried, also those that the last run left.
     """
-    landing = Landing(spark, landing_dir)
+    landing = as_landing(spark, source)
     store = Store(spark, out_dir)
+    last = store.last_run()
     run_id = store.next_run_id()
     run_dir = store.new_attempt(run_id)
     version, _ = kev_source.latest_version_and_size(landing.kev_entries())
@@ -250,8 +322,8 @@ def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
     # year is written as a few large files sorted by ID rather than one small
     # file per task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rebuild_rows(spark, landing_dir).repartitionByRange(parts, "id_year", "cve_id")
-     .write.partitionBy("id_year").parquet(join_path(run_dir, "table")))
+    write_typed_parts(rebuild_rows(spark, landing).repartitionByRange(parts, "id_year", "cve_id"),
+                      run_dir).write.parquet(join_path(run_dir, "typed_manifest"))
     table = spark.read.parquet(join_path(run_dir, "table"))
 
     def quarantine() -> dict:
@@ -271,15 +343,19 @@ def run_full_rebuild(spark: SparkSession, landing_dir: str, out_dir: str,
                          lambda: layout.shard_stats(published).write.parquet(join_path(run_dir, "shard_stats")))
         return published.count()
 
-    def cursor() -> str | None:
-        times = landing.feed_batches().select(F.nullif("fetch_time", F.lit("")).alias("t"))
-        return times.agg(F.max("t").alias("t")).first()["t"]
+    state = {} if last is None else {"cursor": last["cursor_fetch_time"]}
+    feed = RefreshPlan(spark, landing, run_utc, retry_ids=store.previous("retry"), materialize=False, **state)
+
+    def retries() -> int:
+        feed.unresolved.write.parquet(join_path(run_dir, "retry"))
+        return spark.read.parquet(join_path(run_dir, "retry")).count()
 
-    quarantined, _, total, new_cursor = run_concurrently(quarantine, catalog_snapshot, export, cursor)
+    quarantined, _, total, unresolved, newest = run_concurrently(
+        quarantine, catalog_snapshot, export, retries, lambda: feed.new_cursor)
     store.commit({
         "run_id": run_id, "run_utc": _instant(run_utc), "run_mode": changes.FULL,
         "added": total, "updated": 0, "removed": 0, "total_rows": total, "suppressed": False,
-        "cursor_fetch_time": new_cursor, "kev_catalog_version": version,
+        "unresolved": unresolved, "table_rows": total, "cursor_fetch_time": cursor or newest, "kev_catalog_version": version,
         "band_uppers": list(DEFAULT_BAND_UPPERS), "location": run_dir})
     return {"run_id": run_id, "location": run_dir, "rows": total, "quarantined": quarantined}
 
@@ -305,7 +381,7 @@ def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPla
         if path_exists(spark, join_path(base, attempt, "done", "_SUCCESS")):
             return join_path(base, attempt)
     folder = join_path(base, uuid.uuid4().hex[:12])
-    changed_rows = plan.new_rows.join(plan.classified.select("cve_id"), "cve_id", "left_semi")
+    changed_rows = plan.resolved_rows.join(plan.classified.select("cve_id"), "cve_id", "left_semi")
     run_concurrently(lambda: plan.log.write.parquet(join_path(folder, "log")),
                      lambda: changed_rows.write.parquet(join_path(folder, "rows")),
                      lambda: plan.patches.write.parquet(join_path(folder, "patches")),
@@ -317,7 +393,7 @@ def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPla
     return folder
 
 
-def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
+def run_incremental_refresh(spark: SparkSession, source: str | Landing, out_dir: str,
                             run_utc: str = DEFAULT_RUN_UTC,
                             max_log_rows: int = CHANGE_LOG_MAX_ROWS, mode: str | None = None) -> dict:
     """Apply feed and catalog changes to the published table and commit the run.
@@ -326,7 +402,7 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     cursor; ``mode`` ("full" or "delta") decides instead where it is given.  IDs
     left unresolved by the last committed run are retried.
     """
-    landing = Landing(spark, landing_dir)
+    landing = as_landing(spark, source)
     store = Store(spark, out_dir)
     last = store.last_run()
     # The store's own ledger, once it has one, holds the cursor and catalog of
@@ -335,26 +411,41 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
     table = current_published(spark, store, landing.published_rows())
     mode = mode or changes.feed_coverage(landing.feed_batches(), ledger, table).first()["mode"]
     if mode == changes.FULL:
-        return run_full_rebuild(spark, landing_dir, out_dir, run_utc)
+        return run_full_rebuild(spark, landing, out_dir, run_utc)
 
-    floor = landing.run_ledger().agg(F.max("run_id").alias("m")).first()["m"] or 0
-    run_id = store.next_run_id(int(floor))
-    retry = store.previous("retry")
     state = {} if last is None else {"cursor": last["cursor_fetch_time"],
                                      "previous_version": last["kev_catalog_version"]}
-    plan = RefreshPlan(spark, landing_dir, run_utc, retry_ids=retry, published=table, materialize=True,
-                       **state)
+    plan = RefreshPlan(spark, landing, run_utc, retry_ids=store.previous("retry"), published=table, **state)
+    return apply_refresh(store, plan, max_log_rows)
+
+
+def apply_refresh(store: Store, plan: RefreshPlan, max_log_rows: int = CHANGE_LOG_MAX_ROWS) -> dict:
+    """Write all results of a planned refresh as one run and commit it."""
+    spark, landing, last = store.spark, plan.landing, store.last_run()
+    floor = landing.run_ledger().agg(F.max("run_id").alias("m")).first()["m"] or 0
+    run_id = store.next_run_id(int(floor))
+    table = plan.published
     plan.prepare()
 
     folder = _change_set(spark, store, run_id, plan)
     covered = spark.read.parquet(join_path(folder, "done")).first()
     log = spark.read.parquet(join_path(folder, "log"))
     patches = spark.read.parquet(join_path(folder, "patches"))
-    new_rows = spark.read.parquet(join_path(folder, "rows"))
+    changed_rows = spark.read.parquet(join_path(folder, "rows"))
     classified = log.join(patches.select("shard", "cve_id"), ["shard", "cve_id"], "left_anti")
 
     run_dir = store.new_attempt(run_id)
-    merged = merge_into_parts(spark, store, run_dir, table, log, classified, new_rows, patches)
+    typed_manifest = store.previous("typed_manifest")
+    if typed_manifest is None:
+        new_rows = layout.export_text(changed_rows).withColumn("shard", band_of_id(F.col("cve_id")))
+        merged = merge_into_parts(spark, store, run_dir, table, log, classified, new_rows, patches)
+    else:
+        rewritten, parts = merge_typed_parts(typed_manifest, run_dir, classified, changed_rows, patches)
+        text = layout.export_text(rewritten).withColumn("shard", band_of_id(F.col("cve_id")))
+        write_table_parts(text, run_dir).unionByName(
+            store.committed("table_manifest").where(~F.col(PART).isin(parts)).select(PART, "rows", "location")
+        ).write.parquet(join_path(run_dir, "table_manifest"))
+        merged = read_table(spark, spark.read.parquet(join_path(run_dir, "table_manifest")), text.schema)
     previous_manifest = store.previous("shard_manifest")
 
     def export() -> list[str]:
@@ -382,10 +473,13 @@ def run_incremental_refresh(spark: SparkSession, landing_dir: str, out_dir: str,
 
     by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
     total = total_after(last, table, by_type)
+    unresolved = spark.read.parquet(join_path(folder, "retry")).count()
+    table_rows = spark.read.parquet(join_path(run_dir, "table_manifest")).agg(F.sum("rows")).first()[0] or 0
     store.commit({
-        "run_id": run_id, "run_utc": _instant(run_utc), "run_mode": changes.DELTA,
+        "run_id": run_id, "run_utc": _instant(plan.run_utc), "run_mode": changes.DELTA,
         "added": by_type.get(changes.ADDED, 0), "updated": by_type.get(changes.UPDATED, 0),
         "removed": by_type.get(changes.REMOVED, 0), "total_rows": total, "suppressed": suppressed,
+        "unresolved": unresolved, "table_rows": table_rows,
         "cursor_fetch_time": covered["cursor"], "kev_catalog_version": covered["catalog"],
         "band_uppers": list(DEFAULT_BAND_UPPERS), "location": run_dir})
     return {"run_id": run_id, "location": run_dir, "change_set": folder,
@@ -404,6 +498,59 @@ def refreshed_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("cve_id", "change_type", "date_updated", "shard", "run_utc"))
 
 
+# --- a table kept through its life, and runs that were missed -----------------------------
+
+def maintained_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the typed catalog as of the last run, refresh it once, and return it.
+
+    The build sees the records that had landed by the ledger's cursor, and the
+    catalog of known-exploited records that the last run used.
+    """
+    last = changes.latest_run(Landing(spark, base_dir).run_ledger())
+    before = Landing(spark, base_dir, changes.cursor_instant(last["cursor_fetch_time"]),
+                     F.col("catalog_version") == F.lit(last["kev_catalog_version"]))
+    store = Store(spark, new_output_dir(spark, "maintained"))
+    run_full_rebuild(spark, before, store.root, cursor=last["cursor_fetch_time"])
+    run_incremental_refresh(spark, base_dir, store.root, mode=changes.DELTA)
+    return current_catalog(store)
+
+
+# Missed daily runs that the landing allows to replay.
+FIRST_MISSED, MISSED_RUNS = "2026-06-25T07:00:00+00:00", 11
+
+
+def run_catch_up(spark: SparkSession, landing_dir: str, out_dir: str, first: str = FIRST_MISSED,
+                 runs: int = MISSED_RUNS) -> Store:
+    """Replay ``runs`` missed daily refreshes from ``first`` on, each seeing only what had landed by its time.
+
+    A change is due in the first run that sees it, or later while its record is
+    missing.  Runs that the store has committed are not repeated, so a stopped
+    catch-up goes on where it ended.
+    """
+    whole, store = Landing(spark, landing_dir), Store(spark, out_dir)
+    start = changes.latest_run(whole.run_ledger())
+    times = [_instant(first) + dt.timedelta(days=day) for day in range(runs)]
+    last = store.last_run()
+    # Spark returns timestamps in the machine's own zone.
+    done = 0 if last is None else sum(time <= last["run_utc"].astimezone(dt.timezone.utc) for time in times)
+    for day in range(done, runs):
+        landing = Landing(spark, landing_dir, times[day], F.col("catalog_version") <= f"{times[day]:%Y.%m.%d}")
+        last = store.last_run()
+        apply_refresh(store, RefreshPlan(
+            spark, landing, times[day].isoformat(), retry_ids=store.previous("retry"),
+            published=current_published(spark, store, whole.published_rows()), cursor=start["cursor_fetch_time"],
+            previous_version=(last or start)["kev_catalog_version"],
+            seen=Landing(spark, landing_dir, times[day - 1]).feed_batches() if day else None))
+    return store
+
+
+def caught_up_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catch up in a fresh output folder and return one row per run."""
+    ledger = run_catch_up(spark, base_dir, new_output_dir(spark, "catch-up")).ledger()
+    return ledger.select(F.to_date("run_utc").alias("run_date"), F.col("kev_catalog_version").alias("catalog_version"),
+                         "added", "updated", "removed", "unresolved", "table_rows")
+
+
 # --- lazily computed refresh reports ------------------------------------------------
 
 def touched_shard_report(spark: SparkSession, base_dir: str) -> DataFrame:

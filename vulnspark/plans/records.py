@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnspark.functions.ids import id_year
-from vulnspark.operators import documents, flatten, kev
+from vulnspark.operators import documents, flatten, history, kev
 from vulnspark.sources import kev as kev_source
-from vulnspark.sources.landing import Landing
+from vulnspark.sources.landing import Landing, as_landing
 from vulnspark.sources.records import scan_records
 
 
-def scanned_record_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def scanned_record_files(spark: SparkSession, base_dir: str | Landing) -> DataFrame:
     """Every record file of the landed tree with its ID, state and validity."""
-    return scan_records(Landing(spark, base_dir).records())
+    return scan_records(as_landing(spark, base_dir).records())
 
 
 def quarantined_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def quarantined_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.quarantine_reasons(scanned_record_files(spark, base_dir))
 
 
-def current_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_documents(spark: SparkSession, base_dir: str | Landing) -> DataFrame:
     """One current document per record ID (with its body)."""
     return documents.dedupe_by_id(scanned_record_files(spark, base_dir))
 
@@ -36,7 +36,7 @@ def current_document_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_documents(spark, base_dir).drop("body")
 
 
-def published_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+def published_documents(spark: SparkSession, base_dir: str | Landing) -> DataFrame:
     """Current documents in state PUBLISHED (with their body)."""
     return documents.filter_published(current_documents(spark, base_dir))
 
@@ -110,3 +110,8 @@ def published_counts_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current published records per ID year, the NULL year included."""
     ids = published_documents(spark, base_dir).select(id_year(F.col("cve_id")).alias("id_year"))
     return ids.groupBy("id_year").agg(F.count(F.lit(1)).alias("records"))
+
+
+def record_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full history of every record: one row per period in which its content stayed the same."""
+    return history.record_history(scanned_record_files(spark, base_dir))

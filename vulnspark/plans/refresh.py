@@ -21,7 +21,7 @@ from vulnspark.operators import changes, flatten, kev
 from vulnspark.operators.layout import export_text
 from vulnspark.operators.ordering import with_position
 from vulnspark.sources import kev as kev_source
-from vulnspark.sources.landing import Landing
+from vulnspark.sources.landing import Landing, as_landing
 from vulnspark.sources.records import scan_records
 from vulnspark.session import run_concurrently
 
@@ -37,19 +37,21 @@ class RefreshPlan:
 
     _UNSET = object()
 
-    def __init__(self, spark: SparkSession, base_dir: str, run_utc: str = DEFAULT_RUN_UTC,
+    def __init__(self, spark: SparkSession, base_dir: str | Landing, run_utc: str = DEFAULT_RUN_UTC,
                  retry_ids: DataFrame | None = None, batches: DataFrame | None = None,
                  published: DataFrame | None = None, cursor=_UNSET, previous_version=_UNSET,
-                 resolve_after=_UNSET, materialize: bool = True):
+                 resolve_after=_UNSET, materialize: bool = True, seen: DataFrame | None = None):
         """A refresh of the landing in ``base_dir``.
 
         ``batches``, ``published``, ``cursor`` and ``previous_version`` replace
         the landing's feed rows, table, ledger cursor and ledger catalog, as a
         streaming micro-batch does; ``resolve_after`` is the instant after which
-        re-fetched records count (by default the cursor).
+        re-fetched records count (by default the cursor).  ``seen`` are feed rows
+        whose items earlier runs have handled.
         """
         self.spark = spark
-        self.landing = Landing(spark, base_dir)
+        self.landing = as_landing(spark, base_dir)
+        self._seen = seen
         self.run_utc = run_utc
         self.retry_ids = retry_ids
         self._batches = batches
@@ -132,7 +134,7 @@ class RefreshPlan:
     @cached_property
     def changed(self) -> DataFrame:
         """Distinct changed IDs since the cursor, plus IDs left to retry."""
-        changed = changes.changes_since(self.batches, self.cursor)
+        changed = changes.changes_since(self.batches, self.cursor, self._seen)
         if self.retry_ids is not None:
             retry = (self.retry_ids.select("cve_id", F.lit(None).cast("string").alias("github_link"),
                                            "last_fetch_time")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from vulnspark.functions.text import null_to_blank
+from vulnspark.functions.text import iso_date, null_to_blank
 
 
 def scan_kev_catalog(entries: DataFrame) -> DataFrame:
@@ -72,6 +72,12 @@ def latest_snapshot_sized(entries: DataFrame) -> tuple[DataFrame, int]:
     return snapshot(entries, version), size
 
 
+def due_dates(entries: DataFrame, version: str | None) -> DataFrame:
+    """The remediation due date of each ID in one snapshot; of repeated entries the last counts."""
+    kept = entries.where(F.col("cve_id").isNotNull() & (F.col("cve_id") != "") & (F.col("catalog_version") == F.lit(version)))
+    return kept.groupBy("cve_id").agg(iso_date(F.max_by("due_date", "entry_pos")).alias("due_date"))
+
+
 # One catalog file: snapshot header and its entries, in the upstream spelling.
 _CATALOG_FILE = StructType([
     StructField("catalogVersion", StringType()), StructField("dateReleased", StringType()),
