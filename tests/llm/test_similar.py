@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vulnspark.llm import fixity, fuzzy_lines, hashing, near_documents, substrings, vectors
+from vulnspark.llm import fixity, fuzzy_lines, hashing, near_documents, similar_sets, substrings, vectors
 
 
 def components(nodes, links):
@@ -84,6 +84,43 @@ def test_members_link_without_their_pivot(spark):
     assert {r["component_id"] for r in near_documents.near_duplicates(docs).collect()} == {1}
 
 
+def _variants(rng, items, n, most):
+    """Copies of ``items`` in which random ones are replaced, so that many pairs are close to the limit."""
+    for i in range(n):
+        copy = list(items)
+        for at in rng.integers(0, len(items), rng.integers(0, most)):
+            copy[at] = f"{chr(97 + i % 26)}{i}"
+        yield copy
+
+
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Links of near copies, most of them not with their pivot, against all pairs; shelves are small for the test."""
+    monkeypatch.setattr(similar_sets, "SHELF_TEXTS", 15)
+    rng = np.random.default_rng(8)
+    texts = [" ".join(v) for group in range(4) for v in _variants(rng, [f"g{group}w{k}" for k in range(150)], 70, 8)]
+    texts += texts[:30]
+    sets = [set(near_documents.word_shingles()(t).tolist()) for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = components(range(len(texts)), links)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in near_documents.near_duplicates(docs).collect()}
+    assert got == expected and 4 < len(set(expected.values())) < 250
+
+    lines = [" ".join(v) for v in _variants(rng, [f"word{k}" for k in range(12)], 150, 3)]
+    sets = [set(fuzzy_lines.char_shingles(t).tolist()) for t in lines]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    first = components(range(len(lines)), links)
+    kept = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in kept.where("n_dropped = 0").collect()} == set(first.values())
+
+
+def test_rows_of_one_document_share_their_links(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (9, b), (7, c), (None, c)], "doc_id long, text string")
+    got = [(r["doc_id"], r["component_id"]) for r in near_documents.near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted([(3, 3), (5, 3), (5, 3), (9, 3), (7, 7), (None, None)], key=str)
+
+
 def test_similar_lines_keep_their_first(spark, no_docs):
     line = "the quick brown fox jumps over the lazy dog near the old river bank every single morning"
     rows = [(3, f"{line}!\nshort line\nown words of document number three here", "a", 5), (1, f"short line\n{line}", "b", 6),

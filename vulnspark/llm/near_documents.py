@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from vulnspark.llm.hashing import WordHashes, window_hashes
 from vulnspark.llm.similar_sets import shingle_signatures, similar_components
 from vulnspark.llm.text import read_table, saved
+from vulnspark.operators.components import connected_components
+from vulnspark.session import broadcast_if_small
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -45,9 +47,22 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     keyed = texts.withColumn("id", F.coalesce("id", F.lit(-(1 << 63))))
     signatures = saved(shingle_signatures(keyed, word_shingles(), BANDS, BAND_ROWS)
                        .withColumn("id", F.when(F.col("id") != -(1 << 63), F.col("id"))), "document-signatures")
-    components = similar_components(texts.where("id is not null"), signatures, word_shingles(), percent)
-    return (signatures.join(components, F.col("id") == F.col("node"), "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    # Texts with equal shingles are compared once, so a large group of copies is one text.
+    firsts = saved(signatures.where("id is not null and n_shingles > 0").groupBy("digest")
+                   .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")), "distinct-texts")
+    copied = firsts.where("n > 1").select("digest", "first")
+    named = signatures.join(broadcast_if_small(copied), "digest", "left").withColumn("first", F.coalesce("first", "id"))
+    named = saved(named.select("id", "n_shingles", "keys", "first"), "named-signatures")
+    components = similar_components(texts.where("id is not null"), named.where("id = first"), word_shingles(), percent)
+    # An id with several texts joins what each of them belongs to.
+    several = (named.where("id is not null").groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("b"))
+               .where("a <> b").select("id"))
+    same_id = saved(named.join(several, "id").select(F.col("id").alias("a"), F.col("first").alias("b")), "repeated-ids")
+    if not same_id.isEmpty():
+        components = connected_components(
+            components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(same_id))
+    return (named.join(components, F.col("first") == F.col("node"), "left")
+            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "first").alias("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -8,12 +8,12 @@
    R-tree.  Two sets share at most the sum of the smaller coordinates, so pairs of
    boxes, then pairs of points, that cannot reach the similarity are skipped, and
    the others are verified on the sets themselves.
-4. Texts of one bucket that are still in different components afterwards were
-   never compared with each other, only with their pivot.  A second pass brings
-   those together that share several buckets, as similar texts do; texts with one
-   passage in common mostly share a single one.
+4. Afterwards most members of a bucket are in one component.  Each of the others
+   may still be similar to a member other than the pivot.  In a second pass, the
+   members of the component stay on one shelf each, and the few others visit all
+   of its shelves.
 
-Links leave a shelf as one edge per text, and components are found by Spark.
+Links leave a shelf as one edge per component, and components are found by Spark.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +33,11 @@ from vulnspark.session import broadcast_if_small
 
 GROUPS = 64
 LEAF_POINTS = 16
-LEAST_SHARED_BANDS = 2
 SHELF_TEXTS = 300
 
 
 def shingle_signatures(texts: DataFrame, shingles: Callable[[str], np.ndarray], bands: int, rows: int) -> DataFrame:
-    """Per row of ``texts`` (id, text): id, n_shingles and one key per band (none for an empty set)."""
+    """Per row of ``texts`` (id, text): id, n_shingles, one key per band (none for an empty set) and the set's digest."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -52,32 +52,23 @@ def shingle_signatures(texts: DataFrame, shingles: Callable[[str], np.ndarray],
                     found = band_keys(minhash(np.concatenate([sets[i] for i in full]), starts, bands * rows), bands)
                     for i, row in zip(full, found):
                         keys[i] = row
-                yield pd.DataFrame({"id": own["id"], "n_shingles": sizes, "keys": keys})
+                yield pd.DataFrame({"id": own["id"], "n_shingles": sizes, "keys": keys,
+                                    "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]})
 
-    return texts.select("id", "text").mapInPandas(sign, "id long, n_shingles long, keys array<long>")
+    return texts.select("id", "text").mapInPandas(sign, "id long, n_shingles long, keys array<long>, digest binary")
 
 
-class _Roots(dict):
-    """Union-find over ids."""
+def link_similar(sets: list[np.ndarray], percent: int, parts: np.ndarray) -> np.ndarray:
+    """Give sorted ``sets`` with 100 * shared >= percent * united the same part; returns the least of joined ``parts``.
 
-    def find(self, x: int) -> int:
-        while self.setdefault(x, x) != x:
-            self[x] = self[self[x]]
-            x = self[x]
-        return x
-
-    def join(self, a: int, b: int) -> None:
-        a, b = self.find(a), self.find(b)
-        self[max(a, b)] = min(a, b)
-
-
-def similar_pairs(sets: list[np.ndarray], percent: int, skip: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
-    """Index pairs of sorted ``sets`` with 100 * shared >= percent * united; pairs that ``skip`` names are left out."""
-    sizes = np.array([len(s) for s in sets])
+    Sets that are in one part already are not compared.
+    """
+    parts, sizes = parts.copy(), np.array([len(s) for s in sets])
     points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets])
     order = np.lexsort([*points.T[:4], sizes])
+    order = order[sizes[order] > 0]
     leaves = [order[i:i + LEAF_POINTS] for i in range(0, len(order), LEAF_POINTS)]
-    corners = np.stack([points[leaf].max(0) for leaf in leaves])
+    corners = np.array([points[leaf].max(0) for leaf in leaves])
     least = np.array([sizes[leaf].min() for leaf in leaves])
 
     def reachable(most_shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
@@ -87,52 +78,68 @@ def similar_pairs(sets: list[np.ndarray], percent: int, skip: Callable[[int, int
         near = reachable(np.minimum(corners[n], corners[n:]).sum(1), least[n] + least[n:])
         others = np.concatenate([leaves[n + k] for k in np.flatnonzero(near)])
         for a in leaf:
-            bound = np.minimum(points[a], points[others]).sum(1)
-            for b in others[reachable(bound, sizes[a] + sizes[others])]:
-                if a != b and sizes[a] and sizes[b] and not skip(a, b):
-                    shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    if reachable(shared, sizes[a] + sizes[b]):
-                        yield a, b
+            rivals = others[parts[others] != parts[a]]
+            rivals = rivals[reachable(np.minimum(points[a], points[rivals]).sum(1), sizes[a] + sizes[rivals])]
+            if len(rivals):
+                theirs = np.concatenate([sets[b] for b in rivals])
+                at = np.minimum(np.searchsorted(sets[a], theirs), sizes[a] - 1)
+                shared = np.add.reduceat(sets[a][at] == theirs, np.cumsum(sizes[rivals]) - sizes[rivals], dtype=np.int64)
+                joined = np.append(parts[rivals[reachable(shared, sizes[a] + sizes[rivals])]], parts[a])
+                if len(joined) > 1:
+                    parts[np.isin(parts, joined)] = joined.min()
+    return parts
 
 
 def _pivot_shelves(pairs: DataFrame) -> DataFrame:
-    """Shelves on which every ``y`` meets its pivot ``x``; a pivot with many partners stands on several."""
+    """id and shelf such that every ``y`` meets its pivot ``x``; a pivot with many partners stands on several."""
     per_x = pairs.groupBy("x").agg(F.ceil(F.count("y") / SHELF_TEXTS).alias("chunks"))
     shelves = 1 + pairs.count() // SHELF_TEXTS
     chunk = F.pmod(F.xxhash64("y"), F.col("chunks"))
-    return pairs.join(per_x, "x").select("x", "y", F.pmod(F.xxhash64("x", chunk), F.lit(shelves)).alias("shelf"))
+    met = pairs.join(per_x, "x").select("x", "y", F.pmod(F.xxhash64("x", chunk), F.lit(shelves)).alias("shelf"))
+    return met.select("shelf", F.col("y").alias("id")).unionByName(met.select("shelf", F.col("x").alias("id"))).distinct()
 
 
-def _block_shelves(pairs: DataFrame) -> DataFrame:
-    """Shelves on which all pairs meet when many of them join the same texts.
+def _visiting_shelves(members: DataFrame) -> DataFrame:
+    """id, part and shelf for the second pass over the ``members`` (key, id, part) of buckets with several parts.
 
-    Texts that pairs connect form a group.  Large groups are cut into blocks, and
-    a shelf has two of them, so a text is copied once per block and not once per pair.
+    Buckets whose largest part is the same form a group.  The texts of that part, the
+    hosts, are dealt to blocks, and so are all others, the guests.  A shelf has one
+    block of each, and guests also meet guests.  While the guests fit in one block,
+    each host stands on one shelf.
     """
-    groups = saved(connected_components(pairs.select(F.col("x").alias("a"), F.col("y").alias("b"))), "similar-groups")
-    blocks = groups.groupBy("component").agg(F.ceil(2 * F.count("node") / SHELF_TEXTS).alias("blocks"))
-    shelves = 1 + groups.count() // SHELF_TEXTS
-    x, y = (F.pmod(F.xxhash64(c), F.col("blocks")) for c in ("x", "y"))
-    return (pairs.join(groups, F.col("x") == F.col("node")).join(blocks, "component")
-            .select("x", "y", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(shelves)))
-                    .otherwise(F.xxhash64("component", F.least(x, y), F.greatest(x, y))).alias("shelf")))
-
-
-def _compare(texts: DataFrame, met: DataFrame, shingles: Callable[[str], np.ndarray], percent: int,
+    largest = (members.groupBy("key", "part").count().groupBy("key")
+               .agg(F.max_by("part", F.struct("count", "part")).alias("host_part")))
+    groups = saved(members.join(largest, "key").select("host_part", "id", "part").distinct()
+                   .withColumn("hosts", F.col("part") == F.col("host_part")), "similar-groups")
+    blocks = groups.groupBy("host_part").agg(F.ceil(F.count_if("hosts") / SHELF_TEXTS).alias("host_blocks"),
+                                             F.ceil(F.count_if(~F.col("hosts")) / SHELF_TEXTS).alias("guest_blocks"))
+    placed = groups.join(blocks, "host_part").withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.when(F.col("hosts"), F.col("host_blocks")).otherwise(F.col("guest_blocks"))))
+    with_hosts = placed.select("id", "part", "host_part", "block", "hosts", F.explode(F.sequence(
+        F.lit(0), F.when(F.col("hosts"), F.col("guest_blocks")).otherwise(F.col("host_blocks")) - 1)).alias("other"))
+    host, guest = (F.when(F.col("hosts") == own, F.col("block")).otherwise(F.col("other")) for own in (True, False))
+    shelves = with_hosts.select("id", "part", F.xxhash64("host_part", host, guest).alias("shelf"))
+    # With one block of guests, they have all met next to the first hosts.
+    among_guests = (placed.where(~F.col("hosts") & (F.col("guest_blocks") > 1))
+                    .select("id", "part", "host_part", "block", F.explode(F.sequence(F.lit(0), F.col("guest_blocks") - 1)).alias("other"))
+                    .select("id", "part", F.xxhash64("host_part", F.lit(-1), F.least("block", "other"), F.greatest("block", "other"))
+                            .alias("shelf")))
+    return shelves.unionByName(among_guests)
+
+
+def _compare(texts: DataFrame, routes: DataFrame, shingles: Callable[[str], np.ndarray], percent: int,
              repeated_ids: bool) -> DataFrame:
-    """Edges (a, b) that link the similar texts of each shelf; ``met`` has pairs (x, y) and their shelf."""
-    routes = met.select(F.explode(F.array("x", "y")).alias("route_id"), "shelf").distinct()
-    routed = (texts.join(broadcast_if_small(saved(routes, "similar-routes"), 1_000_000), F.col("id") == F.col("route_id"))
-              .select("id", "text", "shelf"))
+    """Edges (a, b) between the parts of similar texts on each shelf; ``routes`` has id, part and shelf."""
+    routes = saved(routes.select(F.col("id").alias("route_id"), "part", "shelf"), "similar-routes")
+    routed = (texts.join(broadcast_if_small(routes, 1_000_000), F.col("id") == F.col("route_id"))
+              .select("id", "text", "part", "shelf"))
     if repeated_ids:
-        routed = routed.groupBy("id", "shelf").agg(F.min("text").alias("text"))
+        routed = routed.groupBy("id", "part", "shelf").agg(F.min("text").alias("text"))
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, roots = frame["id"].tolist(), _Roots()
-        sets = [shingles(text) for text in frame["text"]]
-        for a, b in similar_pairs(sets, percent, lambda a, b: roots.find(ids[a]) == roots.find(ids[b])):
-            roots.join(ids[a], ids[b])
-        return pd.DataFrame([(a, roots.find(a)) for a in list(roots) if roots.find(a) != a], columns=["a", "b"])
+        before = frame["part"].to_numpy()
+        after = link_similar([shingles(text) for text in frame["text"]], percent, before)
+        return pd.DataFrame({"a": before, "b": after})[before != after].drop_duplicates()
 
     return saved(routed.groupBy("shelf").applyInPandas(link, "a long, b long"), "similar-links")
 
@@ -147,21 +154,16 @@ def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callab
     in_bucket = Window.partitionBy("key")
     members = saved(signatures.where("id is not null").select("id", F.explode("keys").alias("key"))
                     .withColumn("pivot", F.min("id").over(in_bucket)).withColumn("last", F.max("id").over(in_bucket))
-                    .where("pivot <> last and id <> pivot").select("key", "pivot", "id"), "similar-members")
-    first = saved(members.select(F.col("pivot").alias("x"), F.col("id").alias("y")).distinct(), "similar-pairs")
-    links = _compare(texts, _pivot_shelves(first), shingles, percent, repeated_ids)
+                    .where("pivot <> last").select("key", "pivot", "id"), "similar-members")
+    first = saved(members.where("id <> pivot").select(F.col("pivot").alias("x"), F.col("id").alias("y")).distinct(),
+                  "similar-pairs")
+    links = _compare(texts, _pivot_shelves(first).withColumn("part", F.col("id")), shingles, percent, repeated_ids)
     components = saved(connected_components(links), "similar-components")
 
-    labelled = (members.join(components, F.col("id") == F.col("node"), "left")
-                .select("key", "id", F.coalesce("component", "id").alias("part")).distinct())
+    labelled = saved(members.join(components, F.col("id") == F.col("node"), "left")
+                     .select("key", "id", F.coalesce("component", "id").alias("part")).distinct(), "similar-parts")
     mixed = labelled.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
-    open_members = saved(labelled.join(mixed, "key"), "similar-open")
-    others = open_members.select("key", F.col("id").alias("y"), F.col("part").alias("other"))
-    second = saved(open_members.withColumnRenamed("id", "x").join(others, "key").where("x < y and part <> other")
-                   .groupBy("x", "y").count().where(F.col("count") >= LEAST_SHARED_BANDS).drop("count"), "similar-pairs")
-    if second.isEmpty():
-        return components
-    more = _compare(texts, _block_shelves(second), shingles, percent, repeated_ids)
+    more = _compare(texts, _visiting_shelves(labelled.join(mixed, "key")), shingles, percent, repeated_ids)
     if more.isEmpty():
         return components
     return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
