@@ -25,6 +25,12 @@ def components(nodes, links):
     return label
 
 
+def char_shingles(text):
+    """The 8-character pieces of a line in lower case, as sorted hashes."""
+    chars = np.array([ord(c) for c in text.lower()], np.uint64)
+    return np.unique(hashing.window_hashes(chars, min(8, len(chars))))
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -107,7 +113,7 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
     assert got == expected and 4 < len(set(expected.values())) < 250
 
     lines = [" ".join(v) for v in _variants(rng, [f"word{k}" for k in range(12)], 150, 3)]
-    sets = [set(fuzzy_lines.char_shingles(t).tolist()) for t in lines]
+    sets = [set(char_shingles(t).tolist()) for t in lines]
     links = [(a, b) for a, b in combinations(range(len(lines)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     first = components(range(len(lines)), links)
     kept = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
@@ -160,7 +166,9 @@ def test_joined_shingles_match_those_of_each_line():
     lines = ["The quick brown fox", "exactly8", "İstanbul'da 日本語 text", "the quick brown fox, the quick brown fox"]
     hashes, starts = fuzzy_lines.joined_shingles(lines)
     for line, own in zip(lines, np.split(hashes, starts[1:])):
-        assert (np.unique(own) == fuzzy_lines.char_shingles(line)).all()
+        assert (np.unique(own) == char_shingles(line)).all()
+    for line, own in zip(lines * 2, fuzzy_lines.line_sets(lines * 2)):
+        assert (own == char_shingles(line)).all()
 
 
 def test_vectors_match_all_pairs(spark):

@@ -28,12 +28,6 @@ BANDS, BAND_ROWS = 20, 4
 BATCH_CHARS = 100_000
 
 
-def char_shingles(text: str) -> np.ndarray:
-    """Sorted hashes of the distinct 8-character shingles of a line in lower case."""
-    chars = np.frombuffer(text.lower().encode("utf-32-le"), "<u4").astype(np.uint64)
-    return np.unique(window_hashes(chars, min(SHINGLE_CHARS, len(chars)))) if len(chars) else chars
-
-
 def joined_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the shingles of all lines in one array, repeats included, and where those of each line begin.
 
@@ -47,6 +41,18 @@ def joined_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[inside], np.append(0, ends[:-1] - (SHINGLE_CHARS - 1) * np.arange(1, len(ends)))
 
 
+def line_sets(texts: list[str]) -> list[np.ndarray]:
+    """The sorted hashes of the distinct shingles of each line."""
+    sets: list[np.ndarray] = []
+    parts = np.cumsum([len(text) for text in texts]) // BATCH_CHARS
+    for own in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
+        hashes, starts = joined_shingles([texts[i] for i in own])
+        for line in np.split(hashes, starts[1:]):
+            line.sort()
+            sets.append(line[np.append(True, line[1:] != line[:-1])])
+    return sets
+
+
 def line_signatures(lines: DataFrame) -> DataFrame:
     """The id and band keys of ``lines`` (id, text); repeats that stand close together give one row."""
 
@@ -87,7 +93,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, least_chars: in
     """
     lines = document_lines(docs, least_chars, least_words)
     texts = lines.select("id", "text")
-    components = similar_components(texts, line_signatures(texts), char_shingles, percent, repeated_ids=True)
+    components = similar_components(texts, line_signatures(texts), line_sets, percent, repeated_ids=True)
 
     place = ["doc_id", "text_hash", "line_no"]
     parts = saved(lines.select(*place, "id").join(components, F.col("id") == F.col("node"), "left")

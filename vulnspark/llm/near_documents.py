@@ -53,7 +53,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     copied = firsts.where("n > 1").select("digest", "first")
     named = signatures.join(broadcast_if_small(copied), "digest", "left").withColumn("first", F.coalesce("first", "id"))
     named = saved(named.select("id", "n_shingles", "keys", "first"), "named-signatures")
-    components = similar_components(texts.where("id is not null"), named.where("id = first"), word_shingles(), percent)
+    shingles = word_shingles()
+    components = similar_components(texts.where("id is not null"), named.where("id = first"),
+                                    lambda several: [shingles(text) for text in several], percent)
     # An id with several texts joins what each of them belongs to.
     several = (named.where("id is not null").groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("b"))
                .where("a <> b").select("id"))

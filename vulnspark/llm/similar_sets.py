@@ -64,7 +64,7 @@ def link_similar(sets: list[np.ndarray], percent: int, parts: np.ndarray) -> np.
     Sets that are in one part already are not compared.
     """
     parts, sizes = parts.copy(), np.array([len(s) for s in sets])
-    points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets])
+    points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
     order = np.lexsort([*points.T[:4], sizes])
     order = order[sizes[order] > 0]
     leaves = [order[i:i + LEAF_POINTS] for i in range(0, len(order), LEAF_POINTS)]
@@ -77,9 +77,14 @@ def link_similar(sets: list[np.ndarray], percent: int, parts: np.ndarray) -> np.
     for n, leaf in enumerate(leaves):
         near = reachable(np.minimum(corners[n], corners[n:]).sum(1), least[n] + least[n:])
         others = np.concatenate([leaves[n + k] for k in np.flatnonzero(near)])
-        for a in leaf:
-            rivals = others[parts[others] != parts[a]]
-            rivals = rivals[reachable(np.minimum(points[a], points[rivals]).sum(1), sizes[a] + sizes[rivals])]
+        apart = parts[leaf][:, None] != parts[others]
+        if not apart.any():
+            continue
+        most_shared = np.minimum(points[leaf][:, None], points[others]).sum(2)
+        apart &= reachable(most_shared, sizes[leaf][:, None] + sizes[others])
+        for i in np.flatnonzero(apart.any(1)):
+            a = leaf[i]
+            rivals = others[apart[i] & (parts[others] != parts[a])]
             if len(rivals):
                 theirs = np.concatenate([sets[b] for b in rivals])
                 at = np.minimum(np.searchsorted(sets[a], theirs), sizes[a] - 1)
@@ -115,10 +120,13 @@ def _visiting_shelves(members: DataFrame) -> DataFrame:
                                              F.ceil(F.count_if(~F.col("hosts")) / SHELF_TEXTS).alias("guest_blocks"))
     placed = groups.join(blocks, "host_part").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.when(F.col("hosts"), F.col("host_blocks")).otherwise(F.col("guest_blocks"))))
-    with_hosts = placed.select("id", "part", "host_part", "block", "hosts", F.explode(F.sequence(
+    with_hosts = placed.select("id", "part", "host_part", "block", "hosts", "host_blocks", "guest_blocks", F.explode(F.sequence(
         F.lit(0), F.when(F.col("hosts"), F.col("guest_blocks")).otherwise(F.col("host_blocks")) - 1)).alias("other"))
     host, guest = (F.when(F.col("hosts") == own, F.col("block")).otherwise(F.col("other")) for own in (True, False))
-    shelves = with_hosts.select("id", "part", F.xxhash64("host_part", host, guest).alias("shelf"))
+    # Groups that need one shelf share it with others.
+    small = (F.col("host_blocks") == 1) & (F.col("guest_blocks") == 1)
+    shelves = with_hosts.select("id", "part", F.when(small, F.pmod(F.xxhash64("host_part"), F.lit(1 + groups.count() // SHELF_TEXTS)))
+                                .otherwise(F.xxhash64("host_part", host, guest)).alias("shelf")).distinct()
     # With one block of guests, they have all met next to the first hosts.
     among_guests = (placed.where(~F.col("hosts") & (F.col("guest_blocks") > 1))
                     .select("id", "part", "host_part", "block", F.explode(F.sequence(F.lit(0), F.col("guest_blocks") - 1)).alias("other"))
@@ -127,7 +135,7 @@ def _visiting_shelves(members: DataFrame) -> DataFrame:
     return shelves.unionByName(among_guests)
 
 
-def _compare(texts: DataFrame, routes: DataFrame, shingles: Callable[[str], np.ndarray], percent: int,
+def _compare(texts: DataFrame, routes: DataFrame, shingles: Callable[[list[str]], list[np.ndarray]], percent: int,
              repeated_ids: bool) -> DataFrame:
     """Edges (a, b) between the parts of similar texts on each shelf; ``routes`` has id, part and shelf."""
     routes = saved(routes.select(F.col("id").alias("route_id"), "part", "shelf"), "similar-routes")
@@ -138,17 +146,18 @@ def _compare(texts: DataFrame, routes: DataFrame, shingles: Callable[[str], np.n
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         before = frame["part"].to_numpy()
-        after = link_similar([shingles(text) for text in frame["text"]], percent, before)
+        after = link_similar(shingles(frame["text"].tolist()), percent, before)
         return pd.DataFrame({"a": before, "b": after})[before != after].drop_duplicates()
 
     return saved(routed.groupBy("shelf").applyInPandas(link, "a long, b long"), "similar-links")
 
 
-def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callable[[str], np.ndarray],
+def similar_components(texts: DataFrame, signatures: DataFrame, shingles: Callable[[list[str]], list[np.ndarray]],
                        percent: int = 80, repeated_ids: bool = False) -> DataFrame:
     """Components (node, component) of texts (id, text) linked by 100 * shared >= percent * united shingles.
 
-    ``signatures`` has the id and band keys of each text (see ``shingle_signatures``).  Texts without links do not
+    ``signatures`` has the id and band keys of each text (see ``shingle_signatures``), and ``shingles`` gives the sorted
+    set of each of several texts.  Texts without links do not
     appear.  With ``repeated_ids``, rows of one id hold the same text.
     """
     in_bucket = Window.partitionBy("key")
