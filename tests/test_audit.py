@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.lists import capped_list
 from vulnspark.operators.compare import compare_tables
 from vulnspark.plans import audit, jobs, records
+from vulnspark.session import saved
 from vulnspark.sources.landing import Landing
 
 
@@ -44,9 +45,28 @@ def test_typed_table_lives_through_a_refresh(spark, small_dir):
     rebuilt = records.catalog_rows(spark, small_dir).where("cve_id rlike '^CVE-[0-9]+-'")
     assert table.columns == jobs.REBUILD_COLUMNS
     assert table.count() == table.select("cve_id").distinct().count()
-    longest = F.max(F.size("cpes"))
-    assert table.agg(longest).first() == rebuilt.agg(longest).first()
-    assert table.agg(longest).first()[0] > 50
+    ids = {r.cve_id for r in rebuilt.select("cve_id").collect()}
+    assert {r.cve_id for r in table.select("cve_id").collect()} == ids
+
+
+def test_typed_changes_touch_only_their_rows(spark, odd_dir):
+    """Made-up changes to a table whose records have 55 CPEs each."""
+    cpes = F.sequence(F.lit(1), F.lit(55)).cast("array<string>")
+    rows = saved(jobs.catalog_columns(records.catalog_rows(spark, odd_dir).withColumn("cpes", cpes)), "typed-rows")
+    gone, patched, updated = (r.cve_id for r in rows.where("not cisa_kev").orderBy("cve_id").limit(3).collect())
+    first, second = (tempfile.mkdtemp(prefix="typed-") for _ in range(2))
+    manifest = saved(jobs.write_typed_parts(rows, first + "/run"), "typed-manifest")
+    jobs.merge_typed_parts(
+        manifest, second + "/run",
+        spark.createDataFrame([(gone, "removed"), (updated, "updated")], "cve_id string, change_type string"),
+        rows.where(F.col("cve_id") == updated).withColumn("title", F.lit("new")).drop("id_year", "shard"),
+        spark.createDataFrame([(patched, True, None)], "cve_id string, cisa_kev boolean, kev_date_added date"))
+    found = jobs.read_typed_table(spark.read.parquet(second + "/run/typed_manifest"))
+    expected = (rows.where(F.col("cve_id") != gone)
+                .withColumn("title", F.when(F.col("cve_id") == updated, "new").otherwise(F.col("title")))
+                .withColumn("cisa_kev", F.col("cisa_kev") | (F.col("cve_id") == patched))
+                .withColumn("kev_date_added", F.when(F.col("cve_id") != patched, F.col("kev_date_added"))))
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
 
 
 def test_catch_up_resumes_where_it_stopped(spark, odd_dir):
