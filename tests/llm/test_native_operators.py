@@ -114,6 +114,28 @@ def test_notices_of_frequent_words_are_found_among_rare_ones(spark):
         0: "bsd", **dict.fromkeys(range(1, 6), "")}
 
 
+def test_a_key_phrase_counts_only_as_a_whole(spark):
+    # Texts made up for the test: common words of a key phrase replaced, and licences of one family.
+    texts = {"source or binary forms": "", "cc or nc": "", "distribute that software as its purpose": "",
+             "forms": "", "under the GNU Lesser General Public License": "gpl,lgpl",
+             "the GNU Affero General Public License": "agpl,gpl",
+             "This is free and unencumbered software released into the public domain.": "public-domain"}
+    docs = spark.createDataFrame([*enumerate(texts), (0, "source or binary forms")], "doc_id long, text string")
+    rows = licenses.scan_licenses(docs).collect()
+    assert len(rows) == len(texts) + 1
+    assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(texts.values()))
+
+
+def test_callers_can_bring_their_own_notices(spark):
+    docs = spark.createDataFrame([(1, "Beer-ware: buy me a beer in return"), (2, "MIT License"), (3, "a beer, in return")],
+                                 "doc_id long, text string")
+    own = [("beerware", "you can buy me a beer in return", "a beer in return")]
+    rows = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan_licenses(docs, own).collect()}
+    assert rows == {1: ("beerware", 1.0), 2: ("mit", 0.5), 3: ("beerware", pytest.approx(2 / 4))}
+    with pytest.raises(ValueError):
+        licenses.scan_licenses(docs, [("none", "buy me a beer", "a wine")])
+
+
 def reshared_targets(sizes, limit=3):
     """Targets by sharing what is above the limits again and again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))

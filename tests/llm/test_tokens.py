@@ -7,6 +7,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vulnspark.llm import bpe, packing, sections
@@ -65,6 +67,24 @@ def test_pieces_hold_every_id_once_and_fill_sequences(docs, documents, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 6, 18, 92])
+def test_short_documents_pack_with_little_padding(spark, length):
+    n = 200_000 // length
+    pieces = spark.range(n).selectExpr("id as doc_id", "0L as start", f"{length}L as length", "id as ids_crc32",
+                                       f"{length}L as doc_tokens")
+    ends = [r["end"] for r in packing.pack_pieces(pieces).groupBy("sequence_id").agg(F.max(F.expr("offset + length")).alias("end")).collect()]
+    assert sum(ends) == n * length and max(ends) <= packing.WINDOW
+    # The last sequence may stay partly empty.
+    assert (len(ends) - 1) * packing.WINDOW <= 1.02 * n * length
+
+
+def test_rows_with_null_and_repeated_ids_are_packed_each(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (1, None)], "doc_id long, text string")
+    rows = packing.pack_documents(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["length"]) for r in rows) == [(0, 3), (0, 3), (1, 1), (1, 3), (1, 3)]
+    assert sorted(r["offset"] for r in rows) == [0, 3, 6, 9, 12]
+
+
 def test_plan_uses_every_piece_once_with_little_padding():
     rng = np.random.default_rng(1)
     counts = np.bincount(np.clip(rng.lognormal(3, 1, 100_000), 1, 64).astype(int), minlength=packing.CLASSES + 1)

@@ -1,15 +1,16 @@
 """Pack tokenized documents into training sequences of a fixed length.
 
 Documents longer than the window are cut at full windows, and what is left over
-at half a window, so that at least two pieces fit into a sequence.  Pieces then
-fall into length classes.  Shallow combinations of classes fill a window exactly;
-non-negative least squares finds how often to use each so that together they
-consume the histogram of lengths.  The counts are rounded down, and the pieces
-that remain are packed greedily, largest first.
-
-Only the histogram (one count per class) reaches the driver.  Pieces are numbered
-within their class by counts per bucket, so they find their sequence without any
-task that sees a whole class, even if a third of all pieces have one length.
+at half a window, so that at least two pieces fit into a sequence.  Short pieces
+of one length are tied into bundles of up to half a window, so that rounding a
+length up to its class costs little.  Shallow combinations of classes fill a window
+exactly; non-negative least squares finds how often to use each so that together
+they consume the histogram of bundles.  The counts are rounded down, and the
+bundles that remain are packed greedily, largest first.
+
+Only the histogram (one count per length) reaches the driver.  Pieces are numbered
+within their length by counts per bucket, so they find their sequence without any
+task that sees a whole length, even if a third of all pieces have the same.
 """
 
 from __future__ import annotations
@@ -136,42 +137,67 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[Counter, int]]:
     return plan
 
 
+def tie_bundles(histogram: dict[int, int], window: int, classes: int) -> tuple[list[tuple], np.ndarray]:
+    """Bundles of equally long pieces, and how many bundles each class has.
+
+    ``histogram`` has the number of pieces of each length.  An entry (length, low, high,
+    each, class, first) says that the pieces ranked [low, high) of a length are tied in
+    bundles of ``each``, which are the bundles from ``first`` on of their class.
+    """
+    unit, counts, bundles = window // classes, np.zeros(classes + 1, np.int64), []
+    for length, n in sorted(histogram.items()):
+        each = max(1, window // 2 // length)
+        whole = n - n % each
+        for low, high, size in ((0, whole, each), (whole, n, n % each)):
+            if low < high:
+                c = -(-length * size // unit)
+                bundles.append((length, low, high, size, c, int(counts[c])))
+                counts[c] += (high - low) // size
+    return bundles, counts
+
+
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, classes: int = CLASSES) -> DataFrame:
     """Add sequence_id and offset to every row of ``pieces`` (see ``token_pieces``)."""
-    spark, unit = pieces.sparkSession, window // classes
-    pieces = saved(pieces.withColumn("class", F.ceil(F.col("length") / unit).cast("int")), "token-pieces")
-    counts = np.zeros(classes + 1, np.int64)
-    for row in pieces.groupBy("class").count().collect():
-        counts[row["class"]] = row["count"]
-
-    # Ranks [low, high) of a class go to sequences from `first` on, `each` of them to one sequence.
-    intervals, used, first = [], Counter(), 0
+    spark, pieces = pieces.sparkSession, saved(pieces, "token-pieces")
+    histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    bundles, counts = tie_bundles(histogram, window, classes)
+
+    # Bundles [begin, end) of a class go to sequences from `sequence` on, `together` of them to one sequence.
+    intervals, used, sequence = [], Counter(), 0
     for combination, times in plan_sequences(counts):
-        for c, each in combination.items():
-            intervals.append((int(c), used[c], used[c] + each * times, first, int(each)))
-            used[c] += each * times
-        first += times
-    intervals = spark.createDataFrame(intervals, "class int, low long, high long, first long, each long")
-
-    buckets = 1 + int(counts.sum()) // PIECES_PER_BUCKET
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(buckets)))
-    before = Window.partitionBy("class").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (dealt.groupBy("class", "bucket").count()
-               .select("class", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
-    in_bucket = Window.partitionBy("class", "bucket").orderBy("doc_id", "start", "ids_crc32")
-    ranked = (dealt.withColumn("rank", F.row_number().over(in_bucket) - 1).join(offsets, ["class", "bucket"])
+        for c, together in combination.items():
+            intervals.append((int(c), used[c], used[c] + together * times, sequence, int(together)))
+            used[c] += together * times
+        sequence += times
+    intervals = spark.createDataFrame(intervals, "class int, begin long, end long, sequence long, together long")
+    bundles = spark.createDataFrame(bundles, "length long, low long, high long, each long, class int, first long")
+    buckets = spark.createDataFrame([(length, 1 + n // PIECES_PER_BUCKET) for length, n in histogram.items()],
+                                    "length long, buckets long")
+
+    # These tables are bounded by the window and the number of combinations, not by the data.
+    dealt = (pieces.join(F.broadcast(buckets), "length")
+             .withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.col("buckets"))))
+    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (dealt.groupBy("length", "bucket").count()
+               .select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
+    in_bucket = Window.partitionBy("length", "bucket").orderBy("doc_id", "start", "ids_crc32")
+    ranked = (dealt.withColumn("rank", F.row_number().over(in_bucket) - 1).join(offsets, ["length", "bucket"])
               .withColumn("rank", F.col("rank") + F.col("before")))
-    # The intervals are bounded by the number of combinations, not by the data.
-    placed = (ranked.join(F.broadcast(intervals), "class").where("rank >= low and rank < high")
-              .withColumn("sequence_id", F.expr("first + (rank - low) div each")))
-    in_sequence = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank", "class")
+    placed = (ranked.join(F.broadcast(bundles), "length").where("rank >= low and rank < high")
+              .withColumn("bundle", F.expr("first + (rank - low) div each"))
+              .join(F.broadcast(intervals), "class").where("bundle >= begin and bundle < end")
+              .withColumn("sequence_id", F.expr("sequence + (bundle - begin) div together")))
+    in_sequence = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank")
                    .rowsBetween(Window.unboundedPreceding, -1))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                          F.coalesce(F.sum("length").over(in_sequence), F.lit(0)).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize ``docs`` (doc_id, text), cut and pack them: one row per piece."""
+    """Tokenize ``docs`` (doc_id, text), cut and pack them: one row per piece.
+
+    Rows with a null or repeated doc_id are packed each for itself.
+    """
     return pack_pieces(token_pieces(docs, window, tokenizer), window)
 
 
