@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 from vulnspark.operators import changes
 from vulnspark.plans import jobs, records, refresh
@@ -112,3 +113,45 @@ def test_refresh_preview_is_the_head_of_the_classification(spark, small_dir):
 
     ids = sorted((r["cve_id"] for r in full.collect()), key=natural)
     assert [r["cve_id"] for r in preview] == ids[:5]
+
+
+def test_refreshes_keep_the_bounds_and_read_only_their_own_parts_for_statistics(spark, small_dir):
+    store = jobs.Store(spark, tempfile.mkdtemp(prefix="bounds-"))
+    jobs.run_full_rebuild(spark, small_dir, store.root, uppers=[2024, 2021, 2024], description_limit=40)
+    assert store.last_run()["band_uppers"] == [2021, 2024]
+    before = {r["_part"]: r["location"] for r in store.committed("table_manifest").collect()}
+    # A made-up part size shows whether the refresh takes it over or counts again.
+    false_sizes = store.committed("part_stats").withColumn("rows", F.lit(1000).cast("long")).collect()
+    schema = store.committed("part_stats").schema
+    spark.createDataFrame(false_sizes, schema).write.mode("overwrite").parquet(store.last_run()["location"] + "/part_stats")
+
+    landing = Landing(spark, small_dir)
+    start = changes.latest_run(landing.run_ledger())
+    jobs.apply_refresh(store, refresh.RefreshPlan(
+        spark, landing, published=jobs.current_published(spark, store, landing.published_rows()), uppers=[2021, 2024],
+        cursor=start["cursor_fetch_time"], previous_version=start["kev_catalog_version"]))
+    assert store.last_run()["band_uppers"] == [2021, 2024]
+    after = {r["_part"]: r["location"] for r in store.committed("table_manifest").collect()}
+    kept = {part for part in after if after[part] == before.get(part)}
+    sizes = {r["_part"]: r["rows"] for r in store.committed("part_stats").collect()}
+    assert kept and kept != set(after) and {part for part, rows in sizes.items() if rows == 1000} == kept
+    rows = jobs.current_catalog(store).select("id_year", "shard", F.length("description_en").alias("length")).collect()
+    assert max(r["length"] or 0 for r in rows) == 41
+    for r in rows:
+        assert r["shard"] == ("cve_2021_and_before" if r["id_year"] <= 2021 else
+                              "cve_2022_to_2024" if r["id_year"] <= 2024 else "cve_2025_to_now")
+    names = {os.path.basename(r["location"]) for r in store.committed("shard_manifest").collect()}
+    assert names == {"cve_2021_and_before.csv", "cve_2022_to_2024.csv", "cve_2025_to_now.csv"}
+
+
+def test_a_refresh_reports_what_it_wrote(spark, small_dir):
+    log = jobs.written_change_log(spark, small_dir).orderBy("position").collect()
+    expected = refresh.refresh_change_log(spark, small_dir)
+    assert sorted((r["cve_id"], r["change_type"], r["shard"]) for r in log) == _keys(expected, "cve_id", "change_type", "shard")
+    assert [r["position"] for r in log] == list(range(1, len(log) + 1))
+    row = jobs.refresh_ledger_row(spark, small_dir).collect()
+    assert len(row) == 1 and row[0]["added"] + row[0]["updated"] + row[0]["removed"] == len(log)
+    merged = refresh.RefreshPlan(spark, small_dir).merged.groupBy("shard").count()
+    sizes = {r["shard"]: r["count"] for r in merged.collect()}
+    touched = {r["shard"]: (r["rows"], r["deleted"]) for r in jobs.touched_shard_report(spark, small_dir).collect()}
+    assert touched == {shard: (sizes.get(shard, 0), shard not in sizes) for shard in {r["shard"] for r in log}}

@@ -15,10 +15,10 @@ from vulnspark.sources.shards import read_shard_files, scan_shards, write_shard_
 
 def _files(folder):
     out = {}
-    for path in glob.glob(os.path.join(folder, "shard=*", "*.txt")):
-        shard = os.path.basename(os.path.dirname(path)).split("=", 1)[1]
-        with open(path, "rb") as handle:
-            out[shard] = out.get(shard, b"") + handle.read()
+    for path in glob.glob(os.path.join(folder, "**"), recursive=True):
+        if os.path.isfile(path):
+            with open(path, "rb") as handle:
+                out[os.path.relpath(path, folder)] = handle.read()
     return out
 
 
@@ -34,8 +34,11 @@ def test_files_hold_the_records_and_read_back(spark, small_dir):
     records = write_shard_files(rows, out)
     expected = {}
     for r in records.orderBy("shard", "record_no").collect():
-        expected[r["shard"]] = expected.get(r["shard"], b"") + r["record"].encode("utf-8") + b"\n"
+        name = f"{r['shard']}.csv"
+        expected[name] = expected.get(name, b"") + r["record"].encode("utf-8") + b"\n"
+    # One file per shard, and nothing else but Spark's own marker.
     files = _files(out)
+    assert files.pop("_SUCCESS") == b""
     assert files == expected
     back = read_shard_files(spark, out)
     cols = ["shard"] + EXPORT_COLUMNS

@@ -8,12 +8,14 @@ driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnspark.functions.ids import band_of_id
+from vulnspark.functions.ids import DEFAULT_BAND_UPPERS, band_of_id
 from vulnspark.functions.text import blank_to_null, strict_date
 from vulnspark.operators.kev import well_formed
 from vulnspark.session import broadcast_if_small
@@ -163,7 +165,8 @@ def resolve_changed_records(changed: DataFrame, scanned: DataFrame,
                       F.col("g.state").alias("state"), F.col("g.body").alias("body"))
 
 
-def classify_changes(resolved: DataFrame, published: DataFrame, dates: DataFrame) -> DataFrame:
+def classify_changes(resolved: DataFrame, published: DataFrame, dates: DataFrame,
+                     uppers: Sequence[int] = DEFAULT_BAND_UPPERS) -> DataFrame:
     """Added, updated or removed, for each resolved ID against the published table.
 
     ``present`` means a published row with this ID in its own band shard;
@@ -171,7 +174,7 @@ def classify_changes(resolved: DataFrame, published: DataFrame, dates: DataFrame
     each resolved document (by cve_id).
     """
     ids = (resolved.where(F.col("status") == RESOLVED)
-           .select("cve_id", "state", band_of_id(F.col("cve_id")).alias("shard"))
+           .select("cve_id", "state", band_of_id(F.col("cve_id"), uppers).alias("shard"))
            .where(F.col("shard").isNotNull()))
     # The table is large and the change set small: only the table rows of
     # changed IDs are kept (against a size-checked broadcast of the IDs)
@@ -192,7 +195,7 @@ def classify_changes(resolved: DataFrame, published: DataFrame, dates: DataFrame
 
 
 def refresh_kev_flags(kev_diff: DataFrame, resolved: DataFrame, published: DataFrame,
-                      lookup: DataFrame) -> DataFrame:
+                      lookup: DataFrame, uppers: Sequence[int] = DEFAULT_BAND_UPPERS) -> DataFrame:
     """KEV-only patches: rows whose catalog entry changed but whose record did not refresh.
 
     Only well-formed IDs that have a published row in their band shard are
@@ -201,7 +204,7 @@ def refresh_kev_flags(kev_diff: DataFrame, resolved: DataFrame, published: DataF
     handled = resolved.where(F.col("status") == RESOLVED).select("cve_id")
     ids = (kev_diff.select("cve_id").where(well_formed(F.col("cve_id")))
            .join(handled, "cve_id", "left_anti")
-           .withColumn("shard", band_of_id(F.col("cve_id"))))
+           .withColumn("shard", band_of_id(F.col("cve_id"), uppers)))
     rows = published.select("cve_id", "shard", F.col("date_updated").alias("old_date_updated"))
     kept = (rows.join(broadcast_if_small(ids), ["cve_id", "shard"], "inner")
             .dropDuplicates(["cve_id", "shard"]))
@@ -258,15 +261,6 @@ def change_log(classified: DataFrame, patches: DataFrame, run_utc: str) -> DataF
             .withColumn("run_utc", F.lit(run_utc)))
 
 
-def touched_shards(log: DataFrame, merged: DataFrame) -> DataFrame:
-    """Per touched shard: rows left after the merge and whether it is now empty."""
-    touched = log.select("shard").distinct()
-    counts = merged.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
-    return (touched.join(counts, "shard", "left")
-            .select("shard", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-            .withColumn("deleted", F.col("rows") == 0))
-
-
 def passes_cursor(fetch_time: Column, cursor: str | None) -> Column:
     """True for an item newer than the cursor, or with no time."""
     if cursor is None:

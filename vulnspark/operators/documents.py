@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnspark.session import broadcast_if_small, saved
+
 INVALID_JSON = "invalid_json"
 MISSING_ID = "missing_id"
 ID_MISMATCH = "id_mismatch"
@@ -56,6 +58,36 @@ def dedupe_by_id(scanned: DataFrame) -> DataFrame:
                     F.col("w.body").alias("body")))
 
 
+def version_keys(scanned: DataFrame) -> DataFrame:
+    """The newest valid version of each ID without its document, and whether its state is ``contested``.
+
+    Several files can share a path and landing time.  Which of them is current depends
+    on their documents, but that matters here only if their states differ.
+    """
+    valid = scanned.where(F.col("valid") & F.col("cve_id").isNotNull())
+    files = valid.groupBy("cve_id", "landed_at", "file_path").agg(
+        F.max("state").alias("state"), F.count(F.lit(1)).alias("files"),
+        (F.coalesce(F.min("state") != F.max("state"), F.lit(False))
+         | F.count("state").between(1, F.count(F.lit(1)) - 1)).alias("contested"))
+    newest = F.max(F.struct("landed_at", "file_path", "state", "contested"))
+    return (files.groupBy("cve_id").agg(newest.alias("w"), F.sum("files").alias("versions"))
+            .select("cve_id", "w.file_path", "w.landed_at", "w.state", "versions", "w.contested"))
+
+
+def current_versions(scanned: DataFrame) -> DataFrame:
+    """What ``dedupe_by_id`` returns, without the documents, which are not shuffled either.
+
+    The documents of contested IDs are read again to choose among them.
+    """
+    keys = saved(version_keys(scanned), "document-versions")
+    contested = keys.where("contested").select("cve_id")
+    settled = keys.where("not contested").drop("contested")
+    if contested.isEmpty():
+        return settled
+    chosen = dedupe_by_id(scanned.join(broadcast_if_small(contested), "cve_id", "left_semi"))
+    return settled.unionByName(chosen.drop("body"))
+
+
 def filter_published(current: DataFrame) -> DataFrame:
     """Current documents whose state is exactly ``PUBLISHED``."""
     return current.where(F.col("state") == F.lit("PUBLISHED"))

@@ -95,26 +95,35 @@ def shard_records(rows: DataFrame) -> DataFrame:
     return headers.unionByName(data)
 
 
-def shard_stats(rows: DataFrame) -> DataFrame:
-    """Rows, file bytes and ID-year range per shard, plus a total row (NULL shard).
+def shard_sizes(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows, bytes of their records and ID-year range per shard and ``keys``.
 
-    Bytes are the UTF-8 length of every record plus its line feed, plus the
-    header line, computed without sorting or writing anything.
+    Bytes are the UTF-8 length of every record plus its line feed, computed
+    without sorting or writing anything.
     """
-    per_row = rows.select("shard",
-                          (F.octet_length(csv_record()) + 1).alias("bytes"),
+    per_row = rows.select("shard", *keys, (F.octet_length(csv_record()) + 1).alias("bytes"),
                           id_year(F.col("cve_id")).alias("year"))
-    per_shard = per_row.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.sum("bytes") + len(HEADER.encode("utf-8")) + 1).alias("bytes"),
+    return per_row.groupBy("shard", *keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes"),
         F.min("year").alias("year_min"), F.max("year").alias("year_max"))
-    total = per_shard.agg(
-        F.lit(None).cast("string").alias("shard"),
-        F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"),
-        F.min("year_min").alias("year_min"), F.max("year_max").alias("year_max"))
-    return per_shard.select("shard", "rows", F.col("bytes").cast("bigint"), "year_min", "year_max") \
-        .unionByName(total.select("shard", F.col("rows").cast("bigint"),
-                                  F.col("bytes").cast("bigint"), "year_min", "year_max"))
+
+
+def merge_sizes(sizes: DataFrame) -> DataFrame:
+    """Rows, file bytes and ID-year range per shard, plus a total row (NULL shard).
+
+    ``sizes`` are those of any parts of the shards; a file also has its header line.
+    """
+    merged = [F.sum("rows").cast("bigint").alias("rows"), F.sum("bytes").cast("bigint").alias("bytes"),
+              F.min("year_min").alias("year_min"), F.max("year_max").alias("year_max")]
+    per_shard = (sizes.groupBy("shard").agg(*merged)
+                 .withColumn("bytes", F.col("bytes") + len(HEADER.encode("utf-8")) + 1))
+    total = per_shard.agg(*merged).select(F.lit(None).cast("string").alias("shard"), "*")
+    return per_shard.unionByName(total)
+
+
+def shard_stats(rows: DataFrame) -> DataFrame:
+    """Rows, file bytes and ID-year range per shard, plus a total row (NULL shard)."""
+    return merge_sizes(shard_sizes(rows))
 
 
 def oversize_shards(stats: DataFrame, budget: int = SHARD_BYTE_BUDGET) -> DataFrame:

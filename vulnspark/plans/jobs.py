@@ -8,11 +8,12 @@ the ledger and never see a half-written run:
     runs/<run>-<attempt>/typed_manifest/      where each part of the typed catalog is
     runs/<run>-<attempt>/published/           the all-text table parts this run wrote
     runs/<run>-<attempt>/table_manifest/      where each ID-year part of the text table is
-    runs/<run>-<attempt>/shards/shard=<b>/    exported CSV of the shards written
+    runs/<run>-<attempt>/shards/<b>.csv       exported CSV of the shards written
     runs/<run>-<attempt>/shard_manifest/      where each live shard's file is
     runs/<run>-<attempt>/kev_snapshot/        the catalog the run used
     runs/<run>-<attempt>/quarantine/          record files set aside (rebuild)
-    runs/<run>-<attempt>/shard_stats/         rows, bytes and years per shard
+    runs/<run>-<attempt>/part_stats/          rows, bytes and years per part and shard
+    runs/<run>-<attempt>/shard_stats/         the same per shard
     runs/<run>-<attempt>/change_log/          change log CSV (header only if suppressed)
     runs/<run>-<attempt>/retry/               changed IDs whose record was unusable
     changesets/run=<run>/<attempt>/           a refresh's change set, reused on rerun
@@ -32,6 +33,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +43,8 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
 
 from vulnspark.functions.ids import DEFAULT_BAND_UPPERS, band_of_id, id_year, natural_key
 from vulnspark.operators import changes, documents, flatten, kev, layout
-from vulnspark.operators.ordering import top_k
-from vulnspark.plans.records import published_documents
+from vulnspark.operators.ordering import top_k, with_position
+from vulnspark.plans.records import published_document_list, published_documents
 from vulnspark.plans.refresh import CHANGE_LOG_MAX_ROWS, DEFAULT_RUN_UTC, RefreshPlan
 from vulnspark.session import broadcast_if_small, list_dirs, new_output_dir, path_exists, run_concurrently
 from vulnspark.sources import kev as kev_source
@@ -58,11 +60,14 @@ LEDGER_SCHEMA = StructType([
     StructField("cursor_fetch_time", StringType()), StructField("kev_catalog_version", StringType()),
     StructField("band_uppers", ArrayType(IntegerType())), StructField("location", StringType()),
     StructField("epoch", LongType()), StructField("unresolved", LongType()),
-    StructField("table_rows", LongType()),
+    StructField("table_rows", LongType()), StructField("description_limit", IntegerType()),
 ])
 
 REBUILD_COLUMNS = ["cve_id", "id_year", "shard"] + flatten.CATALOG_COLUMNS[1:]
 
+# Lets a refresh decide between "full" and "delta".
+AUTO = "auto"
+
 # Default size of a capped preview build.
 PREVIEW_ROWS = 1000
 
@@ -136,13 +141,28 @@ def _export(rows: DataFrame, run_dir: str, previous_manifest: DataFrame | None,
     to_write = rows if everything else rows.where(F.col("shard").isin(touched))
     write_shard_files(to_write, export_dir)
     manifest = (to_write.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("location", F.concat(F.lit(export_dir + "/shard="), F.col("shard"))))
+                .withColumn("location", F.concat(F.lit(export_dir + "/"), F.col("shard"), F.lit(".csv"))))
     if not everything:
         kept = previous_manifest.where(~F.col("shard").isin(touched)).select("shard", "rows", "location")
         manifest = manifest.unionByName(kept)
     manifest.write.parquet(join_path(run_dir, "shard_manifest"))
 
 
+def write_shard_stats(store: Store, run_dir: str, schema: StructType) -> None:
+    """Write the shard statistics of a run's text table, reading only the parts that the run wrote.
+
+    Those of untouched parts are taken over from the last run.
+    """
+    spark, earlier = store.spark, store.previous("part_stats")
+    manifest = spark.read.parquet(join_path(run_dir, "table_manifest"))
+    own = F.col("location").startswith(run_dir) if earlier is not None else F.lit(True)
+    sizes = layout.shard_sizes(read_table(spark, manifest.where(own), schema).withColumn(PART, _part_of_id()), PART)
+    if earlier is not None:
+        sizes = sizes.unionByName(earlier.join(manifest.where(~own).select(PART), PART, "left_semi"))
+    sizes.write.parquet(join_path(run_dir, "part_stats"))
+    layout.merge_sizes(spark.read.parquet(join_path(run_dir, "part_stats"))).write.parquet(join_path(run_dir, "shard_stats"))
+
+
 # --- the published text table, stored in ID-year parts ---------------------------
 
 # Part of the text table a row is stored in: its ID year, or "none".
@@ -221,7 +241,7 @@ def _typed_schema(spark: SparkSession) -> StructType:
 
 
 def merge_typed_parts(manifest: DataFrame, run_dir: str, classified: DataFrame, rows: DataFrame,
-                      patches: DataFrame) -> tuple[DataFrame, list[str]]:
+                      patches: DataFrame, uppers: Sequence[int] = DEFAULT_BAND_UPPERS) -> tuple[DataFrame, list[str]]:
     """Apply a run's changes to the typed table, rewriting only the ID years they touch.
 
     Changed IDs take all values of their new row, patched ones just the two KEV
@@ -238,7 +258,7 @@ def merge_typed_parts(manifest: DataFrame, run_dir: str, classified: DataFrame,
             .withColumn("cisa_kev", F.when(F.col("patched"), F.col("new_kev")).otherwise(F.col("cisa_kev")))
             .withColumn("kev_date_added", F.when(F.col("patched"), F.col("new_date")).otherwise(F.col("kev_date_added"))))
     fresh = catalog_columns(rows.join(classified.where(F.col("change_type") != changes.REMOVED).select("cve_id"),
-                                      "cve_id", "left_semi"))
+                                      "cve_id", "left_semi"), uppers)
     written = write_typed_parts(kept.select(*REBUILD_COLUMNS).unionByName(fresh), run_dir)
     new_manifest = written.unionByName(manifest.where(~F.col(PART).isin(touched)).select(PART, "rows", "location"))
     new_manifest.write.parquet(join_path(run_dir, "typed_manifest"))
@@ -282,15 +302,22 @@ def total_after(last: dict | None, table: DataFrame, by_type: dict[str, int]) ->
 
 # --- full rebuild -------------------------------------------------------------
 
-def catalog_columns(rows: DataFrame) -> DataFrame:
+def limit_descriptions(rows: DataFrame, limit: int | None) -> DataFrame:
+    """``rows`` with descriptions above ``limit`` characters cut there and marked with an ellipsis."""
+    text = F.col("description_en")
+    return rows if limit is None else rows.withColumn("description_en", F.when(
+        F.length(text) > limit, F.concat(F.substring(text, 1, limit), F.lit("…"))).otherwise(text))
+
+
+def catalog_columns(rows: DataFrame, uppers: Sequence[int] = DEFAULT_BAND_UPPERS) -> DataFrame:
     """Typed catalog rows with their ID year and band; IDs without an integer year give no row."""
     return (rows.withColumn("id_year", id_year(F.col("cve_id")))
-            .withColumn("shard", band_of_id(F.col("cve_id")))
+            .withColumn("shard", band_of_id(F.col("cve_id"), uppers))
             .where(F.col("id_year").isNotNull())
             .select(*REBUILD_COLUMNS))
 
 
-def rebuild_rows(spark: SparkSession, source: str | Landing) -> DataFrame:
+def rebuild_rows(spark: SparkSession, source: str | Landing, uppers: Sequence[int] = DEFAULT_BAND_UPPERS) -> DataFrame:
     """The whole catalog from every landed record, with ID year and band.
 
     IDs without an integer year are set aside and give no row.
@@ -298,11 +325,12 @@ def rebuild_rows(spark: SparkSession, source: str | Landing) -> DataFrame:
     landing = as_landing(spark, source)
     flat = flatten.flatten_documents(published_documents(spark, landing))
     catalog, bound = kev_source.latest_snapshot_sized(landing.kev_entries())
-    return catalog_columns(kev.enrich_kev(flat, catalog, bound))
+    return catalog_columns(kev.enrich_kev(flat, catalog, bound), uppers)
 
 
 def run_full_rebuild(spark: SparkSession, source: str | Landing, out_dir: str,
-                     run_utc: str = DEFAULT_RUN_UTC, cursor: str | None = None) -> dict:
+                     run_utc: str = DEFAULT_RUN_UTC, cursor: str | None = None,
+                     uppers: Sequence[int] = DEFAULT_BAND_UPPERS, description_limit: int | None = None) -> dict:
     """Rebuild everything from the landed records and commit it as one run.
 
     The typed table is written first; the quarantine, the catalog snapshot,
@@ -310,7 +338,10 @@ def run_full_rebuild(spark: SparkSession, source: str | Landing, out_dir: str,
     concurrent jobs; the ledger row is appended last.  The feed cursor moves to the
     newest feed time, or to ``cursor`` where it is given.  Changed IDs whose record
     has not landed yet stay to be retried, also those that the last run left.
+    ``uppers`` are the last years of the shards but the newest, in any order, and
+    ``description_limit`` cuts longer descriptions; later refreshes keep both.
     """
+    uppers = sorted(set(uppers))
     landing = as_landing(spark, source)
     store = Store(spark, out_dir)
     last = store.last_run()
@@ -322,8 +353,8 @@ def run_full_rebuild(spark: SparkSession, source: str | Landing, out_dir: str,
     # year is written as a few large files sorted by ID rather than one small
     # file per task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_typed_parts(rebuild_rows(spark, landing).repartitionByRange(parts, "id_year", "cve_id"),
-                      run_dir).write.parquet(join_path(run_dir, "typed_manifest"))
+    rows = limit_descriptions(rebuild_rows(spark, landing, uppers), description_limit)
+    write_typed_parts(rows.repartitionByRange(parts, "id_year", "cve_id"), run_dir).write.parquet(join_path(run_dir, "typed_manifest"))
     table = spark.read.parquet(join_path(run_dir, "table"))
 
     def quarantine() -> dict:
@@ -336,11 +367,11 @@ def run_full_rebuild(spark: SparkSession, source: str | Landing, out_dir: str,
         kev_source.snapshot(landing.kev_entries(), version).write.parquet(join_path(run_dir, "kev_snapshot"))
 
     def export() -> int:
-        text = layout.export_text(table).withColumn("shard", band_of_id(F.col("cve_id")))
+        text = layout.export_text(table).withColumn("shard", band_of_id(F.col("cve_id"), uppers))
         write_table_parts(text, run_dir).write.parquet(join_path(run_dir, "table_manifest"))
         published = read_table(spark, spark.read.parquet(join_path(run_dir, "table_manifest")), text.schema)
         run_concurrently(lambda: _export(published, run_dir, None, None),
-                         lambda: layout.shard_stats(published).write.parquet(join_path(run_dir, "shard_stats")))
+                         lambda: write_shard_stats(store, run_dir, text.schema))
         return published.count()
 
     state = {} if last is None else {"cursor": last["cursor_fetch_time"]}
@@ -356,7 +387,7 @@ def run_full_rebuild(spark: SparkSession, source: str | Landing, out_dir: str,
         "run_id": run_id, "run_utc": _instant(run_utc), "run_mode": changes.FULL,
         "added": total, "updated": 0, "removed": 0, "total_rows": total, "suppressed": False,
         "unresolved": unresolved, "table_rows": total, "cursor_fetch_time": cursor or newest, "kev_catalog_version": version,
-        "band_uppers": list(DEFAULT_BAND_UPPERS), "location": run_dir})
+        "band_uppers": uppers, "description_limit": description_limit, "location": run_dir})
     return {"run_id": run_id, "location": run_dir, "rows": total, "quarantined": quarantined}
 
 
@@ -367,6 +398,14 @@ def rebuilt_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.committed("table").select(*REBUILD_COLUMNS)
 
 
+def requested_rebuild(spark: SparkSession, base_dir: str, uppers: Sequence[int] = (2021, 2024),
+                      description_limit: int = 500) -> DataFrame:
+    """Rebuild with the caller's shard bounds and description limit, whatever the feed covers."""
+    store = Store(spark, new_output_dir(spark, "requested"))
+    run_full_rebuild(spark, base_dir, store.root, uppers=uppers, description_limit=description_limit)
+    return store.committed("table").select("cve_id", "id_year", "shard", "description_en")
+
+
 # --- incremental refresh --------------------------------------------------------
 
 def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPlan) -> str:
@@ -395,13 +434,15 @@ def _change_set(spark: SparkSession, store: Store, run_id: int, plan: RefreshPla
 
 def run_incremental_refresh(spark: SparkSession, source: str | Landing, out_dir: str,
                             run_utc: str = DEFAULT_RUN_UTC,
-                            max_log_rows: int = CHANGE_LOG_MAX_ROWS, mode: str | None = None) -> dict:
+                            max_log_rows: int = CHANGE_LOG_MAX_ROWS, mode: str = AUTO) -> dict:
     """Apply feed and catalog changes to the published table and commit the run.
 
-    The run falls back to a full rebuild when the feed no longer covers the
-    cursor; ``mode`` ("full" or "delta") decides instead where it is given.  IDs
-    left unresolved by the last committed run are retried.
+    With ``mode`` "auto" the run falls back to a full rebuild when the feed no longer
+    covers the cursor; "full" and "delta" decide instead.  IDs left unresolved by the
+    last committed run are retried, and its shard bounds and description limit stay.
     """
+    if mode not in (AUTO, changes.FULL, changes.DELTA):
+        raise ValueError(f"mode must be auto, full or delta, not {mode!r}")
     landing = as_landing(spark, source)
     store = Store(spark, out_dir)
     last = store.last_run()
@@ -409,13 +450,16 @@ def run_incremental_refresh(spark: SparkSession, source: str | Landing, out_dir:
     # the last committed run; before that, the landing's ledger does.
     ledger = store.ledger() if last is not None else landing.run_ledger()
     table = current_published(spark, store, landing.published_rows())
-    mode = mode or changes.feed_coverage(landing.feed_batches(), ledger, table).first()["mode"]
+    if mode == AUTO:
+        mode = changes.feed_coverage(landing.feed_batches(), ledger, table).first()["mode"]
+    uppers = last["band_uppers"] if last else DEFAULT_BAND_UPPERS
     if mode == changes.FULL:
-        return run_full_rebuild(spark, landing, out_dir, run_utc)
+        return run_full_rebuild(spark, landing, out_dir, run_utc, uppers=uppers,
+                                description_limit=last["description_limit"] if last else None)
 
     state = {} if last is None else {"cursor": last["cursor_fetch_time"],
                                      "previous_version": last["kev_catalog_version"]}
-    plan = RefreshPlan(spark, landing, run_utc, retry_ids=store.previous("retry"), published=table, **state)
+    plan = RefreshPlan(spark, landing, run_utc, retry_ids=store.previous("retry"), published=table, uppers=uppers, **state)
     return apply_refresh(store, plan, max_log_rows)
 
 
@@ -431,17 +475,17 @@ def apply_refresh(store: Store, plan: RefreshPlan, max_log_rows: int = CHANGE_LO
     covered = spark.read.parquet(join_path(folder, "done")).first()
     log = spark.read.parquet(join_path(folder, "log"))
     patches = spark.read.parquet(join_path(folder, "patches"))
-    changed_rows = spark.read.parquet(join_path(folder, "rows"))
+    changed_rows = limit_descriptions(spark.read.parquet(join_path(folder, "rows")), last["description_limit"] if last else None)
     classified = log.join(patches.select("shard", "cve_id"), ["shard", "cve_id"], "left_anti")
 
     run_dir = store.new_attempt(run_id)
     typed_manifest = store.previous("typed_manifest")
     if typed_manifest is None:
-        new_rows = layout.export_text(changed_rows).withColumn("shard", band_of_id(F.col("cve_id")))
+        new_rows = layout.export_text(changed_rows).withColumn("shard", band_of_id(F.col("cve_id"), plan.uppers))
         merged = merge_into_parts(spark, store, run_dir, table, log, classified, new_rows, patches)
     else:
-        rewritten, parts = merge_typed_parts(typed_manifest, run_dir, classified, changed_rows, patches)
-        text = layout.export_text(rewritten).withColumn("shard", band_of_id(F.col("cve_id")))
+        rewritten, parts = merge_typed_parts(typed_manifest, run_dir, classified, changed_rows, patches, plan.uppers)
+        text = layout.export_text(rewritten).withColumn("shard", band_of_id(F.col("cve_id"), plan.uppers))
         write_table_parts(text, run_dir).unionByName(
             store.committed("table_manifest").where(~F.col(PART).isin(parts)).select(PART, "rows", "location")
         ).write.parquet(join_path(run_dir, "table_manifest"))
@@ -469,7 +513,7 @@ def apply_refresh(store: Store, plan: RefreshPlan, max_log_rows: int = CHANGE_LO
         export, change_log_file,
         lambda: kev_source.snapshot(landing.kev_entries(), covered["catalog"]).write.parquet(join_path(run_dir, "kev_snapshot")),
         lambda: spark.read.parquet(join_path(folder, "retry")).write.parquet(join_path(run_dir, "retry")),
-        lambda: layout.shard_stats(merged).write.parquet(join_path(run_dir, "shard_stats")))
+        lambda: write_shard_stats(store, run_dir, merged.schema))
 
     by_type = {r["change_type"]: r["count"] for r in log.groupBy("change_type").count().collect()}
     total = total_after(last, table, by_type)
@@ -481,7 +525,8 @@ def apply_refresh(store: Store, plan: RefreshPlan, max_log_rows: int = CHANGE_LO
         "removed": by_type.get(changes.REMOVED, 0), "total_rows": total, "suppressed": suppressed,
         "unresolved": unresolved, "table_rows": table_rows,
         "cursor_fetch_time": covered["cursor"], "kev_catalog_version": covered["catalog"],
-        "band_uppers": list(DEFAULT_BAND_UPPERS), "location": run_dir})
+        "band_uppers": list(plan.uppers), "description_limit": last["description_limit"] if last else None,
+        "location": run_dir})
     return {"run_id": run_id, "location": run_dir, "change_set": folder,
             "suppressed": suppressed, "touched": touched}
 
@@ -551,46 +596,44 @@ def caught_up_runs(spark: SparkSession, base_dir: str) -> DataFrame:
                          "added", "updated", "removed", "unresolved", "table_rows")
 
 
-# --- lazily computed refresh reports ------------------------------------------------
+# --- what a refresh writes, read back after it --------------------------------------------
+
+def _refreshed(spark: SparkSession, base_dir: str) -> tuple[Store, dict]:
+    """Refresh the landing's published table into a fresh output folder."""
+    store = Store(spark, new_output_dir(spark, "refresh"))
+    return store, run_incremental_refresh(spark, base_dir, store.root, mode=changes.DELTA)
+
 
 def touched_shard_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per shard the refresh touched: rows left after the merge, and whether it emptied."""
-    plan = RefreshPlan(spark, base_dir).prepare()
-    return changes.touched_shards(plan.log, plan.merged)
+    """Refresh, and per shard it touched: rows of its new file, and whether it emptied and has none."""
+    store, result = _refreshed(spark, base_dir)
+    touched = spark.read.parquet(join_path(result["change_set"], "log")).select("shard").distinct()
+    return (touched.join(store.committed("shard_manifest").select("shard", "rows"), "shard", "left")
+            .select("shard", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+            .withColumn("deleted", F.col("rows") == 0))
 
 
-def refresh_ledger_row(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ledger row a refresh appends, computed in one aggregation.
+def written_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh, and the change log file it wrote, in natural ID order (empty when suppressed)."""
+    _, result = _refreshed(spark, base_dir)
+    columns = ["cve_id", "change_type", "date_updated", "shard", "run_utc"]
+    log = (spark.read.schema(", ".join(f"{c} string" for c in columns)).option("header", True).option("escape", '"')
+           .csv(join_path(result["location"], "change_log")).withColumn("date_updated", F.coalesce("date_updated", F.lit(""))))
+    return with_position(log, [natural_key(F.col("cve_id"))]).select("position", *columns)
 
-    Change counts come from the change log and the total from the merged
-    table; both are stacked and reduced together, so no join is needed.
-    """
-    plan = RefreshPlan(spark, base_dir).prepare()
-    log = plan.log.select("change_type", F.lit(None).cast("string").alias("cve_id"))
-    ids = plan.merged.select(F.lit(None).cast("string").alias("change_type"), "cve_id")
-    latest = plan.landing.run_ledger().agg(F.max("run_id").alias("m")).first()["m"]
-    run_id = (latest or 0) + 1
-    summary = log.unionByName(ids).agg(
-        F.count_if(F.col("change_type") == changes.ADDED).cast("bigint").alias("added"),
-        F.count_if(F.col("change_type") == changes.UPDATED).cast("bigint").alias("updated"),
-        F.count_if(F.col("change_type") == changes.REMOVED).cast("bigint").alias("removed"),
-        F.count_distinct("cve_id").alias("total_rows"),
-        (F.count("change_type") > CHANGE_LOG_MAX_ROWS).alias("suppressed"))
-    return summary.select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(_instant(plan.run_utc)).cast("timestamp").alias("run_utc"),
-        F.lit(changes.DELTA).alias("run_mode"),
-        "added", "updated", "removed", "total_rows", "suppressed",
-        F.lit(plan.new_cursor).cast("string").alias("cursor_fetch_time"),
-        F.lit(plan.current_version).cast("string").alias("kev_catalog_version"),
-        F.array(*[F.lit(u) for u in DEFAULT_BAND_UPPERS]).cast("array<int>").alias("band_uppers"))
+
+def refresh_ledger_row(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh, and the row that it appended to the ledger after all its other writes."""
+    store, _ = _refreshed(spark, base_dir)
+    return store.ledger().select("run_id", "run_utc", "run_mode", "added", "updated", "removed", "total_rows", "suppressed",
+                                 "cursor_fetch_time", "kev_catalog_version", "band_uppers")
 
 
 # --- capped preview -------------------------------------------------------------------
 
 def preview_build(spark: SparkSession, base_dir: str, limit: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``limit`` published records in natural ID order; nothing is written."""
-    ids = published_documents(spark, base_dir).select("cve_id")
+    ids = published_document_list(spark, base_dir).select("cve_id")
     head = top_k(ids, [natural_key(F.col("cve_id"))], limit, name="position")
     return head.select("cve_id", F.col("position").cast("bigint"),
                        band_of_id(F.col("cve_id")).alias("shard"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnspark.operators import analytics, approx, families, layout, models
 from vulnspark.operators.kev import catalog_history, orphans, ransomware_share
 from vulnspark.operators.ordering import natural_order
+from vulnspark.session import new_output_dir
 from vulnspark.sources import kev as kev_source
 from vulnspark.sources import shards
 from vulnspark.sources.landing import Landing
@@ -41,8 +42,8 @@ def shard_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shard_file_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The records of every shard file, header first, rows in natural ID order."""
-    return layout.shard_records(_rows(spark, base_dir))
+    """Export every shard to a fresh folder; return its records, header first, rows in natural ID order."""
+    return shards.write_shard_files(_rows(spark, base_dir), new_output_dir(spark, "shards"))
 
 
 def shard_statistics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def current_documents(spark: SparkSession, base_dir: str | Landing) -> DataFrame
 
 def current_document_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current document of each ID and how many valid versions landed."""
-    return current_documents(spark, base_dir).drop("body")
+    return documents.current_versions(scanned_record_files(spark, base_dir))
 
 
 def published_documents(spark: SparkSession, base_dir: str | Landing) -> DataFrame:
@@ -43,7 +43,7 @@ def published_documents(spark: SparkSession, base_dir: str | Landing) -> DataFra
 
 def published_document_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current published documents: cve_id, file_path, landed_at."""
-    return published_documents(spark, base_dir).select("cve_id", "file_path", "landed_at")
+    return documents.filter_published(current_document_versions(spark, base_dir)).select("cve_id", "file_path", "landed_at")
 
 
 def _derive(spark: SparkSession, base_dir: str, step: str) -> DataFrame:
@@ -93,7 +93,7 @@ def record_cpes(spark: SparkSession, base_dir: str) -> DataFrame:
 def record_kev_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """KEV membership and date added of each published record, latest catalog."""
     landing = Landing(spark, base_dir)
-    ids = published_documents(spark, base_dir).select("cve_id")
+    ids = published_document_list(spark, base_dir).select("cve_id")
     catalog, bound = kev_source.latest_snapshot_sized(landing.kev_entries())
     return kev.enrich_kev(ids, catalog, bound).select("cve_id", "cisa_kev", "kev_date_added")
 
@@ -108,7 +108,7 @@ def catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def published_counts_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current published records per ID year, the NULL year included."""
-    ids = published_documents(spark, base_dir).select(id_year(F.col("cve_id")).alias("id_year"))
+    ids = published_document_list(spark, base_dir).select(id_year(F.col("cve_id")).alias("id_year"))
     return ids.groupBy("id_year").agg(F.count(F.lit(1)).alias("records"))
 
 

@@ -10,12 +10,13 @@ query functions below return one of them each; the refresh job in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnspark.functions.ids import band_of_id, natural_key
+from vulnspark.functions.ids import DEFAULT_BAND_UPPERS, band_of_id, natural_key
 from vulnspark.functions.text import date_text, strict_date
 from vulnspark.operators import changes, flatten, kev
 from vulnspark.operators.layout import export_text
@@ -40,18 +41,21 @@ class RefreshPlan:
     def __init__(self, spark: SparkSession, base_dir: str | Landing, run_utc: str = DEFAULT_RUN_UTC,
                  retry_ids: DataFrame | None = None, batches: DataFrame | None = None,
                  published: DataFrame | None = None, cursor=_UNSET, previous_version=_UNSET,
-                 resolve_after=_UNSET, materialize: bool = True, seen: DataFrame | None = None):
+                 resolve_after=_UNSET, materialize: bool = True, seen: DataFrame | None = None,
+                 uppers: Sequence[int] = DEFAULT_BAND_UPPERS):
         """A refresh of the landing in ``base_dir``.
 
         ``batches``, ``published``, ``cursor`` and ``previous_version`` replace
         the landing's feed rows, table, ledger cursor and ledger catalog, as a
         streaming micro-batch does; ``resolve_after`` is the instant after which
         re-fetched records count (by default the cursor).  ``seen`` are feed rows
-        whose items earlier runs have handled.
+        whose items earlier runs have handled, and ``uppers`` the bounds of the
+        table's shards.
         """
         self.spark = spark
         self.landing = as_landing(spark, base_dir)
         self._seen = seen
+        self.uppers = uppers
         self.run_utc = run_utc
         self.retry_ids = retry_ids
         self._batches = batches
@@ -178,7 +182,7 @@ class RefreshPlan:
     @cached_property
     def classified(self) -> DataFrame:
         dates = self.resolved_rows.select("cve_id", "date_updated")
-        return self._kept(changes.classify_changes(self.resolved, self.published, dates))
+        return self._kept(changes.classify_changes(self.resolved, self.published, dates, self.uppers))
 
     @cached_property
     def kev_diff(self) -> DataFrame:
@@ -191,7 +195,7 @@ class RefreshPlan:
     @cached_property
     def patches(self) -> DataFrame:
         return self._kept(changes.refresh_kev_flags(self.kev_diff, self.resolved, self.published,
-                                                    self.catalog_lookup))
+                                                    self.catalog_lookup, self.uppers))
 
     @cached_property
     def unresolved(self) -> DataFrame:
@@ -203,7 +207,7 @@ class RefreshPlan:
     def new_rows(self) -> DataFrame:
         """Exported text rows (with shard) of the resolved documents."""
         text = export_text(self.resolved_rows)
-        return text.withColumn("shard", band_of_id(F.col("cve_id")))
+        return text.withColumn("shard", band_of_id(F.col("cve_id"), self.uppers))
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -213,19 +217,6 @@ class RefreshPlan:
     def log(self) -> DataFrame:
         return changes.change_log(self.classified, self.patches, self.run_utc)
 
-    def log_records(self, max_rows: int = CHANGE_LOG_MAX_ROWS) -> tuple[DataFrame, bool]:
-        """The change log as text in natural ID order, and whether it is suppressed."""
-        log = self.log
-        rows = log.count()
-        suppressed = rows > max_rows
-        text = log.select("cve_id", "change_type", date_text(F.col("date_updated")).alias("date_updated"),
-                          "shard", "run_utc")
-        if suppressed:
-            text = text.limit(0)
-        positioned = with_position(text, [natural_key(F.col("cve_id"))])
-        return positioned.select("position", "cve_id", "change_type", "date_updated", "shard",
-                                 "run_utc"), suppressed
-
 
 # --- query functions -----------------------------------------------------------
 
@@ -277,12 +268,6 @@ def refresh_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return RefreshPlan(spark, base_dir).prepare().log
 
 
-def change_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The change log as text in natural ID order (empty when suppressed)."""
-    records, _ = RefreshPlan(spark, base_dir).prepare().log_records()
-    return records
-
-
 def kev_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog entries added, dropped or changed since the previous run's snapshot."""
     return RefreshPlan(spark, base_dir).kev_diff
