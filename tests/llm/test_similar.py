@@ -192,6 +192,22 @@ def test_vectors_match_all_pairs(spark):
     assert links and vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_are_sent_once_per_group(spark, monkeypatch):
+    """The work handed to tasks holds each different vector once while a label fits a group."""
+    rng = np.random.default_rng(6)
+    points = [(i, rng.standard_normal(16).tolist(), i % 2) for i in range(400)] + [(500 + i, [1.0] * 16, 0) for i in range(50)]
+    frame = spark.createDataFrame(points, "vec_id long, embedding array<float>, label int")
+    sent, link = spark.sparkContext.accumulator(0), vectors._link_groups
+
+    def counted(units, *rest):
+        sent.add(len(units))
+        return link(units, *rest)
+
+    monkeypatch.setattr(vectors, "_link_groups", counted)
+    assert vectors.link_vectors(frame).where("n_links = 49").count() == 50
+    assert sent.value == 401
+
+
 def test_equal_vectors_count_as_links(spark):
     east, near_east, north = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0]
     rows = [(i, east, 1) for i in range(10, 40)] + [(5, near_east, 1), (6, near_east, 1), (3, north, 1), (10, east, 1),

@@ -3,19 +3,18 @@
 Unit vectors with a cosine of at least t are at a squared distance of at most
 2 - 2t.  After a rotation, which leaves distances alone, vectors are split into
 blocks of dimensions, and the squared distance is split into equal budgets.  If
-two vectors are close, they keep within the budget in at least one block.  Each
-block is therefore searched by a range join on a grid over its first two
-dimensions, and every pair that meets in a cell is verified on the whole vectors.
-No link is missed.
-
-Equal vectors take part once, with their number as weight.  A cell with many
-vectors is cut into tiles.  A tile returns link counts and one
-edge per vector towards the others it is connected with, never its pairs.
+two vectors are close, they keep within the budget in at least one block.  Only
+vectors that do are compared whole, so no link is missed.
+
+The vectors of one label are dealt to groups of bounded size, and each pair of
+groups is one piece of work.  A vector is therefore sent once per group of its
+label, not once per block or cell.  Equal vectors take part once, with their number
+as weight.  A pair of groups returns link counts and one edge per vector towards
+the others it is connected with, never its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,10 +24,14 @@ from pyspark.sql import functions as F
 
 from vulnspark.llm.text import read_table, saved
 from vulnspark.operators.components import connected_components
+from vulnspark.session import broadcast_if_small
 
 LEAST_COSINE = 0.98
 BLOCKS = 8
-TILE_VECTORS = 1000
+# Vectors of one group; a task holds two groups.
+GROUP_VECTORS = 30_000
+# Vectors compared at a time within a task.
+ROWS, COLUMNS = 256, 2048
 
 
 @lru_cache(maxsize=8)
@@ -36,22 +39,23 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
 
 
-def _cells(units: np.ndarray, least_cosine: float, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per vector and block: its grid cell, and the least and greatest cell it reaches, each for two dimensions."""
-    size = units.shape[1]
-    blocks = min(blocks, size)
-    reach = np.sqrt((2 - 2 * least_cosine) / blocks) + 1e-9
-    first = np.array([b * size // blocks for b in range(blocks)])
-    second = np.minimum(first + 1, np.append(first[1:], size) - 1)
-    x = (units @ _rotation(size))[:, np.stack([first, second], 1)]
-    return tuple(np.floor(v / (2 * reach)).astype(np.int64) for v in (x, x - reach, x + reach))
-
-
 def _units(vectors: pd.Series) -> np.ndarray:
     x = np.stack(vectors.to_numpy()).astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _block_factors(units: np.ndarray, blocks: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Two matrices per block, whose product is minus half the squared distance of each two vectors there."""
+    left, right = [], []
+    for part in np.array_split(units @ _rotation(units.shape[1]), min(blocks, units.shape[1]), axis=1):
+        half = -(part ** 2).sum(1, keepdims=True) / 2
+        one = np.ones_like(half)
+        left.append(np.hstack([part, half, one]).astype(np.float32))
+        right.append(np.ascontiguousarray(np.hstack([part, one, half]).T, np.float32))
+    return left, right
+
+
 def _local_components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Least node reachable from each of ``n`` nodes over the edges a-b."""
     label = np.arange(n)
@@ -65,8 +69,43 @@ def _local_components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = least
 
 
+def _link_groups(units: np.ndarray, copies: np.ndarray, first: int, same: bool, least_cosine: float,
+                 blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per vector: the copies it is linked with, and the least vector it is connected with.
+
+    The ``first`` vectors meet those after them, or each other when ``same``.
+    """
+    n = len(units)
+    links, root = np.zeros(n, np.int64), np.arange(n)
+    left, right = _block_factors(units, blocks)
+    # Half the budget, with room for the rounding of single precision.
+    budget = (1 - least_cosine) / len(left) + 1e-5
+    for top in range(0, first, ROWS):
+        rows = slice(top, min(top + ROWS, first))
+        for start in range(top if same else first, n, COLUMNS):
+            columns = slice(start, start + COLUMNS)
+            nearest = left[0][rows] @ right[0][:, columns]
+            for u, v in zip(left[1:], right[1:]):
+                np.maximum(nearest, u[rows] @ v[:, columns], out=nearest)
+            within = nearest >= -budget
+            a, b = top + np.flatnonzero(within.any(1)), start + np.flatnonzero(within.any(0))
+            if not len(a):
+                continue
+            linked = units[a] @ units[b].T >= least_cosine
+            if same:
+                linked &= a[:, None] < b
+            i, j = np.nonzero(linked)
+            i, j = a[i], b[j]
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            apart = root[i] != root[j]
+            if apart.any():
+                root = _local_components(root[i[apart]], root[j[apart]], n)[root]
+    return links, root
+
+
 def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks: int = BLOCKS,
-                 tile: int = TILE_VECTORS) -> DataFrame:
+                 tile: int = GROUP_VECTORS) -> DataFrame:
     """Per row of ``vectors`` (vec_id, embedding, label): vec_id, n_links, component_id, kept.
 
     Vectors are linked when their labels are equal and their cosine reaches
@@ -74,90 +113,46 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, blocks:
     or id, link with nothing.  Repeated rows count once.  Rows that share a vec_id
     but not the rest are vectors of their own that belong together: their links
     are summed and they are in one component.  ``kept`` marks the least id of each
-    component.
+    component.  ``tile`` is the number of vectors in a group.
     """
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
-    usable = saved(vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
-                   .where("vec_id is not null and label is not null and size(embedding) > 0")
-                   .where(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)).distinct(),
-                   "usable-vectors")
-    different = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("copies"))
+    if vectors.schema["embedding"].dataType.simpleString() != "array<float>":
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    # 128 bits of hashes stand for a vector, so that only one copy of each is moved.
+    same = ["label", "size", "hash", "other_hash"]
+    usable = (vectors.where("vec_id is not null and label is not null and size(embedding) > 0")
+              .where(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0))
+              .select("vec_id", "label", "embedding", F.size("embedding").alias("size"), F.xxhash64("embedding").alias("hash"),
+                      F.xxhash64(F.reverse("embedding"), F.lit(1)).alias("other_hash")))
+    ids = saved(usable.select("vec_id", *same).distinct(), "vector-ids")
+    copies = ids.groupBy(*same).agg(F.min("vec_id").alias("first_id"), F.count("vec_id").alias("copies"))
+    different = saved(usable.groupBy(*same).agg(F.first("embedding").alias("embedding")).join(copies, same)
                       .withColumn("row_id", F.monotonically_increasing_id()), "different-vectors")
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for size, own in batch.groupby(batch["embedding"].map(len)):
-                home, low, high = _cells(_units(own["embedding"]), least_cosine, blocks)
-                for b in range(home.shape[1]):
-                    visits = [(own["row_id"], home[:, b, 0], home[:, b, 1], True)]
-                    for x in (low, high):
-                        for y in (low, high):
-                            fresh = np.ones(len(own), bool)
-                            if x is high:
-                                fresh &= high[:, b, 0] != low[:, b, 0]
-                            if y is high:
-                                fresh &= high[:, b, 1] != low[:, b, 1]
-                            visits.append((own["row_id"][fresh], x[fresh, b, 0], y[fresh, b, 1], False))
-                    for rows, x, y, at_home in visits:
-                        yield pd.DataFrame({"row_id": rows, "label": own["label"][rows.index], "size": size, "block": b,
-                                            "x": x, "y": y, "at_home": at_home})
-
-    label_type = usable.schema["label"].dataType.simpleString()
-    cell = ["label", "size", "block", "x", "y"]
-    placed = saved(different.select("row_id", "label", "embedding").mapInPandas(
-        place, f"row_id long, label {label_type}, size long, block long, x long, y long, at_home boolean"), "cells")
-    tiles = (placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.count_if("at_home").alias("homes"))
-             .where("homes > 0 and n - homes > 1")
-             .select(*cell, F.ceil(F.col("homes") / tile).alias("rows"), F.ceil((F.col("n") - F.col("homes")) / tile)
-                     .alias("columns")))
-    # Every vector at home in a tile row meets every visitor in a tile column once.
-    tiled = placed.join(tiles, cell)
-    own_row, own_column = (F.pmod(F.xxhash64("row_id"), F.col(c)) for c in ("rows", "columns"))
-    tiled = tiled.select(*cell, "row_id", "at_home", F.explode(F.when(
-        F.col("at_home"), F.transform(F.sequence(F.lit(0), F.col("columns") - 1),
-                                      lambda c: F.struct(own_row.alias("r"), c.alias("c"))))
-        .otherwise(F.transform(F.sequence(F.lit(0), F.col("rows") - 1),
-                               lambda r: F.struct(r.alias("r"), own_column.alias("c"))))).alias("tile"))
+    groups = different.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / tile).alias("groups"))
+    paired = (different.join(broadcast_if_small(groups), ["label", "size"])
+              .withColumn("own", F.pmod(F.xxhash64("row_id"), F.col("groups")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+              .select("label", "size", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+                      (F.col("own") <= F.col("other")).alias("first"), "row_id", "first_id", "copies", "embedding"))
 
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        homes, visitors = frame[frame["at_home"]], frame[~frame["at_home"]]
-        none = pd.DataFrame({"row_id": [], "links": [], "vec_id": [], "root": []}, dtype="int64")
-        if homes.empty or visitors.empty:
-            return none
-        u, v = _units(homes["embedding"]), _units(visitors["embedding"])
-        rows, others = homes["row_id"].to_numpy(), visitors["row_id"].to_numpy()
-        i, j = np.nonzero(u @ v.T >= least_cosine)
-        i, j = i[rows[i] != others[j]], j[rows[i] != others[j]]
-        # A pair that meets in several blocks counts in the first of them.
-        cells, (_, low, high) = _cells(u, least_cosine, blocks)[0], _cells(v, least_cosine, blocks)
-        first = np.ones(len(i), bool)
-        for b in range(int(key[2])):
-            first &= ~((low[j, b] <= cells[i, b]) & (cells[i, b] <= high[j, b])).all(1)
-        i, j = i[first], j[first]
-        if not len(i):
-            return none
-        nodes, at, place = np.unique(np.concatenate([rows, others]), return_index=True, return_inverse=True)
-        ids = np.concatenate([homes["vec_id"], visitors["vec_id"]])[at]
-        copies = visitors["copies"].to_numpy()[j]
-        i, j = place[i], place[len(rows) + j]
-        linked = np.union1d(i, j)
-        return pd.DataFrame({"row_id": nodes[linked], "vec_id": ids[linked],
-                             "links": np.bincount(i, copies, len(nodes))[linked].astype(np.int64),
-                             "root": ids[_local_components(i, j, len(nodes))][linked]})
-
-    links = saved(tiled.join(different.select("row_id", "vec_id", "copies", "embedding"), "row_id")
-                  .groupBy(*cell, "tile").applyInPandas(compare, "row_id long, links long, vec_id long, root long"),
-                  "vector-links")
+        frame = frame.sort_values("first", ascending=False, kind="stable")
+        links, root = _link_groups(_units(frame["embedding"]), frame["copies"].to_numpy(), int(frame["first"].sum()),
+                                   key[2] == key[3], least_cosine, blocks)
+        ids, linked = frame["first_id"].to_numpy(), links > 0
+        return pd.DataFrame({"row_id": frame["row_id"].to_numpy()[linked], "links": links[linked], "vec_id": ids[linked],
+                             "root": ids[root[linked]]})
+
+    links = saved(paired.groupBy("label", "size", "a", "b").applyInPandas(
+        compare, "row_id long, links long, vec_id long, root long"), "vector-links")
     # Every usable vector with the different vector that stands for it.
-    first = different.withColumnRenamed("vec_id", "first_id")
-    members = saved(different.where("copies = 1").select("vec_id", F.col("vec_id").alias("first_id"), "row_id", "copies")
-                    .unionByName(usable.join(first.where("copies > 1"), ["label", "embedding"])
-                                 .select("vec_id", "first_id", "row_id", "copies")), "vector-members")
-    counts = (members.join(links.groupBy("row_id").agg(F.sum("links").alias("links")), "row_id", "left")
-              .groupBy(F.col("vec_id").alias("linked_id"))
-              .agg(F.sum(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    members = saved(ids.join(different.drop("embedding").join(
+        links.groupBy("row_id").agg(F.sum("links").alias("links")), "row_id", "left"), same)
+        .select("vec_id", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "vector-members")
+    counts = members.groupBy(F.col("vec_id").alias("linked_id")).agg(F.sum("links").alias("links"))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))
                                       .unionByName(members.select(F.col("vec_id").alias("a"), F.col("first_id").alias("b"))))
     return (vectors.select("vec_id").join(counts, F.col("vec_id") == F.col("linked_id"), "left")
