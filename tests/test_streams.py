@@ -57,3 +57,13 @@ def test_hourly_counts_go_on_after_a_restart(spark, tmp_path, feed_dir):
     assert run() == {"25 05:00": 2, "24 00:00": 1}
     _land_more(spark, feed_dir)
     assert run() == {"25 05:00": 2, "24 00:00": 1, "25 06:00": 1}
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path, feed_dir):
+    """Five files that landed before the stream starts are counted in one micro-batch."""
+    for minute in range(2, 6):
+        _land(spark, feed_dir, minute, [("2026-06-25T05:00:00.000Z", [f"CVE-2026-{minute}"])])
+    out = tmp_path / "hours"
+    counts = count_changes_by_hour(read_feed_stream(spark, feed_dir), str(out))
+    assert {r["changed_ids"] for r in counts.collect()} == {5, 1}
+    assert [p.name for p in (out / "results").iterdir()] == ["epoch=0"]

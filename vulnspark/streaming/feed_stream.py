@@ -1,8 +1,8 @@
 """Structured Streaming over the landed change feed.
 
 The feed is a folder of Parquet files, or one file, with the ``feed_batches``
-columns.  The file source hands files out oldest first, ``files_per_trigger`` at
-a time; a checkpoint records which files each micro-batch consumed, so a
+columns.  The file source hands files out oldest first, as many at a time as make up
+a micro-batch worth its fixed cost; a checkpoint records which files each micro-batch consumed, so a
 restarted query resumes where it stopped.
 
 Each micro-batch writes the result so far into a new folder
@@ -35,13 +35,21 @@ FEED_BATCH_SCHEMA = StructType([
 ])
 
 
-def read_feed_stream(spark: SparkSession, feed: str, files_per_trigger: int = 1) -> DataFrame:
+# Size of the feed files that one micro-batch takes, in bytes.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def read_feed_stream(spark: SparkSession, feed: str, files_per_trigger: int | None = None) -> DataFrame:
     """The feed's rows as a stream, oldest file first.
 
     ``feed`` is a folder of Parquet files or a single one, which is then streamed
-    from its folder by name.
+    from its folder by name.  A micro-batch takes files up to ``BATCH_BYTES``, or
+    ``files_per_trigger`` of them where it is given, so that the number of
+    micro-batches follows the size of the feed and not its number of files.
     """
-    reader = spark.readStream.schema(FEED_BATCH_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(FEED_BATCH_SCHEMA)
+    reader = (reader.option("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None
+              else reader.option("maxFilesPerTrigger", files_per_trigger))
     if is_folder(spark, feed):
         return reader.parquet(feed)
     folder, name = feed.rsplit("/", 1)
@@ -106,7 +114,7 @@ def _run(stream: DataFrame, mode: str, out_dir: str, result_of: Callable[[DataFr
 def count_changes_by_hour(feed: DataFrame, out_dir: str) -> DataFrame:
     """Run ``hourly_change_counts`` over what has landed; return the counts so far.
 
-    A later run with the same ``out_dir`` goes on with the next feed file.
+    A later run with the same ``out_dir`` goes on with the next feed files.
     """
     counts = hourly_change_counts(feed)
     found = _run(counts, "complete", out_dir, lambda batch, _: batch)
