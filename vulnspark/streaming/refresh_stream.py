@@ -92,7 +92,7 @@ class StreamingRefresh:
         finally:
             rows.unpersist()
 
-    def run(self, feed_dir: str, files_per_trigger: int = 1) -> None:
+    def run(self, feed_dir: str, files_per_trigger: int | None = None) -> None:
         """Process every landed feed file not yet consumed, then stop."""
         stream = read_feed_stream(self.spark, feed_dir, files_per_trigger)
         query = (stream.writeStream.foreachBatch(self.apply)
