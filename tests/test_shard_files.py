@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vulnspark.operators.layout import EXPORT_COLUMNS, shard_records
+from vulnspark.sources import shards
 from vulnspark.sources.landing import Landing
 from vulnspark.sources.shards import read_shard_files, scan_shards, write_shard_files
 
@@ -46,6 +47,27 @@ def test_files_hold_the_records_and_read_back(spark, small_dir):
         sorted(map(tuple, scan_shards(rows).select(*cols).collect()))
 
 
+def test_many_tasks_write_one_file(spark, small_dir, tmp_path, monkeypatch):
+    """A shard is sorted and written in pieces, whose joined bytes are its records in order."""
+    pieces = spark.sparkContext.accumulator(0)
+    rows = Landing(spark, small_dir).published_rows().withColumn("shard", F.lit("all"))
+    copy = shards._copy_into
+
+    def counted(piece):
+        pieces.add(1)
+        copy(piece)
+
+    monkeypatch.setattr(shards, "_copy_into", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        records = write_shard_files(rows, str(tmp_path / "export"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = _files(tmp_path / "export")
+    assert set(files) == {"_SUCCESS", "all.csv"} and pieces.value > 1
+    assert files["all.csv"].decode() == "".join(r["record"] + "\n" for r in records.orderBy("record_no").collect())
+
+
 def test_records_do_not_depend_on_input_order(spark, small_dir):
     rows = Landing(spark, small_dir).published_rows()
     a = shard_records(rows).collect()

@@ -22,8 +22,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     before it.  ``order`` must be a total order (end it with a unique column) for
     the numbering to be repeatable.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Without a fixed number, adaptive execution merges neighbouring ranges that are small.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = saved(ranged.withColumn("_mid", F.monotonically_increasing_id()), "numbered-rows")
     local = (numbered.withColumn("_part", F.shiftright("_mid", 33))
              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
