@@ -46,7 +46,7 @@ from vulnspark.operators import changes, documents, flatten, kev, layout
 from vulnspark.operators.ordering import top_k, with_position
 from vulnspark.plans.records import published_document_list, published_documents
 from vulnspark.plans.refresh import CHANGE_LOG_MAX_ROWS, DEFAULT_RUN_UTC, RefreshPlan
-from vulnspark.session import broadcast_if_small, list_dirs, new_output_dir, path_exists, run_concurrently
+from vulnspark.session import broadcast_if_small, list_dirs, new_output_dir, path_exists, run_concurrently, saved
 from vulnspark.sources import kev as kev_source
 from vulnspark.sources.landing import Landing, as_landing
 from vulnspark.sources.records import scan_records
@@ -138,6 +138,9 @@ def _export(rows: DataFrame, run_dir: str, previous_manifest: DataFrame | None,
     """
     export_dir = join_path(run_dir, "shards")
     everything = touched is None or previous_manifest is None
+    if not everything and not touched:
+        previous_manifest.write.parquet(join_path(run_dir, "shard_manifest"))
+        return
     to_write = rows if everything else rows.where(F.col("shard").isin(touched))
     write_shard_files(to_write, export_dir)
     manifest = (to_write.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
@@ -351,10 +354,10 @@ def run_full_rebuild(spark: SparkSession, source: str | Landing, out_dir: str,
 
     # Range-partitioned on (year, ID): each task holds a contiguous slice, so a
     # year is written as a few large files sorted by ID rather than one small
-    # file per task.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = limit_descriptions(rebuild_rows(spark, landing, uppers), description_limit)
-    write_typed_parts(rows.repartitionByRange(parts, "id_year", "cve_id"), run_dir).write.parquet(join_path(run_dir, "typed_manifest"))
+    # file per task.  The rows are saved first, because finding the ranges reads
+    # them once more, which would parse every document twice.
+    rows = saved(limit_descriptions(rebuild_rows(spark, landing, uppers), description_limit), "catalog-rows")
+    write_typed_parts(rows.repartitionByRange("id_year", "cve_id"), run_dir).write.parquet(join_path(run_dir, "typed_manifest"))
     table = spark.read.parquet(join_path(run_dir, "table"))
 
     def quarantine() -> dict:
