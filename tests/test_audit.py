@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
 from vulnspark.functions.lists import capped_list
 from vulnspark.operators.compare import compare_tables
-from vulnspark.plans import audit, jobs, records
+from vulnspark.plans import audit, jobs, records, refresh
 from vulnspark.session import saved
 from vulnspark.sources.landing import Landing
 
@@ -90,3 +91,33 @@ def test_a_rebuild_keeps_unresolved_changes(spark, odd_dir):
     left = {r.cve_id for r in store.committed("retry").collect()}
     jobs.run_full_rebuild(spark, odd_dir, store.root)
     assert left and left <= {r.cve_id for r in store.committed("retry").collect()}
+
+
+def test_the_next_missed_run_is_prepared_while_one_is_written(spark, odd_dir, tmp_path, monkeypatch):
+    prepared, begun = set(), threading.Event()
+    prepare, write = refresh.RefreshPlan.prepare_records, jobs._write_refresh
+
+    def preparing(plan):
+        prepared.add(plan.run_utc)
+        if len(prepared) == 2:
+            begun.set()
+        prepare(plan)
+
+    def writing(*args):
+        assert begun.wait(60)
+        return write(*args)
+
+    monkeypatch.setattr(refresh.RefreshPlan, "prepare_records", preparing)
+    monkeypatch.setattr(jobs, "_write_refresh", writing)
+    assert jobs.run_catch_up(spark, odd_dir, str(tmp_path), runs=2).ledger().count() == 2
+
+
+def test_the_ledger_is_read_again_only_after_a_commit(spark, tmp_path, monkeypatch):
+    store, other = jobs.Store(spark, str(tmp_path)), jobs.Store(spark, str(tmp_path))
+    reads, ledger = [], jobs.Store.ledger
+    monkeypatch.setattr(jobs.Store, "ledger", lambda self: reads.append(1) or ledger(self))
+    assert store.last_run() is None
+    for run_id in (1, 2):
+        other.commit({"run_id": run_id})
+        assert [store.last_run()["run_id"] for _ in range(3)] == [run_id] * 3
+    assert len(reads) == 2

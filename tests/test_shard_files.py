@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vulnspark.operators.layout import EXPORT_COLUMNS, shard_records
 from vulnspark.sources import shards
 from vulnspark.sources.landing import Landing
-from vulnspark.sources.shards import read_shard_files, scan_shards, write_shard_files
+from vulnspark.sources.shards import export_shard_files, read_shard_files, scan_shards, write_shard_files
 
 
 def _files(folder):
@@ -68,6 +68,19 @@ def test_many_tasks_write_one_file(spark, small_dir, tmp_path, monkeypatch):
     assert files["all.csv"].decode() == "".join(r["record"] + "\n" for r in records.orderBy("record_no").collect())
 
 
+def test_an_export_without_numbers_writes_the_same_files(spark, small_dir, tmp_path):
+    rows = Landing(spark, small_dir).published_rows()
+    rows = rows.unionByName(rows.where("cve_id like '%7'"))
+    write_shard_files(rows, str(tmp_path / "numbered"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export_shard_files(rows, str(tmp_path / "plain"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(_files(tmp_path / "plain")) > 2
+    assert _files(tmp_path / "plain") == _files(tmp_path / "numbered")
+
+
 def test_records_do_not_depend_on_input_order(spark, small_dir):
     rows = Landing(spark, small_dir).published_rows()
     a = shard_records(rows).collect()
