@@ -12,6 +12,7 @@ import pytest
 
 from vulnspark.operators import documents, flatten, kev
 from vulnspark.operators.layout import export_text
+from vulnspark.operators.parse import parse_header_sql
 from vulnspark.sources.records import scan_records
 
 
@@ -124,3 +125,7 @@ def test_latest_valid_version_wins(spark):
     assert set(current) == {"CVE-2024-0011", "CVE-2024-0012"}
     assert current["CVE-2024-0011"]["state"] == "PUBLISHED" and current["CVE-2024-0011"]["versions"] == 1
     assert current["CVE-2024-0012"]["state"] == "REJECTED" and current["CVE-2024-0012"]["versions"] == 2
+
+
+def test_the_header_check_parses_a_body_once():
+    assert parse_header_sql("body").count("concat('[', body, ']')") == 1
