@@ -6,9 +6,12 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from vulnspark.functions.ids import band_names
 from vulnspark.operators.layout import EXPORT_COLUMNS, shard_records
+from vulnspark.plans import jobs
 from vulnspark.sources import shards
 from vulnspark.sources.landing import Landing
 from vulnspark.sources.shards import export_shard_files, read_shard_files, scan_shards, write_shard_files
@@ -100,3 +103,21 @@ def test_reads_band_named_csv_files(spark):
     row = rows[0]
     assert (row["shard"], row["cve_id"], row["title"], row["description_en"], row["date_updated"]) == \
         ("cve_2022_and_before", "CVE-2021-0001", "a, b", "line1\nline2", "")
+
+
+@pytest.mark.parametrize("query", [jobs.refreshed_change_log])
+def test_a_refresh_spreads_each_shard_over_many_tasks(spark, small_dir, monkeypatch, query):
+    pieces = spark.sparkContext.accumulator(0)
+    copy = shards._copy_into
+
+    def counted(piece):
+        pieces.add(1)
+        copy(piece)
+
+    monkeypatch.setattr(shards, "_copy_into", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        query(spark, small_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert pieces.value > len(band_names())
