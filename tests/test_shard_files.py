@@ -105,7 +105,8 @@ def test_reads_band_named_csv_files(spark):
         ("cve_2022_and_before", "CVE-2021-0001", "a, b", "line1\nline2", "")
 
 
-@pytest.mark.parametrize("query", [jobs.refreshed_change_log, jobs.touched_shard_report, jobs.refresh_ledger_row])
+@pytest.mark.parametrize("query", [jobs.refreshed_change_log, jobs.touched_shard_report, jobs.refresh_ledger_row,
+                                   jobs.written_change_log])
 def test_a_refresh_spreads_each_shard_over_many_tasks(spark, small_dir, monkeypatch, query):
     pieces = spark.sparkContext.accumulator(0)
     copy = shards._copy_into
