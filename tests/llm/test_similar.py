@@ -25,6 +25,15 @@ def components(nodes, links):
     return label
 
 
+@pytest.mark.parametrize("length", [1, 2, 5, 8, 20])
+def test_window_hashes_are_polynomials_of_their_items(length):
+    items = np.random.default_rng(length).integers(0, 1 << 63, 3 * length, np.uint64)
+    assert len(hashing.window_hashes(items[:length - 1], length)) == 0
+    for i, found in enumerate(hashing.window_hashes(items, length).tolist()):
+        value = sum(int(x) * pow(int(hashing.INVERSE), j, 1 << 64) for j, x in enumerate(items[i:i + length])) % (1 << 64)
+        assert found == (value ^ value >> 32) * 0xD6E8FEB86659FD93 % (1 << 64)
+
+
 def char_shingles(text):
     """The 8-character pieces of a line in lower case, as sorted hashes."""
     chars = np.array([ord(c) for c in text.lower()], np.uint64)

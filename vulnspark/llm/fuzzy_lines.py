@@ -49,7 +49,9 @@ def line_sets(texts: list[str]) -> list[np.ndarray]:
         hashes, starts = joined_shingles([texts[i] for i in own])
         for line in np.split(hashes, starts[1:]):
             line.sort()
-            sets.append(line[np.append(True, line[1:] != line[:-1])])
+        first = np.append(True, hashes[1:] != hashes[:-1])
+        first[starts] = True
+        sets += np.split(hashes[first], np.cumsum(np.add.reduceat(first, starts, dtype=np.int64))[:-1])
     return sets
 
 

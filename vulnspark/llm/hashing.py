@@ -21,22 +21,31 @@ class WordHashes(dict):
 
 
 def window_hashes(items: np.ndarray, length: int) -> np.ndarray:
-    """Rabin-Karp hashes of all windows of ``length`` items, modulo 2**64.
+    """Polynomial hashes of all windows of ``length`` items, modulo 2**64.
 
-    A window's hash is the difference of two prefix sums of ``item * base**-i``,
-    scaled by its start, which gives what rolling from window to window gives.
+    Those of 1, 2, 4, ... items are made from each other, and the wanted length is put together from them.
     """
     n = len(items) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    powers = np.full(len(items), INVERSE)
-    powers[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(items * np.cumprod(powers))])
-    scale = np.full(n, BASE)
-    scale[0] = 1
-    hashes = (sums[length:] - sums[:n]) * np.cumprod(scale)
+    hashes, covered, part, size = None, 0, items, 1
+    while True:
+        if length & size:
+            added = part[covered:covered + n] * _inverse_power(covered)
+            hashes = added if hashes is None else np.add(hashes, added, out=added)
+            covered += size
+        if covered == length:
+            break
+        longer = part[size:] * _inverse_power(size)
+        longer += part[:-size]
+        part, size = longer, 2 * size
     hashes ^= hashes >> np.uint64(32)
-    return hashes * np.uint64(0xD6E8FEB86659FD93)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes
+
+
+def _inverse_power(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(INVERSE), exponent, 1 << 64))
 
 
 def minhash(values: np.ndarray, starts: np.ndarray, n_hashes: int) -> np.ndarray:
